@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import reports
-from crashlens.sources.tables import check_columns, read_table
+from crashlens.plans import charges as charge_plans
+from crashlens.plans import people, quality, reports, timeline, vehicles
+from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables
 
 
 def _table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
@@ -74,3 +75,181 @@ def top_colours(spark: SparkSession, folder: str) -> DataFrame:
 def top_plate_states(spark: SparkSession, folder: str) -> DataFrame:
     """25 plate states with most distinct unit rows (the state filter of report 8)."""
     return reports.top_plate_states(_table(spark, folder, "units"))
+
+
+# Units ---------------------------------------------------------------------
+
+def dedup_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units with exact copies removed."""
+    return vehicles.dedup_units(read_table(spark, folder, "units"))
+
+
+def dedup_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges with exact copies removed."""
+    return charge_plans.dedup_charges(read_table(spark, folder, "charges"))
+
+
+def units_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.units_per_make(read_table(spark, folder, "units"))
+
+
+def units_per_style_colour(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.units_per_style_colour(read_table(spark, folder, "units"))
+
+
+def casualties_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.casualties_per_make(read_table(spark, folder, "units"))
+
+
+def make_count_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.make_count_row_numbers(read_table(spark, folder, "units"))
+
+
+def colour_rank_within_style(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.colour_rank_within_style(read_table(spark, folder, "units"))
+
+
+def damage_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.damage_levels(read_table(spark, folder, "units"))
+
+
+def fatality_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.fatality_by_body_style(read_table(spark, folder, "units"))
+
+
+def fatality_by_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.fatality_by_contributing_factor(read_table(spark, folder, "units"))
+
+
+def repeat_vehicle_vins(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.repeat_vehicle_vins(read_table(spark, folder, "units"))
+
+
+def units_per_crash_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.units_per_crash_histogram(read_table(spark, folder, "units"))
+
+
+def conflicting_unit_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.conflicting_unit_keys(read_table(spark, folder, "units"))
+
+
+# Persons -------------------------------------------------------------------
+
+def zip_count_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    return people.zip_count_ranks(read_table(spark, folder, "persons"))
+
+
+def alcohol_positive_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return people.alcohol_positive_by_age_band(read_table(spark, folder, "persons"))
+
+
+def helmet_use_motorcycle_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    return people.helmet_use_motorcycle_deaths(
+        read_table(spark, folder, "units"), read_table(spark, folder, "persons")
+    )
+
+
+def unit_person_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return people.unit_person_matches(read_table(spark, folder, "units"), read_table(spark, folder, "persons"))
+
+
+# Charges and damages -------------------------------------------------------
+
+def uninsured_units(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.uninsured_units(read_table(spark, folder, "units"), read_table(spark, folder, "charges"))
+
+
+def uninsured_share_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.uninsured_share_by_make(
+        read_table(spark, folder, "units"), read_table(spark, folder, "charges")
+    )
+
+
+def speeding_charges_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.speeding_charges_by_plate_state(
+        read_table(spark, folder, "units"), read_table(spark, folder, "charges")
+    )
+
+
+def charge_text_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.charge_text_counts(read_table(spark, folder, "charges"))
+
+
+def units_without_damage_record(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.units_without_damage_record(
+        read_table(spark, folder, "units"), read_table(spark, folder, "damages")
+    )
+
+
+def damaged_crash_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.damaged_crash_keys(read_table(spark, folder, "damages"))
+
+
+def damaged_property_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_plans.damaged_property_kinds(read_table(spark, folder, "damages"))
+
+
+# Data quality --------------------------------------------------------------
+
+def _all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return read_tables(spark, folder, ALL_TABLES)
+
+
+def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_required_columns(spark, read_tables(spark, folder, RECORD_TABLES))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_row_counts(_all(spark, folder))
+
+
+def duplicate_row_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_row_groups(_all(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(_all(spark, folder))
+
+
+def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_records(_all(spark, folder))
+
+
+def numeric_count_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.numeric_count_parsing(read_tables(spark, folder, ("units", "persons")))
+
+
+def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.crash_summary(read_tables(spark, folder, RECORD_TABLES))
+
+
+# Crash reports over time ---------------------------------------------------
+
+def latest_crash_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.latest_crash_reports(read_table(spark, folder, "crashes"))
+
+
+def crash_enriched_units(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.crash_enriched_units(read_table(spark, folder, "units"), read_table(spark, folder, "crashes"))
+
+
+def monthly_fatality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.monthly_fatality_trend(
+        read_table(spark, folder, "crashes"), read_table(spark, folder, "units")
+    )
+
+
+def fatal_crashes_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.fatal_crashes_by_county(read_table(spark, folder, "crashes"))
+
+
+def daily_crash_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.daily_crash_counts(read_table(spark, folder, "crashes"))
+
+
+def crash_hour_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.crash_hour_of_week(read_table(spark, folder, "crashes"))
+
+
+def report_lag_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.report_lag_by_severity(read_table(spark, folder, "crashes"))
