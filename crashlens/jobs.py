@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators import components
 from crashlens.plans import charges as charge_plans
+from crashlens.plans import estimates
 from crashlens.plans import people, quality, reports, timeline, vehicles
+from crashlens.session import work_root
 from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables
 
 
@@ -253,3 +256,22 @@ def crash_hour_of_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_lag_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.report_lag_by_severity(read_table(spark, folder, "crashes"))
+
+
+# Estimates and linked crashes ----------------------------------------------
+
+def approx_distinct_crashes_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_crashes_per_make(read_table(spark, folder, "units"))
+
+
+def approx_top_alcohol_zips(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_alcohol_zips(read_table(spark, folder, "persons"))
+
+
+def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_report_lag_quantiles(read_table(spark, folder, "crashes"))
+
+
+def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    work_root(spark)
+    return components.vin_linked_crash_groups(read_table(spark, folder, "units"))
