@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import components
 from crashlens.plans import charges as charge_plans
-from crashlens.plans import estimates
+from crashlens.plans import estimates, pipeline
 from crashlens.plans import people, quality, reports, timeline, vehicles
-from crashlens.session import work_root
+from crashlens.session import new_work_dir, work_root
+from crashlens.sources import csv
 from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables
 
 
@@ -275,3 +276,28 @@ def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
     return components.vin_linked_crash_groups(read_table(spark, folder, "units"))
+
+
+# Sources and sinks ---------------------------------------------------------
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Units written as one CSV file into a new work folder and read back as text."""
+    return csv.csv_round_trip(spark, read_table(spark, folder, "units"), new_work_dir(spark, "units-csv"))
+
+
+def sink_write_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Damages written twice to one folder per save mode; rows held afterwards."""
+    return csv.write_mode_outcomes(spark, read_table(spark, folder, "damages"), new_work_dir(spark, "write-modes"))
+
+
+def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All eight reports over the Parquet tables in ``folder``, written to a new
+    output folder under the shared work folder; rows written per report."""
+    config = {
+        "app_name": "crashlens",
+        "source_data_path": folder,
+        "output_data_path": new_work_dir(spark, "reports"),
+        "write_mode": "overwrite",
+        "source_format": "parquet",
+    }
+    return pipeline.run_reports(spark, config)

@@ -10,7 +10,6 @@ is missing, do we create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,11 +58,7 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder path under the shared work root that no earlier run has used."""
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    root = work_root(spark)
-    path = f"{root}/crashlens/{name}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/crashlens/{name}"
 
 
 def session_time_zone(spark: SparkSession) -> str:

@@ -69,3 +69,44 @@ def write_partitioned_csv(df: DataFrame, path: str, mode: str | None = "overwrit
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Data files in ``folder`` (names not starting with '_' or '.')."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as one CSV file with a header into the new folder
+    ``folder`` and read it back with every column as text."""
+    write_single_csv(df, folder, "errorifexists")
+    files = data_files(spark, folder)
+    if len(files) != 1:
+        raise RuntimeError(f"expected one data file in {folder}, found {len(files)}")
+    return read_text_csv(spark, folder)
+
+
+def write_mode_outcomes(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """For each save mode, write ``df`` to a new folder under ``root``, write it
+    again in that mode, and report the rows the folder then holds and whether
+    the second write failed."""
+    from pyspark.errors import AnalysisException
+
+    outcomes = []
+    for mode in WRITE_MODES:
+        folder = f"{root.rstrip('/')}/{mode}"
+        write_partitioned_csv(df, folder, "errorifexists")
+        failed = False
+        try:
+            write_partitioned_csv(df, folder, mode.upper())
+        except AnalysisException:
+            failed = True
+        rows = read_text_csv(spark, folder).count()
+        outcomes.append((mode, rows, failed))
+    return spark.createDataFrame(outcomes, "mode string, rows_after bigint, failed boolean")
