@@ -231,3 +231,26 @@ FROM (SELECT DISTINCT CRASH_ID, CRASH_SEV_ID,
       FROM crashes WHERE RPT_VERSION_NBR = 1) t
 GROUP BY CRASH_SEV_ID
 """
+
+CURRENT_REPORTS_SQL = f"""
+SELECT CRASH_ID, RPT_VERSION_NBR, CRASH_TS, RPT_RCVD_TS, CNTY_NAME, CITY_NAME, CRASH_SEV_ID, LATITUDE,
+       LONGITUDE, NARRATIVE
+FROM {_CURRENT_SQL} c
+"""
+
+_FIRST_REPORTS_SQL = """(SELECT DISTINCT CRASH_ID, CRASH_TS, RPT_RCVD_TS,
+       time_bucket(INTERVAL 1 HOUR, CRASH_TS) + INTERVAL 1 HOUR AS window_end
+  FROM crashes WHERE RPT_VERSION_NBR = 1)"""
+
+HOURLY_FIRST_REPORT_COUNTS_SQL = f"""
+SELECT window_end - INTERVAL 1 HOUR AS window_start, window_end, count(*) AS reports
+FROM {_FIRST_REPORTS_SQL} f
+WHERE RPT_RCVD_TS <= window_end + INTERVAL 7 DAY
+GROUP BY window_end
+"""
+
+LATE_FIRST_REPORTS_SQL = f"""
+SELECT CRASH_ID, CRASH_TS, RPT_RCVD_TS, (epoch_us(RPT_RCVD_TS) - epoch_us(CRASH_TS)) / 3600000000.0 AS lag_hours
+FROM {_FIRST_REPORTS_SQL} f
+WHERE RPT_RCVD_TS > window_end + INTERVAL 7 DAY
+"""
