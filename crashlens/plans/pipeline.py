@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -248,13 +249,14 @@ def run_reports(
     names: Iterable[str] | None = None,
     resume: bool = False,
     stage: bool = True,
+    parallel: int = 4,
 ) -> DataFrame:
     """Run several reports (all eight by default) over one set of inputs.
 
     All four tables are checked before any report runs.  Units and charges
     are deduplicated once and, with ``stage=True``, written to the shared work
     folder for every report to read.  Returns one row per report: report
-    (``ANALYTICS<n>``) and rows_written.
+    (``ANALYTICS<n>``) and rows_written.  ``parallel`` reports run at a time.
     """
     names = list(names or REPORTS)
     for n in names:
@@ -265,8 +267,10 @@ def run_reports(
     tables = load_inputs(spark, config, names)
     if stage:
         tables = stage_distinct_tables(spark, tables)
-    out = []
-    for n in names:
-        _, _, rows = run_report(spark, n, config, tables, resume=resume)
-        out.append((_spec(n).folder, rows))
+    # Reports are independent once the inputs are staged: submit them from
+    # several threads so their small final stages share the cluster instead
+    # of running one after another.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        done = list(pool.map(lambda n: run_report(spark, n, config, tables, resume=resume), names))
+    out = [(_spec(n).folder, rows) for n, (_, _, rows) in zip(names, done)]
     return spark.createDataFrame(out, "report string, rows_written bigint")

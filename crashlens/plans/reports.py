@@ -46,6 +46,7 @@ from crashlens.operators.ranking import (
     rank_band,
     top_k,
 )
+from crashlens.session import work_root
 
 # Folder name and written columns of each report, by report number.
 OUTPUT_FOLDERS = {n: f"ANALYTICS{n}" for n in range(1, 9)}
@@ -225,20 +226,42 @@ def top_speeding_makes(
     charges (text containing upper-case 'SPEED') times licensed persons (any
     non-null licence class but 'UNLICENSED').  Makes are not filtered, so
     'NA' and null compete; ties go to the smaller make, null last.
+
+    Distinct units are reduced once to counts per (unit key, make, colour,
+    plate state); both top lists and the kept units are read from that much
+    narrower table.  Unless the caller passes already staged, deduplicated
+    units, the table is checkpointed to the shared checkpoint folder so the
+    whole-row deduplication runs once instead of once per use.
     """
-    distinct_units = _units(units, deduplicated)
+    shape = _units(units, deduplicated).groupBy(
+        *UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"
+    ).agg(F.count(F.lit(1)).alias("_nu"))
+    if not deduplicated:
+        work_root(shape.sparkSession)
+        shape = shape.checkpoint()
     distinct_charges = charges if deduplicated else distinct_rows(charges)
-    kept = keep_listed(
-        keep_listed(distinct_units, "VEH_COLOR_ID", top_colours(distinct_units, colours, True), colours),
-        "VEH_LIC_STATE_ID",
-        top_plate_states(distinct_units, states, True),
+    colour_list = top_k(
+        shape.where(not_marker("VEH_COLOR_ID", COLOUR_MARKERS))
+        .groupBy("VEH_COLOR_ID")
+        .agg(F.sum("_nu").alias("metric")),
+        [F.col("metric").desc(), F.col("VEH_COLOR_ID").asc()],
+        colours,
+    )
+    state_list = top_k(
+        shape.where(not_marker("VEH_LIC_STATE_ID", PLATE_STATE_MARKERS))
+        .groupBy("VEH_LIC_STATE_ID")
+        .agg(F.sum("_nu").alias("metric")),
+        [F.col("metric").desc(), F.col("VEH_LIC_STATE_ID").asc()],
         states,
     )
+    kept = keep_listed(
+        keep_listed(shape, "VEH_COLOR_ID", colour_list, colours), "VEH_LIC_STATE_ID", state_list, states
+    )
     speed = distinct_charges.where(F.coalesce(F.col("CHARGE").contains(SPEED_TERM), F.lit(False)))
     licensed = persons.where(
         F.col("DRVR_LIC_CLS_ID").isNotNull() & (F.col("DRVR_LIC_CLS_ID") != UNLICENSED)
     )
-    unit_side = kept.groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_nu"))
+    unit_side = kept.groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.sum("_nu").alias("_nu"))
     charge_side = speed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_nc"))
     person_side = licensed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_np"))
     joined = unit_side.join(charge_side, list(UNIT_KEY), "inner").join(
