@@ -135,6 +135,14 @@ def load_inputs(spark: SparkSession, config: dict, names: Iterable[str]) -> dict
     return tables
 
 
+def stage_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` to ``<root>/<name>`` in the shared work folder and read it
+    back, so later jobs start from the written table."""
+    path = f"{root}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage_distinct_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the deduplicated tables once to the shared work folder and read
     them back, so several reports share one deduplication."""
@@ -142,9 +150,7 @@ def stage_distinct_tables(spark: SparkSession, tables: dict[str, DataFrame]) ->
     root = new_work_dir(spark, "distinct-inputs")
     for t in DEDUPLICATED_TABLES:
         if t in tables:
-            path = f"{root}/{t}"
-            tables[t].write.mode("errorifexists").parquet(path)
-            staged[t] = spark.read.parquet(path)
+            staged[t] = stage_table(spark, tables[t], root, t)
     return staged
 
 
@@ -249,7 +255,7 @@ def run_reports(
     names: Iterable[str] | None = None,
     resume: bool = False,
     stage: bool = True,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> DataFrame:
     """Run several reports (all eight by default) over one set of inputs.
 
@@ -265,12 +271,24 @@ def run_reports(
     for t in RECORD_TABLES:
         check_columns(read_table(spark, config["source_data_path"], t, fmt), t)
     tables = load_inputs(spark, config, names)
-    if stage:
-        tables = stage_distinct_tables(spark, tables)
-    # Reports are independent once the inputs are staged: submit them from
-    # several threads so their small final stages share the cluster instead
-    # of running one after another.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
-        done = list(pool.map(lambda n: run_report(spark, n, config, tables, resume=resume), names))
+    root = new_work_dir(spark, "distinct-inputs")
+    # Reports are independent: they are submitted from several threads so
+    # their small final stages share the cluster.  Deduplicated inputs are
+    # staged by the first tasks of the pool; reports that read only persons
+    # and damages start at once, the others wait for the tables they need.
+    with ThreadPoolExecutor(max_workers=max(2, min(parallel, len(names) + 2))) as pool:
+        staged = {
+            t: pool.submit(stage_table, spark, tables[t], root, t)
+            for t in DEDUPLICATED_TABLES
+            if stage and t in tables
+        }
+
+        def run(name: str):
+            inputs = {
+                t: staged[t].result() if t in staged else tables[t] for t in _spec(name).tables
+            }
+            return run_report(spark, name, config, inputs, resume=resume)
+
+        done = [f.result() for f in [pool.submit(run, n) for n in names]]
     out = [(_spec(n).folder, rows) for n, (_, _, rows) in zip(names, done)]
     return spark.createDataFrame(out, "report string, rows_written bigint")
