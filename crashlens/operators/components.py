@@ -46,26 +46,30 @@ def component_labels(
         .distinct()
         .checkpoint()
     )
-    labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
+    labels = None
     for _ in range(max_rounds):
-        link_label = edges.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
-        propagated = (
-            edges.join(link_label, "k")
-            .groupBy("m")
-            .agg(F.min("label").alias("label"))
-        )
+        if labels is None:
+            # First round: every member is its own label, so a link's label is
+            # simply its smallest member.
+            link_label = edges.groupBy("k").agg(F.min("m").alias("label"))
+        else:
+            link_label = edges.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
+        propagated = edges.join(link_label, "k").groupBy("m").agg(F.min("label").alias("label"))
+        if labels is None:
+            flagged = propagated.withColumn("changed", F.col("label") < F.col("m"))
+        else:
+            old = labels.select("m", F.col("label").alias("_old"))
+            flagged = propagated.join(old, "m").withColumn("changed", F.col("label") < F.col("_old"))
+        # A propagation that changes no label is the fixpoint: every member
+        # then carries its component's smallest id.
         parent = propagated.select(F.col("m").alias("_pm"), F.col("label").alias("_pl"))
-        jumped = propagated.join(parent, F.col("label") == F.col("_pm"), "left").select(
-            "m", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.select("m", F.col("label").alias("_old")), "m")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        jumped = (
+            flagged.join(parent, F.col("label") == F.col("_pm"), "left")
+            .select("m", F.least("label", F.coalesce("_pl", "label")).alias("label"), "changed")
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("m", "label")
+        if jumped.where("changed").limit(1).count() == 0:
             return labels.select(F.col("m").alias(member), "label")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
