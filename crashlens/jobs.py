@@ -301,3 +301,24 @@ def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
         "source_format": "parquet",
     }
     return pipeline.run_reports(spark, config)
+
+
+# Further analyses ------------------------------------------------------------
+
+def killed_share_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of persons recorded as killed, by age band."""
+    return people.killed_share_by_age_band(read_table(spark, folder, "persons"))
+
+
+def contributing_factor_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Main contributing factors of distinct units ranked within each current crash severity."""
+    return timeline.contributing_factor_by_severity(
+        read_table(spark, folder, "units"), read_table(spark, folder, "crashes")
+    )
+
+
+def unlicensed_drivers_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of persons with an 'UNLICENSED' licence class, by county of the current report."""
+    return timeline.unlicensed_drivers_by_county(
+        read_table(spark, folder, "persons"), read_table(spark, folder, "crashes")
+    )

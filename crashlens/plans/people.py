@@ -134,3 +134,31 @@ SELECT persons_matched, count(*) AS unit_rows FROM (
   FROM (SELECT DISTINCT * FROM units) u) t
 GROUP BY persons_matched
 """
+
+
+KILLED = "KILLED"
+
+
+def killed_share_by_age_band(persons: DataFrame) -> DataFrame:
+    """Per age band: person rows, persons recorded as killed (injury severity
+    'KILLED' after trimming, any case) and the killed share."""
+    killed = F.upper(F.trim(F.col("PRSN_INJRY_SEV_ID"))) == KILLED
+    return (
+        persons.groupBy(age_band().alias("age_band"))
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count(F.when(killed, 1)).alias("killed"),
+        )
+        .withColumn("killed_share", F.col("killed") / F.col("persons"))
+    )
+
+
+KILLED_SHARE_BY_AGE_BAND_SQL = """
+SELECT age_band, count(*) AS persons, count(*) FILTER (WHERE upper(trim(PRSN_INJRY_SEV_ID)) = 'KILLED') AS killed,
+       count(*) FILTER (WHERE upper(trim(PRSN_INJRY_SEV_ID)) = 'KILLED') / count(*) AS killed_share
+FROM (SELECT *,
+        CASE WHEN a IS NULL THEN 'unknown' WHEN a <= 20 THEN 'under 21' WHEN a <= 34 THEN '21-34'
+             WHEN a <= 49 THEN '35-49' WHEN a <= 64 THEN '50-64' ELSE '65 and over' END AS age_band
+      FROM (SELECT *, CAST(trunc(TRY_CAST(trim(PRSN_AGE) AS DECIMAL(38,9))) AS BIGINT) AS a FROM persons) p) t
+GROUP BY age_band
+"""

@@ -254,3 +254,65 @@ SELECT CRASH_ID, CRASH_TS, RPT_RCVD_TS, (epoch_us(RPT_RCVD_TS) - epoch_us(CRASH_
 FROM {_FIRST_REPORTS_SQL} f
 WHERE RPT_RCVD_TS > window_end + INTERVAL 7 DAY
 """
+
+
+def contributing_factor_by_severity(units: DataFrame, crashes: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per severity of the current crash report: distinct unit rows by main
+    contributing factor (null a factor of its own), ranked within the
+    severity with ties sharing a rank.  Units of crashes without a report
+    are left out.
+
+    Units are counted per (crash id, factor) before meeting the one-row-per-
+    crash current reports, so the join never sees raw unit rows.
+    """
+    from crashlens.operators.ranking import competition_rank
+
+    du = units if deduplicated else distinct_rows(units)
+    per_crash = du.groupBy("CRASH_ID", "CONTRIB_FACTR_1_ID").agg(F.count(F.lit(1)).alias("_n"))
+    severity = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CRASH_SEV_ID"))
+    counts = (
+        per_crash.join(severity, "CRASH_ID")
+        .groupBy("CRASH_SEV_ID", "CONTRIB_FACTR_1_ID")
+        .agg(F.sum("_n").cast("bigint").alias("unit_rows"))
+    )
+    return competition_rank(counts, metric="unit_rows", group=["CRASH_SEV_ID"]).select(
+        "CRASH_SEV_ID", "CONTRIB_FACTR_1_ID", "unit_rows", "pos"
+    )
+
+
+UNLICENSED_CLASS = "UNLICENSED"
+
+
+def unlicensed_drivers_by_county(persons: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Per county of the current crash report: person rows, those whose
+    licence class is 'UNLICENSED' (trimmed, any case) and the share.  Persons
+    of crashes without a report are left out; persons are counted per crash
+    first, so the join sees one row per crash."""
+    unlicensed = F.upper(F.trim(F.col("DRVR_LIC_CLS_ID"))) == UNLICENSED_CLASS
+    per_crash = persons.groupBy("CRASH_ID").agg(
+        F.count(F.lit(1)).alias("_p"), F.count(F.when(unlicensed, 1)).alias("_u")
+    )
+    county = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CNTY_NAME"))
+    return (
+        per_crash.join(county, "CRASH_ID")
+        .groupBy("CNTY_NAME")
+        .agg(F.sum("_p").cast("bigint").alias("persons"), F.sum("_u").cast("bigint").alias("unlicensed"))
+        .withColumn("unlicensed_share", F.col("unlicensed") / F.col("persons"))
+    )
+
+
+CONTRIBUTING_FACTOR_BY_SEVERITY_SQL = f"""
+SELECT CRASH_SEV_ID, CONTRIB_FACTR_1_ID, unit_rows,
+       CAST(rank() OVER (PARTITION BY CRASH_SEV_ID ORDER BY unit_rows DESC) AS BIGINT) AS pos
+FROM (SELECT c.CRASH_SEV_ID, u.CONTRIB_FACTR_1_ID, count(*) AS unit_rows
+      FROM (SELECT DISTINCT * FROM units) u JOIN {_CURRENT_SQL} c ON c.CRASH_ID = u.CRASH_ID
+      GROUP BY 1, 2) g
+"""
+
+UNLICENSED_DRIVERS_BY_COUNTY_SQL = f"""
+SELECT c.CNTY_NAME, count(*) AS persons,
+       count(*) FILTER (WHERE upper(trim(p.DRVR_LIC_CLS_ID)) = 'UNLICENSED') AS unlicensed,
+       count(*) FILTER (WHERE upper(trim(p.DRVR_LIC_CLS_ID)) = 'UNLICENSED') / count(*) AS unlicensed_share
+FROM persons p JOIN {_CURRENT_SQL} c ON c.CRASH_ID = p.CRASH_ID
+GROUP BY c.CNTY_NAME
+"""

@@ -47,6 +47,9 @@ CASES = [
     (jobs.daily_crash_counts, timeline.DAILY_CRASH_COUNTS_SQL),
     (jobs.crash_hour_of_week, timeline.CRASH_HOUR_OF_WEEK_SQL),
     (jobs.report_lag_by_severity, timeline.REPORT_LAG_BY_SEVERITY_SQL),
+    (jobs.killed_share_by_age_band, people.KILLED_SHARE_BY_AGE_BAND_SQL),
+    (jobs.contributing_factor_by_severity, timeline.CONTRIBUTING_FACTOR_BY_SEVERITY_SQL),
+    (jobs.unlicensed_drivers_by_county, timeline.UNLICENSED_DRIVERS_BY_COUNTY_SQL),
 ]
 
 
