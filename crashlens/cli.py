@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from crashlens.plans import pipeline
+from crashlens.session import apply_scale_settings
 
 
 def parse_arguments(argv=None) -> argparse.Namespace:
@@ -27,7 +28,8 @@ def parse_arguments(argv=None) -> argparse.Namespace:
 def main(argv=None) -> None:
     args = parse_arguments(argv)
     config = pipeline.load_config(args.config_folder)
-    spark = SparkSession.builder.appName(config.get("app_name", "crashlens")).getOrCreate()
+    builder = apply_scale_settings(SparkSession.builder).appName(config.get("app_name", "crashlens"))
+    spark = builder.getOrCreate()
     if args.job.strip().lower() == "all":
         result = pipeline.run_reports(spark, config, resume=args.resume)
     else:

@@ -63,3 +63,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
+
+
+# Settings for large clusters.  Adaptive execution re-plans joins at run time
+# (small sides become broadcasts, skewed sort-merge partitions are split) and
+# merges small shuffle partitions; RocksDB keeps streaming state off the JVM
+# heap.  Shuffle partitions should be sized to the input, about one per
+# 200 MB of shuffled data, and adaptive execution coalesces what is too many.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(builder: SparkSession.Builder, shuffle_partitions: int | None = None):
+    """Add :data:`SCALE_SETTINGS` (and, if given, the shuffle partition count)
+    to a session builder; settings already on the builder are not overridden
+    by the caller's later ``config`` calls, so call this first."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
