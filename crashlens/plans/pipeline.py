@@ -276,19 +276,25 @@ def run_reports(
     # their small final stages share the cluster.  Deduplicated inputs are
     # staged by the first tasks of the pool; reports that read only persons
     # and damages start at once, the others wait for the tables they need.
-    with ThreadPoolExecutor(max_workers=max(2, min(parallel, len(names) + 2))) as pool:
-        staged = {
-            t: pool.submit(stage_table, spark, tables[t], root, t)
-            for t in DEDUPLICATED_TABLES
-            if stage and t in tables
-        }
-
-        def run(name: str):
-            inputs = {
-                t: staged[t].result() if t in staged else tables[t] for t in _spec(name).tables
+    try:
+        with ThreadPoolExecutor(max_workers=max(2, min(parallel, len(names) + 2))) as pool:
+            staged = {
+                t: pool.submit(stage_table, spark, tables[t], root, t)
+                for t in DEDUPLICATED_TABLES
+                if stage and t in tables
             }
-            return run_report(spark, name, config, inputs, resume=resume)
 
-        done = [f.result() for f in [pool.submit(run, n) for n in names]]
+            def run(name: str):
+                inputs = {
+                    t: staged[t].result() if t in staged else tables[t] for t in _spec(name).tables
+                }
+                return run_report(spark, name, config, inputs, resume=resume)
+
+            done = [f.result() for f in [pool.submit(run, n) for n in names]]
+    finally:
+        # The staged tables were made by this run and are not needed after it.
+        fs, jroot = _hadoop_fs(spark, root)
+        if fs.exists(jroot):
+            fs.delete(jroot, True)
     out = [(_spec(n).folder, rows) for n, (_, _, rows) in zip(names, done)]
     return spark.createDataFrame(out, "report string, rows_written bigint")
