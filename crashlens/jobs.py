@@ -14,7 +14,7 @@ from crashlens.plans import estimates, pipeline
 from crashlens.plans import people, quality, reports, timeline, vehicles
 from crashlens.session import new_work_dir, work_root
 from crashlens.sources import csv
-from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables
+from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables, saved
 
 
 def _table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
@@ -85,12 +85,13 @@ def top_plate_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_units(spark: SparkSession, folder: str) -> DataFrame:
     """Units with exact copies removed."""
-    return vehicles.dedup_units(read_table(spark, folder, "units"))
+    return saved(spark, vehicles.dedup_units(read_table(spark, folder, "units")), new_work_dir(spark, "units"))
 
 
 def dedup_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Charges with exact copies removed."""
-    return charge_plans.dedup_charges(read_table(spark, folder, "charges"))
+    return saved(spark, charge_plans.dedup_charges(read_table(spark, folder, "charges")),
+                 new_work_dir(spark, "charges"))
 
 
 def units_per_make(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,17 +225,20 @@ def numeric_count_parsing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.crash_summary(read_tables(spark, folder, RECORD_TABLES))
+    summary = quality.crash_summary(read_tables(spark, folder, RECORD_TABLES))
+    return saved(spark, summary, new_work_dir(spark, "crash-summary"), key="CRASH_ID")
 
 
 # Crash reports over time ---------------------------------------------------
 
 def latest_crash_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.latest_crash_reports(read_table(spark, folder, "crashes"))
+    latest = timeline.latest_crash_reports(read_table(spark, folder, "crashes"))
+    return saved(spark, latest, new_work_dir(spark, "latest-reports"), key="CRASH_ID")
 
 
 def crash_enriched_units(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.crash_enriched_units(read_table(spark, folder, "units"), read_table(spark, folder, "crashes"))
+    enriched = timeline.crash_enriched_units(read_table(spark, folder, "units"), read_table(spark, folder, "crashes"))
+    return saved(spark, enriched, new_work_dir(spark, "enriched-units"))
 
 
 def monthly_fatality_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,3 +135,22 @@ def checked(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str,
     for name in names:
         out[name] = check_columns(tables[name], name)
     return out
+
+
+def write_table(df: DataFrame, path: str, key: str | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet table at ``path``.
+
+    With ``key`` the rows are range-partitioned and sorted on it, so every
+    file covers its own key range and Parquet statistics let readers of one
+    key skip all other files and row groups.  The partition count follows
+    the session's shuffle setting and adaptive execution merges small ones.
+    """
+    if key is not None:
+        df = df.repartitionByRange(key).sortWithinPartitions(key)
+    df.write.mode(mode).parquet(path)
+
+
+def saved(spark: SparkSession, df: DataFrame, path: str, key: str | None = None) -> DataFrame:
+    """Write ``df`` with :func:`write_table` and return the written table."""
+    write_table(df, path, key)
+    return spark.read.parquet(path)
