@@ -51,3 +51,17 @@ def keep_listed(df: DataFrame, column: str, listed: DataFrame, bound: int) -> Da
     """
     values = listed.select(F.col(column)).limit(bound)
     return df.join(F.broadcast(values), [column], "left_semi")
+
+
+def absent_from(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs nowhere in ``other`` (null keys are kept).
+
+    Same rows as :func:`anti_join`, written as an outer join plus a null test.
+    The optimizer moves anti joins below a preceding aggregation on the same
+    keys, back onto raw rows; the outer join stays where it is, so when
+    ``df`` is already reduced to one row per key, the join sees one row per
+    key on each side and a key holding a large share of the raw rows cannot
+    skew it.
+    """
+    marked = keys_of(other, keys).withColumn("_present", F.lit(True))
+    return df.join(marked, list(keys), "left").where(F.col("_present").isNull()).drop("_present")

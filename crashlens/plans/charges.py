@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import clean_upper, contains_all, upper_contains
 from crashlens.operators.dedup import distinct_rows
-from crashlens.operators.joins import UNIT_KEY, keys_of
+from crashlens.operators.joins import UNIT_KEY, absent_from
 from crashlens.plans.reports import NO_INSURANCE_TERMS, SPEED_TERM
 
 
@@ -96,7 +96,7 @@ def units_without_damage_record(units: DataFrame, damages: DataFrame, deduplicat
     """
     du = units if deduplicated else distinct_rows(units)
     per_crash = du.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_n"))
-    undamaged = per_crash.join(keys_of(damages, ["CRASH_ID"]), ["CRASH_ID"], "left_anti")
+    undamaged = absent_from(per_crash, damages, ["CRASH_ID"])
     return undamaged.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("unit_rows"),
         F.count(F.lit(1)).alias("crashes"),

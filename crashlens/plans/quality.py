@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.text import has_fraction, read_count, read_number, upper_contains
-from crashlens.operators.dedup import distinct_rows, duplicate_summary
-from crashlens.operators.joins import UNIT_KEY, keys_of
+from crashlens.operators.dedup import copy_counts, distinct_rows, duplicate_summary
+from crashlens.operators.joins import UNIT_KEY, absent_from, keys_of
 from crashlens.sources.tables import ALL_TABLES, REQUIRED_COLUMNS
 
 
@@ -43,28 +43,20 @@ def validate_required_columns(spark: SparkSession, tables: Mapping[str, DataFram
 def table_row_counts(tables: Mapping[str, DataFrame], names=ALL_TABLES) -> DataFrame:
     """Per table: rows, distinct rows and distinct crash ids.
 
-    The three measures of every table are one-row aggregates; they are
-    stacked as (table, measure, value) rows and folded into one row per table.
+    One pass per table: rows are first grouped on every column (copies folded
+    map-side), and the three measures are read off the grouped rows.
     """
     frames = []
     for name in names:
-        df = tables[name]
-        measures = {
-            "row_count": df.agg(F.count(F.lit(1)).alias("value")),
-            "distinct_rows": distinct_rows(df).agg(F.count(F.lit(1)).alias("value")),
-            "distinct_crash_ids": df.agg(F.count_distinct("CRASH_ID").alias("value")),
-        }
-        frames += [
-            m.select(F.lit(name).alias("table_name"), F.lit(k).alias("measure"), "value")
-            for k, m in measures.items()
-        ]
-    stacked = _union(frames)
-    return stacked.groupBy("table_name").agg(
-        *[
-            F.max(F.when(F.col("measure") == k, F.col("value"))).cast("bigint").alias(k)
-            for k in ("row_count", "distinct_rows", "distinct_crash_ids")
-        ]
-    )
+        grouped = copy_counts(tables[name], "_n")
+        frames.append(
+            grouped.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.count(F.lit(1)).alias("distinct_rows"),
+                F.count_distinct("CRASH_ID").alias("distinct_crash_ids"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    return _union(frames)
 
 
 def duplicate_row_groups(tables: Mapping[str, DataFrame], names=ALL_TABLES) -> DataFrame:
@@ -138,13 +130,11 @@ def orphan_records(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def rows_without(df: DataFrame, other: DataFrame, keys) -> DataFrame:
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        missing = per_key.join(keys_of(other, keys), list(keys), "left_anti")
+        missing = absent_from(per_key, other, keys)
         return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
 
-    reports_without_unit = (
-        keys_of(crashes, ["CRASH_ID"])
-        .join(keys_of(units, ["CRASH_ID"]), ["CRASH_ID"], "left_anti")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    reports_without_unit = absent_from(keys_of(crashes, ["CRASH_ID"]), units, ["CRASH_ID"]).agg(
+        F.count(F.lit(1)).alias("rows")
     )
     checks = [
         ("persons_without_unit", rows_without(persons, units, UNIT_KEY)),

@@ -38,7 +38,7 @@ from crashlens.functions.text import (
     upper_contains,
 )
 from crashlens.operators.dedup import distinct_rows
-from crashlens.operators.joins import UNIT_KEY, anti_join, keep_listed, keys_of
+from crashlens.operators.joins import UNIT_KEY, absent_from, keep_listed, keys_of
 from crashlens.operators.ranking import (
     count_by,
     leaders,
@@ -186,7 +186,7 @@ def severe_insured_crashes(
     severe = _units(units, deduplicated).where(is_severe())
     insured = severe.join(uninsured_unit_keys(charges, deduplicated), list(UNIT_KEY), "left_anti")
     crashes = insured.select("CRASH_ID").distinct()
-    undamaged = anti_join(crashes, damages, ["CRASH_ID"])
+    undamaged = absent_from(crashes, damages, ["CRASH_ID"])
     return undamaged.agg(F.count(F.lit(1)).alias("SEVERE_CRASHES_COUNT"))
 
 
