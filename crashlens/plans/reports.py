@@ -275,7 +275,7 @@ def top_speeding_makes(
     ).select("VEH_MAKE_ID", "metric", "pos")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# SQL of the expected results (DuckDB dialect, tables as views under their own names) that
 # states what each report returns; the test suite compares the reports with it.
 MALE_FATALITY_CRASHES_SQL = """
 SELECT count(*) AS MALE_KILLED_CRASH_CNT FROM (

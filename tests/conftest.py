@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-table folders and a
-DuckDB connection over the same Parquet files for reference answers."""
+DuckDB connection over the same Parquet files for expected answers."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Unit, person, charge, quality and timeline analyses against reference SQL
+"""Unit, person, charge, quality and timeline analyses against SQL of the expected results
 on the regular and the odd test tables (nulls, copies, repeated keys)."""
 
 from __future__ import annotations

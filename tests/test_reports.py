@@ -1,4 +1,4 @@
-"""The eight reports and their top lists against reference SQL on the test
+"""The eight reports and their top lists against SQL of the expected results on the test
 tables, plus hand-built edge cases."""
 
 from __future__ import annotations
