@@ -38,7 +38,7 @@ from crashlens.operators.dedup import distinct_rows
 from crashlens.plans import reports
 from crashlens.session import new_work_dir
 from crashlens.sources.csv import normalize_write_mode, write_single_csv
-from crashlens.sources.tables import RECORD_TABLES, check_columns, read_table
+from crashlens.sources.tables import CSV_FILE_NAMES, RECORD_TABLES, check_columns, read_table
 
 MARKER_FILE = "_REPORT_FINGERPRINT"
 SUCCESS_FILE = "_SUCCESS"
@@ -160,16 +160,25 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _table_path(config: dict, table: str) -> str:
+    folder = config["source_data_path"].rstrip("/")
+    if config.get("source_format", "csv") == "csv":
+        return f"{folder}/{CSV_FILE_NAMES[table]}"
+    return f"{folder}/{table}.parquet"
+
+
 def input_fingerprint(spark: SparkSession, config: dict, name: str, tables: Iterable[str]) -> str:
     """Hash of the report name, the configuration and the input files' names,
-    sizes and modification times."""
+    sizes and modification times, from one recursive listing per table."""
     parts = [str(_spec(name).number), json.dumps({k: config.get(k) for k in sorted(config)}, sort_keys=True)]
     for t in tables:
-        df = read_table(spark, config["source_data_path"], t, config.get("source_format", "csv"))
-        for f in sorted(df.inputFiles()):
-            fs, jpath = _hadoop_fs(spark, f)
-            st = fs.getFileStatus(jpath)
-            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+        fs, jpath = _hadoop_fs(spark, _table_path(config, t))
+        files = fs.listFiles(jpath, True)
+        listed = []
+        while files.hasNext():
+            st = files.next()
+            listed.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        parts.extend(sorted(listed))
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 
