@@ -44,12 +44,13 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_single_csv(df: DataFrame, path: str, mode: str | None = "overwrite") -> None:
     """Write ``df`` as one CSV part file with a header into folder ``path``.
 
-    One file suits report outputs, which are small aggregates; the single task
-    only ever sees the already-reduced result.  Use
-    :func:`write_partitioned_csv` for large tables.
+    One file suits report outputs, which are small aggregates.  The rows are
+    moved to the single writing task by a shuffle (``repartition(1)``), not
+    by ``coalesce(1)``, which would also pull every stage before the write
+    into that one task.  Use :func:`write_partitioned_csv` for large tables.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode(normalize_write_mode(mode))
         .option("header", True)
         .option("escape", '"')
