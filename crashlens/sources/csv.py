@@ -26,16 +26,18 @@ def normalize_write_mode(mode: str | None) -> str:
     return key
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV with a header line, every column as text.
 
-    ``multiLine`` lets quoted fields carry line breaks and ``escape='"'`` reads
-    doubled quotes, so text such as long narratives survives a round trip.
+    Quoted fields may hold commas and doubled quotes.  ``multiline=True``
+    also accepts line breaks inside quoted fields, but then every file is read
+    by a single task, so it is off by default: large exports stay splittable
+    into byte ranges and are read in parallel.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("escape", '"')
         .csv(path)
     )
