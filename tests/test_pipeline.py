@@ -107,3 +107,23 @@ def test_all_reports_equal_single_runs_and_resume(spark, sf0001, tmp_path):
     again = {r.report: r.rows_written for r in pipeline.run_reports(spark, config_res, resume=True).collect()}
     assert again == summary
     assert listing == {n: sorted(os.listdir(f"{out}/ANALYTICS{n}")) for n in range(1, 9)}
+
+
+def test_reports_from_csv_export_equal_parquet(spark, odd, tmp_path):
+    """The odd tables written as a CSV export (padding, markers, copies and
+    nulls included) give the same report folders as the Parquet tables."""
+    from crashlens.sources.csv import write_partitioned_csv
+    from crashlens.sources.tables import CSV_FILE_NAMES
+
+    export = tmp_path / "export"
+    for table, file_name in CSV_FILE_NAMES.items():
+        write_partitioned_csv(spark.read.parquet(f"{odd}/{table}.parquet").repartition(3), str(export / file_name))
+    conf_csv, config_csv = _config(str(tmp_path), str(export))
+    config_csv["source_format"] = "csv"
+    conf_pq, config_pq = _config(str(tmp_path), odd)
+    a = {r.report: r.rows_written for r in pipeline.run_reports(spark, config_csv).collect()}
+    b = {r.report: r.rows_written for r in pipeline.run_reports(spark, config_pq).collect()}
+    assert a == b
+    for n in range(1, 9):
+        assert _folder_rows(spark, f"{config_csv['output_data_path']}/ANALYTICS{n}") == _folder_rows(
+            spark, f"{config_pq['output_data_path']}/ANALYTICS{n}"), n
