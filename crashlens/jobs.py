@@ -95,102 +95,140 @@ def dedup_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def units_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit rows per make."""
     return vehicles.units_per_make(read_table(spark, folder, "units"))
 
 
 def units_per_style_colour(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit rows per (body style, colour) combination."""
     return vehicles.units_per_style_colour(read_table(spark, folder, "units"))
 
 
 def casualties_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths plus injuries per make, with the rows whose figures were readable."""
     return vehicles.casualties_per_make(read_table(spark, folder, "units"))
 
 
 def make_count_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every make numbered from most to fewest distinct unit rows; ties are ordered by make (code-point
+    order, null last), so numbers never repeat."""
     return vehicles.make_count_row_numbers(read_table(spark, folder, "units"))
 
 
 def colour_rank_within_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Within each body style, colours ranked by distinct unit rows; ties share a rank and leave a gap
+    after them."""
     return vehicles.colour_rank_within_style(read_table(spark, folder, "units"))
 
 
 def damage_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit rows per damage level found in each damage-scale column (the first run of digits;
+    null when there is none)."""
     return vehicles.damage_levels(read_table(spark, folder, "units"))
 
 
 def fatality_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Per body style: distinct unit rows, rows with a death (truncated death count above 0), readable
+    deaths in total and the share of rows with a death."""
     return vehicles.fatality_by_body_style(read_table(spark, folder, "units"))
 
 
 def fatality_by_contributing_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main contributing factor: distinct unit rows, rows whose death count (read as a decimal
+    number) is above 0, and their share."""
     return vehicles.fatality_by_contributing_factor(read_table(spark, folder, "units"))
 
 
 def repeat_vehicle_vins(spark: SparkSession, folder: str) -> DataFrame:
+    """VINs found under two or more distinct crash ids, with their crash count and distinct unit rows.
+    The distinct-crash count is planned as a partial aggregation on (VIN, CRASH_ID) first, so a VIN
+    seen in many rows never gathers its raw rows in one task."""
     return vehicles.repeat_vehicle_vins(read_table(spark, folder, "units"))
 
 
 def units_per_crash_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes by the number of distinct non-null unit numbers they hold."""
     return vehicles.units_per_crash_histogram(read_table(spark, folder, "units"))
 
 
 def conflicting_unit_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit keys (crash id, unit number) that carry two or more distinct rows, with the sorted names of
+    the columns whose values differ (null counting as a value).  Every test is a mergeable aggregate
+    (min, max, counts), so a key with many variants is combined map-side before the shuffle."""
     return vehicles.conflicting_unit_keys(read_table(spark, folder, "units"))
 
 
 # Persons -------------------------------------------------------------------
 
 def zip_count_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver ZIP with positive alcohol tests, ranked by their number; ties share a rank (1 plus
+    the number of ZIPs with a strictly higher count)."""
     return people.zip_count_ranks(read_table(spark, folder, "persons"))
 
 
 def alcohol_positive_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Per age band: persons, those with a positive or negative alcohol result (trimmed, any case), the
+    positives and the positive share of the tested."""
     return people.alcohol_positive_by_age_band(read_table(spark, folder, "persons"))
 
 
 def helmet_use_motorcycle_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """For persons paired with motorcycle units (distinct unit rows whose upper-cased body style
+    contains 'MOTORCYCLE'), pairs and killed pairs per recorded helmet use."""
     return people.helmet_use_motorcycle_deaths(
         read_table(spark, folder, "units"), read_table(spark, folder, "persons")
     )
 
 
 def unit_person_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct unit rows match 0, 1, 2 ... person rows on (crash id, unit number); null keys
+    match nothing."""
     return people.unit_person_matches(read_table(spark, folder, "units"), read_table(spark, folder, "persons"))
 
 
 # Charges and damages -------------------------------------------------------
 
 def uninsured_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit rows with at least one no-insurance charge on their key (text containing 'NO' and
+    'INSURANCE'), with the number of such distinct charge rows."""
     return charge_plans.uninsured_units(read_table(spark, folder, "units"), read_table(spark, folder, "charges"))
 
 
 def uninsured_share_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Per make: distinct unit rows, those with a no-insurance charge, and the share."""
     return charge_plans.uninsured_share_by_make(
         read_table(spark, folder, "units"), read_table(spark, folder, "charges")
     )
 
 
 def speeding_charges_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate state: unit-charge pairs whose charge mentions 'SPEED' in any case, and the distinct
+    unit rows among them."""
     return charge_plans.speeding_charges_by_plate_state(
         read_table(spark, folder, "units"), read_table(spark, folder, "charges")
     )
 
 
 def charge_text_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct charge rows per normalised text (upper-cased, white space trimmed and collapsed), with
+    the distinct unit keys charged."""
     return charge_plans.charge_text_counts(read_table(spark, folder, "charges"))
 
 
 def units_without_damage_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit rows, and their crashes, for crashes with no damages row."""
     return charge_plans.units_without_damage_record(
         read_table(spark, folder, "units"), read_table(spark, folder, "damages")
     )
 
 
 def damaged_crash_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crash id with property damage and its number of damages rows."""
     return charge_plans.damaged_crash_keys(read_table(spark, folder, "damages"))
 
 
 def damaged_property_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Damages rows and distinct crashes per kind of property."""
     return charge_plans.damaged_property_kinds(read_table(spark, folder, "damages"))
 
 
@@ -201,30 +239,44 @@ def _all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record table and required column, with whether the table has a column of exactly
+    that name.  Only schemas are read."""
     return quality.validate_required_columns(spark, read_tables(spark, folder, RECORD_TABLES))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: rows, distinct rows and distinct crash ids."""
     return quality.table_row_counts(_all(spark, folder))
 
 
 def duplicate_row_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: distinct rows occurring more than once, surplus rows and the largest number of copies
+    of one row."""
     return quality.duplicate_row_groups(_all(spark, folder))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and column: rows, nulls, distinct non-null values and the longest text (in characters;
+    null for non-text columns)."""
     return quality.column_profile(_all(spark, folder))
 
 
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows (copies included) that point at nothing, per check."""
     return quality.orphan_records(_all(spark, folder))
 
 
 def numeric_count_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and numeric text column: nulls, unreadable values, readable values, readable values
+    with a fraction, and the sum of readable values truncated toward zero (null when none is
+    readable)."""
     return quality.numeric_count_parsing(read_tables(spark, folder, ("units", "persons")))
 
 
 def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per crash id found in units, persons, charges or damages: rows in each table (units and
+    charges as distinct rows), readable deaths over its distinct unit rows (null when none is
+    readable) and motorcycle units."""
     summary = quality.crash_summary(read_tables(spark, folder, RECORD_TABLES))
     return saved(spark, summary, new_work_dir(spark, "crash-summary"), key="CRASH_ID")
 
@@ -232,52 +284,70 @@ def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Crash reports over time ---------------------------------------------------
 
 def latest_crash_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per crash id: its row with the highest version number, plus (optionally) the number of
+    distinct version numbers seen."""
     latest = timeline.latest_crash_reports(read_table(spark, folder, "crashes"))
     return saved(spark, latest, new_work_dir(spark, "latest-reports"), key="CRASH_ID")
 
 
 def crash_enriched_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct unit row with when, where and how severe its crash was, from the crash's current
+    report (null when the crash has no report)."""
     enriched = timeline.crash_enriched_units(read_table(spark, folder, "units"), read_table(spark, folder, "crashes"))
     return saved(spark, enriched, new_work_dir(spark, "enriched-units"))
 
 
 def monthly_fatality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of occurrence: crashes, fatal crashes (current severity 'FATAL') and deaths
+    recorded on their distinct unit rows."""
     return timeline.monthly_fatality_trend(
         read_table(spark, folder, "crashes"), read_table(spark, folder, "units")
     )
 
 
 def fatal_crashes_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county of the current report: crashes, fatal crashes and the share."""
     return timeline.fatal_crashes_by_county(read_table(spark, folder, "crashes"))
 
 
 def daily_crash_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC calendar day of occurrence: crashes and fatal crashes."""
     return timeline.daily_crash_counts(read_table(spark, folder, "crashes"))
 
 
 def crash_hour_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes and fatal crashes per UTC weekday (1 = Monday) and hour."""
     return timeline.crash_hour_of_week(read_table(spark, folder, "crashes"))
 
 
 def report_lag_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reported severity of first reports: reports, mean and longest lag in hours, and reports
+    arriving more than 720 hours after the crash."""
     return timeline.report_lag_by_severity(read_table(spark, folder, "crashes"))
 
 
 # Estimates and linked crashes ----------------------------------------------
 
 def approx_distinct_crashes_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct crash ids per make (null a make of its own); copies do not change a distinct
+    count, so units are used as they are."""
     return estimates.approx_distinct_crashes_per_make(read_table(spark, folder, "units"))
 
 
 def approx_top_alcohol_zips(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated top ``k`` driver ZIPs by positive alcohol tests, from one mergeable frequent-items
+    sketch over the qualifying rows."""
     return estimates.approx_top_alcohol_zips(read_table(spark, folder, "persons"))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile lag (hours) of first reports per severity; every
+    value returned is an observed lag."""
     return estimates.approx_report_lag_quantiles(read_table(spark, folder, "crashes"))
 
 
 def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes linked, directly or through other crashes, by sharing a VIN."""
     work_root(spark)
     return components.vin_linked_crash_groups(read_table(spark, folder, "units"))
 
