@@ -76,10 +76,11 @@ def upsert_current_table(
     """
     work_root(spark)
     batch = batch.select(*CRASH_COLUMNS).withColumn(BUCKET_COLUMN, key_bucket(buckets))
-    touched = batch.select(BUCKET_COLUMN).distinct()
-    target = _read(spark, path)
-    # At most ``buckets`` distinct bucket numbers: a proven bound for broadcasting.
-    in_touched = target.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+    # The touched bucket numbers are at most ``buckets`` small integers; as a
+    # literal list they become a partition filter, so only those folders of
+    # the table are listed and read.
+    touched = sorted(r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect())
+    in_touched = _read(spark, path).where(F.col(BUCKET_COLUMN).isin(touched))
     merged = merge_current(in_touched.select(*CRASH_COLUMNS), batch.select(*CRASH_COLUMNS))
     staged = merged.withColumn(BUCKET_COLUMN, key_bucket(buckets)).checkpoint()
     _write(staged, path, "overwrite")
