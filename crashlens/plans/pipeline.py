@@ -8,7 +8,8 @@ the output folder and the write mode::
 
 ``write_mode`` defaults to overwrite and accepts any case; ``source_format``
 is ``csv`` (the agency export's file names) or ``parquet``
-(``<table>.parquet``), default ``csv``.  Report *n* writes one CSV file with a
+(``<table>.parquet``), default ``csv``; ``csv_multiline: true`` reads CSV
+fields holding line breaks.  Report *n* writes one CSV file with a
 header into ``<output_data_path>/ANALYTICS<n>``.
 
 Running several reports together deduplicates units and charges once and
@@ -130,7 +131,7 @@ def load_inputs(spark: SparkSession, config: dict, names: Iterable[str]) -> dict
     fmt = config.get("source_format", "csv")
     tables = {}
     for t in needed:
-        df = check_columns(read_table(spark, config["source_data_path"], t, fmt), t)
+        df = check_columns(read_table(spark, config["source_data_path"], t, fmt, config.get("csv_multiline", False)), t)
         tables[t] = distinct_rows(df) if t in DEDUPLICATED_TABLES else df
     return tables
 
@@ -278,7 +279,7 @@ def run_reports(
         _spec(n)
     fmt = config.get("source_format", "csv")
     for t in RECORD_TABLES:
-        check_columns(read_table(spark, config["source_data_path"], t, fmt), t)
+        check_columns(read_table(spark, config["source_data_path"], t, fmt, config.get("csv_multiline", False)), t)
     tables = load_inputs(spark, config, names)
     root = new_work_dir(spark, "distinct-inputs")
     # Reports are independent: they are submitted from several threads so

@@ -105,12 +105,16 @@ def check_columns(df: DataFrame, table: str, columns: Iterable[str] | None = Non
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, fmt: str = "parquet", multiline: bool = False
+) -> DataFrame:
     """Read one table from ``folder``.
 
     ``fmt='parquet'`` reads ``<folder>/<name>.parquet``.  ``fmt='csv'`` reads the
     export file of a record table with its header and every column as text;
     column names come from the header, so extra columns survive.
+    ``multiline`` accepts line breaks inside quoted CSV fields (each file is
+    then read by one task).
     """
     folder = folder.rstrip("/")
     if fmt == "parquet":
@@ -119,7 +123,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
         file_name = CSV_FILE_NAMES.get(name, f"{name}.csv")
         from crashlens.sources.csv import read_text_csv
 
-        return read_text_csv(spark, f"{folder}/{file_name}")
+        return read_text_csv(spark, f"{folder}/{file_name}", multiline=multiline)
     raise ValueError(f"unknown table format '{fmt}'")
 
 
