@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import clean_upper, contains_all, upper_contains
 from crashlens.operators.dedup import distinct_rows
 from crashlens.operators.joins import UNIT_KEY, absent_from
+from crashlens.operators.skew import join_to_keyed
 from crashlens.plans.reports import NO_INSURANCE_TERMS, SPEED_TERM
 
 
@@ -36,9 +37,15 @@ def uninsured_units(units: DataFrame, charges: DataFrame, deduplicated: bool = F
     """Distinct unit rows with at least one no-insurance charge on their key
     (text containing 'NO' and 'INSURANCE'), with the number of such distinct
     charge rows."""
-    du = units if deduplicated else distinct_rows(units)
     per_key = _no_insurance_per_key(charges, deduplicated)
-    return du.select(*UNIT_KEY, "VEH_MAKE_ID").join(per_key, list(UNIT_KEY), "inner").select(
+
+    def prepare(part: DataFrame) -> DataFrame:
+        rows = part if deduplicated else distinct_rows(part)
+        return rows.select(*UNIT_KEY, "VEH_MAKE_ID")
+
+    # One charge count per unit key: unit keys with very many rows join it by
+    # a bounded broadcast.
+    return join_to_keyed(units, per_key, UNIT_KEY, "inner", prepare=prepare).select(
         "CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "no_insurance_charges"
     )
 
@@ -47,14 +54,19 @@ def uninsured_share_by_make(units: DataFrame, charges: DataFrame, deduplicated:
     """Per make: distinct unit rows, those with a no-insurance charge, and the share."""
     du = units if deduplicated else distinct_rows(units)
     flagged_keys = _no_insurance_per_key(charges, deduplicated).select(
-        *UNIT_KEY, F.lit(1).alias("_uninsured")
+        *UNIT_KEY, F.lit(True).alias("_uninsured")
     )
-    flagged = du.select(*UNIT_KEY, "VEH_MAKE_ID").join(flagged_keys, list(UNIT_KEY), "left")
+    # Distinct unit rows are counted per (key, make) before the join, so a
+    # key with many rows is one row in it.
+    per_key = du.groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = per_key.join(flagged_keys, list(UNIT_KEY), "left")
     return (
         flagged.groupBy("VEH_MAKE_ID")
         .agg(
-            F.count(F.lit(1)).alias("unit_rows"),
-            F.count("_uninsured").alias("uninsured_units"),
+            F.sum("_n").cast("bigint").alias("unit_rows"),
+            F.coalesce(F.sum(F.when(F.col("_uninsured"), F.col("_n"))), F.lit(0)).cast("bigint").alias(
+                "uninsured_units"
+            ),
         )
         .withColumn("uninsured_share", F.col("uninsured_units") / F.col("unit_rows"))
     )
@@ -70,10 +82,11 @@ def speeding_charges_by_plate_state(
     per_key = dc.where(upper_contains("CHARGE", SPEED_TERM)).groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("_nc")
     )
-    pairs = du.select(*UNIT_KEY, "VEH_LIC_STATE_ID").join(per_key, list(UNIT_KEY), "inner")
+    unit_side = du.groupBy(*UNIT_KEY, "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("_nu"))
+    pairs = unit_side.join(per_key, list(UNIT_KEY), "inner")
     return pairs.groupBy("VEH_LIC_STATE_ID").agg(
-        F.sum("_nc").cast("bigint").alias("speed_charges"),
-        F.count(F.lit(1)).alias("charged_units"),
+        F.sum(F.col("_nu") * F.col("_nc")).cast("bigint").alias("speed_charges"),
+        F.sum("_nu").cast("bigint").alias("charged_units"),
     )
 
 

@@ -184,7 +184,10 @@ def severe_insured_crashes(
     unit both insured (no no-insurance charge on its key) and damaged above
     level 4 on either damage scale."""
     severe = _units(units, deduplicated).where(is_severe())
-    insured = severe.join(uninsured_unit_keys(charges, deduplicated), list(UNIT_KEY), "left_anti")
+    # Reduced to distinct unit keys and then to distinct crash ids before each
+    # absence check, so no check ever sees more than one row per key.
+    severe_keys = severe.select(*UNIT_KEY).distinct()
+    insured = absent_from(severe_keys, uninsured_unit_keys(charges, deduplicated), UNIT_KEY)
     crashes = insured.select("CRASH_ID").distinct()
     undamaged = absent_from(crashes, damages, ["CRASH_ID"])
     return undamaged.agg(F.count(F.lit(1)).alias("SEVERE_CRASHES_COUNT"))

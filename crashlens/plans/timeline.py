@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.text import read_count
 from crashlens.operators.dedup import distinct_rows
+from crashlens.operators.skew import join_to_keyed
 
 CRASH_COLUMNS = (
     "CRASH_ID", "RPT_VERSION_NBR", "CRASH_TS", "RPT_RCVD_TS", "CNTY_NAME", "CITY_NAME",
@@ -95,15 +96,21 @@ def current_reports(crashes: DataFrame, columns=CRASH_COLUMNS) -> DataFrame:
 
 def crash_enriched_units(units: DataFrame, crashes: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Each distinct unit row with when, where and how severe its crash was,
-    from the crash's current report (null when the crash has no report)."""
-    du = units if deduplicated else distinct_rows(units)
+    from the crash's current report (null when the crash has no report).
+    Crash ids with very many unit rows are joined by broadcast (see
+    :mod:`crashlens.operators.skew`)."""
     current = latest_crash_reports(
         crashes.select("CRASH_ID", "RPT_VERSION_NBR", "CRASH_TS", "CNTY_NAME", "CRASH_SEV_ID"),
         with_versions=False,
     ).drop("RPT_VERSION_NBR")
-    return du.select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "DEATH_CNT").join(
-        current, ["CRASH_ID"], "left"
-    )
+
+    def prepare(part: DataFrame) -> DataFrame:
+        rows = part if deduplicated else distinct_rows(part)
+        return rows.select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "DEATH_CNT")
+
+    # The current reports hold one row per crash id, so the units of a crash
+    # id holding many rows join them by a bounded broadcast.
+    return join_to_keyed(units, current, ["CRASH_ID"], "left", prepare=prepare)
 
 
 def monthly_fatality_trend(crashes: DataFrame, units: DataFrame, deduplicated: bool = False) -> DataFrame:
