@@ -11,7 +11,9 @@ unbounded set of rows into one task:
   (a single row, so broadcasting it is always safe) instead of a global window.
 * dense competition ranks (``1 + number of strictly better groups``) are
   computed from the histogram of metric values, whose size is bounded by the
-  number of *distinct* metric values, not by the number of groups.
+  number of *distinct* metric values, not by the number of groups; row
+  numbers add the place within a metric value, from a window partitioned by
+  that value.
 * per-partition leaders use a window partitioned by the partition key, which
   Spark limits per group before the shuffle (``WindowGroupLimit``).
 """
@@ -125,10 +127,17 @@ def competition_rank(
     return df.join(ranks, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def row_numbers(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
-    """Number all rows 1, 2, 3 ... in ``order`` (a total order on the rows).
+def row_numbers(df: DataFrame, metric: str = "metric", key: str = "key", pos: str = "pos") -> DataFrame:
+    """Number all rows 1, 2, 3 ... by ``metric`` descending, then ``key``
+    ascending with null last (``key`` must be unique, so the order is total).
 
-    Meant for grouped results whose row count is bounded by a category domain
-    (makes, colours, states): the numbering window gathers them in one task.
+    A row's number is its competition rank (1 plus the rows with a higher
+    metric, from the histogram of metric values) plus its place among the
+    rows sharing its metric, found by a window partitioned by the metric
+    value.  No step gathers all rows in one task.
     """
-    return df.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranked = competition_rank(df, metric=metric, pos="_rank")
+    within = Window.partitionBy(metric).orderBy(F.col(key).asc_nulls_last())
+    return ranked.withColumn(
+        pos, (F.col("_rank") + F.row_number().over(within) - 1).cast("bigint")
+    ).drop("_rank")

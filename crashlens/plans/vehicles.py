@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from crashlens.functions.text import casualties, first_number, read_count, read_number
 from crashlens.operators.dedup import distinct_rows
 from crashlens.operators.ranking import competition_rank, count_by, row_numbers
-from crashlens.sources.tables import UNITS_COLUMNS
 
 
 def _distinct(units: DataFrame, deduplicated: bool) -> DataFrame:
@@ -55,9 +54,7 @@ def make_count_row_numbers(units: DataFrame, deduplicated: bool = False) -> Data
     """Every make numbered from most to fewest distinct unit rows; ties are
     ordered by make (code-point order, null last), so numbers never repeat."""
     counts = count_by(_distinct(units, deduplicated), "VEH_MAKE_ID")
-    return row_numbers(
-        counts, [F.col("metric").desc(), F.col("VEH_MAKE_ID").asc_nulls_last()]
-    ).select("VEH_MAKE_ID", "metric", "pos")
+    return row_numbers(counts, "metric", "VEH_MAKE_ID").select("VEH_MAKE_ID", "metric", "pos")
 
 
 def colour_rank_within_style(units: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -169,8 +166,6 @@ def conflicting_unit_keys(units: DataFrame, deduplicated: bool = False) -> DataF
     )
 
 
-UNITS_COLUMN_LIST = ", ".join(UNITS_COLUMNS)
-
 DEDUP_UNITS_SQL = "SELECT DISTINCT * FROM units"
 
 UNITS_PER_MAKE_SQL = """

@@ -115,7 +115,7 @@ def test_rank_band_and_row_numbers(spark, pairs, parts, first, width):
     got = [(r.k, r.metric, r.pos) for r in rank_band(df, order, first, last).orderBy("pos").collect()]
     want = [(k, m, i + 1) for i, (k, m) in enumerate(ranked) if first <= i + 1 <= last]
     assert got == want
-    numbered = sorted((r.pos, r.k) for r in row_numbers(df, order).collect())
+    numbered = sorted((r.pos, r.k) for r in row_numbers(df, "metric", "k").collect())
     assert numbered == [(i + 1, k) for i, (k, _) in enumerate(ranked)]
 
 
