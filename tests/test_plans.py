@@ -10,9 +10,13 @@ import re
 import pytest
 
 from crashlens import jobs
+from crashlens.plans import charges, quality, timeline, vehicles
+from crashlens.sources.tables import ALL_TABLES, read_tables
 
-# Jobs that write outputs when called are checked by their own tests.
-WRITING = {"csv_round_trip", "sink_write_modes", "run_all_reports"}
+# Jobs that write outputs when called; the ones that save a computed table
+# have that computation's plan checked below.
+WRITING = {"csv_round_trip", "sink_write_modes", "run_all_reports", "dedup_units", "dedup_charges",
+           "crash_summary", "latest_crash_reports", "crash_enriched_units"}
 JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING
@@ -24,9 +28,16 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_plan_shape(spark, sf0001, name):
-    plan = plan_of(getattr(jobs, name)(spark, sf0001))
+SAVED = {
+    "dedup_units": lambda t: vehicles.dedup_units(t["units"]),
+    "dedup_charges": lambda t: charges.dedup_charges(t["charges"]),
+    "crash_summary": lambda t: quality.crash_summary(t),
+    "latest_crash_reports": lambda t: timeline.latest_crash_reports(t["crashes"]),
+    "crash_enriched_units": lambda t: timeline.crash_enriched_units(t["units"], t["crashes"]),
+}
+
+
+def _check(name, plan):
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
     # A window without partition keys only ever numbers a bounded, already
@@ -36,6 +47,16 @@ def test_plan_shape(spark, sf0001, name):
             assert re.search(r"row_number\(\)|sum\(_n#", line), line
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_plan_shape(spark, sf0001, name):
+    _check(name, plan_of(getattr(jobs, name)(spark, sf0001)))
+
+
+@pytest.mark.parametrize("name", sorted(SAVED))
+def test_saved_table_plan_shape(spark, sf0001, name):
+    _check(name, plan_of(SAVED[name](read_tables(spark, sf0001, ALL_TABLES))))
+
+
 def test_report_filters_reach_the_scan(spark, sf0001):
     plan = plan_of(jobs.top_alcohol_zips(spark, sf0001))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
