@@ -4,8 +4,11 @@ Given pairs (member, link) such as (crash id, VIN), two members are connected
 when they share a link, directly or through other members.  Every member is
 labelled with the smallest member id of its component.
 
-The algorithm is min-label propagation with pointer jumping, written as
-DataFrame joins and aggregations:
+Members are first numbered in their sort order (a distributed sort), so
+labels are 64-bit integers whose order is the members' order: minimums over
+them run as hash aggregations and the labels that move between rounds stay
+small.  The algorithm is then min-label propagation with pointer jumping,
+written as DataFrame joins and aggregations:
 
 1. each link takes the smallest label among its members (group by link, min);
 2. each member takes the smallest label among its links (group by member, min);
@@ -13,13 +16,13 @@ DataFrame joins and aggregations:
    themselves), which halves the length of label chains.
 
 Minimums are mergeable, so every grouping is combined map-side and a link or
-member with a huge number of pairs never gathers its raw pairs in one task;
-the joins on a hot key are split by adaptive execution's skew handling.
-Labels only decrease and stay inside their component, so the loop stops when
-no label changes; that needs a number of rounds logarithmic in the
-component's diameter.  Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor recompute
-only the current round.
+member with a huge number of pairs never gathers its raw pairs in one task.
+The pairs are checkpointed twice, hash-partitioned by member and by link, so
+rounds need not move them again.  Labels only decrease and stay inside their
+component, so the loop stops when a propagation changes no label; that needs
+a number of rounds logarithmic in the component's diameter.  Each round's
+labels are checkpointed to the shared checkpoint folder, which cuts the
+lineage and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -27,6 +30,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.skew import join_to_keyed
+
+
+def member_numbers(pairs: DataFrame, member: str) -> DataFrame:
+    """(member, _id): distinct non-null members numbered in sort order.
+
+    After the range-partitioned sort, ``monotonically_increasing_id`` grows
+    with the sort order (partition index in the high bits, position within
+    the partition in the low bits); the checkpoint fixes the numbers.
+    """
+    members = pairs.select(member).where(F.col(member).isNotNull()).distinct()
+    return members.orderBy(member).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+
 
 def component_labels(
     pairs: DataFrame,
@@ -34,34 +50,38 @@ def component_labels(
     link: str,
     max_rounds: int = 200,
 ) -> DataFrame:
-    """(member, label) for every member of ``pairs``, the label being the
-    smallest member id of its connected component.
+    """(member, label, _label_id) for every member of ``pairs``: the label is
+    the smallest member of its connected component and ``_label_id`` its
+    number.
 
     Null members and links are ignored.  Raises ``RuntimeError`` if labels
     still change after ``max_rounds`` rounds.
     """
+    numbers = member_numbers(pairs, member)
     edges = (
-        pairs.select(F.col(member).alias("m"), F.col(link).alias("k"))
-        .where(F.col("m").isNotNull() & F.col("k").isNotNull())
+        pairs.where(F.col(link).isNotNull())
+        .join(numbers, member)
+        .select(F.col("_id").alias("m"), F.col(link).alias("k"))
         .distinct()
-        .checkpoint()
     )
+    by_member = edges.repartition("m").checkpoint()
+    by_link = edges.repartition("k").checkpoint()
     labels = None
     for _ in range(max_rounds):
         if labels is None:
             # First round: every member is its own label, so a link's label is
             # simply its smallest member.
-            link_label = edges.groupBy("k").agg(F.min("m").alias("label"))
+            link_label = by_link.groupBy("k").agg(F.min("m").alias("label"))
         else:
-            link_label = edges.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
-        propagated = edges.join(link_label, "k").groupBy("m").agg(F.min("label").alias("label"))
+            link_label = by_member.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
+        propagated = by_link.join(link_label, "k").groupBy("m").agg(F.min("label").alias("label"))
         if labels is None:
             flagged = propagated.withColumn("changed", F.col("label") < F.col("m"))
         else:
             old = labels.select("m", F.col("label").alias("_old"))
             flagged = propagated.join(old, "m").withColumn("changed", F.col("label") < F.col("_old"))
         # A propagation that changes no label is the fixpoint: every member
-        # then carries its component's smallest id.
+        # then carries its component's smallest number.
         parent = propagated.select(F.col("m").alias("_pm"), F.col("label").alias("_pl"))
         jumped = (
             flagged.join(parent, F.col("label") == F.col("_pm"), "left")
@@ -70,21 +90,34 @@ def component_labels(
         )
         labels = jumped.select("m", "label")
         if jumped.where("changed").limit(1).count() == 0:
-            return labels.select(F.col("m").alias(member), "label")
+            return _named(labels, numbers, member)
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
+def _named(labels: DataFrame, numbers: DataFrame, member: str) -> DataFrame:
+    """Replace member and label numbers by the members themselves.  Every
+    member of a large component shares one label, so the label lookup goes
+    through the hot-key join."""
+    names = numbers.select(F.col("_id").alias("m"), F.col(member))
+    label_names = numbers.select(F.col("_id").alias("label"), F.col(member).alias("_label_name"))
+    with_member = labels.join(names, "m")
+    return join_to_keyed(with_member, label_names, ["label"], "inner").select(
+        member, F.col("_label_name").alias("label"), F.col("label").alias("_label_id")
+    )
+
+
 def vin_linked_crash_groups(units: DataFrame, min_size: int = 2) -> DataFrame:
     """Crashes linked, directly or through other crashes, by sharing a VIN.
 
     One row per crash id in a group of at least ``min_size`` crash ids, with
     the group's smallest crash id and its size.  Pairs are taken from distinct
     (VIN, crash id) combinations, which equals using distinct unit rows.
+    Group sizes are counted with a mergeable count and joined back through
+    the hot-key join, since one group may hold a large share of all crashes.
     """
     pairs = units.where(F.col("VIN").isNotNull()).select("CRASH_ID", "VIN")
     labels = component_labels(pairs, "CRASH_ID", "VIN")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes.where(F.col("group_size") >= min_size), "label")
-        .select("CRASH_ID", F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
+    sizes = labels.groupBy("_label_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return join_to_keyed(labels, sizes.where(F.col("group_size") >= min_size), ["_label_id"], "inner").select(
+        "CRASH_ID", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
     )
