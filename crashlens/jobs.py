@@ -396,3 +396,15 @@ def unlicensed_drivers_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.unlicensed_drivers_by_county(
         read_table(spark, folder, "persons"), read_table(spark, folder, "crashes")
     )
+
+
+def severity_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes per (first reported severity, current severity)."""
+    return timeline.severity_amendments(read_table(spark, folder, "crashes"))
+
+
+def pedestrian_deaths_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Pedestrian person rows and pedestrians killed, by county of the current report."""
+    return timeline.pedestrian_deaths_by_county(
+        read_table(spark, folder, "persons"), read_table(spark, folder, "crashes")
+    )

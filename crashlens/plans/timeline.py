@@ -323,3 +323,62 @@ SELECT c.CNTY_NAME, count(*) AS persons,
 FROM persons p JOIN {_CURRENT_SQL} c ON c.CRASH_ID = p.CRASH_ID
 GROUP BY c.CNTY_NAME
 """
+
+
+def severity_amendments(crashes: DataFrame) -> DataFrame:
+    """How reported severity moves from a crash's first report to its current
+    one: crashes per (first_severity, current_severity), over crashes that
+    have a first report (version 1).  Both sides hold one row per crash id."""
+    first = first_reports(crashes, ("CRASH_ID", "CRASH_SEV_ID")).withColumnRenamed(
+        "CRASH_SEV_ID", "first_severity"
+    )
+    current = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CRASH_SEV_ID")).select(
+        "CRASH_ID", F.col("CRASH_SEV_ID").alias("current_severity")
+    )
+    return (
+        first.join(current, "CRASH_ID")
+        .groupBy("first_severity", "current_severity")
+        .agg(F.count(F.lit(1)).alias("crashes"))
+    )
+
+
+PEDESTRIAN = "PEDESTRIAN"
+
+
+def pedestrian_deaths_by_county(persons: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Per county of the current crash report: pedestrian person rows (person
+    type 'PEDESTRIAN', trimmed, any case) and those recorded as killed.
+    Persons are counted per crash first; persons of crashes without a report
+    are left out."""
+    is_pedestrian = F.upper(F.trim(F.col("PRSN_TYPE_ID"))) == PEDESTRIAN
+    killed = F.upper(F.trim(F.col("PRSN_INJRY_SEV_ID"))) == "KILLED"
+    per_crash = (
+        persons.where(is_pedestrian)
+        .groupBy("CRASH_ID")
+        .agg(F.count(F.lit(1)).alias("_p"), F.count(F.when(killed, 1)).alias("_k"))
+    )
+    county = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CNTY_NAME"))
+    return (
+        per_crash.join(county, "CRASH_ID")
+        .groupBy("CNTY_NAME")
+        .agg(
+            F.sum("_p").cast("bigint").alias("pedestrians"),
+            F.sum("_k").cast("bigint").alias("pedestrians_killed"),
+        )
+    )
+
+
+SEVERITY_AMENDMENTS_SQL = f"""
+SELECT f.CRASH_SEV_ID AS first_severity, c.CRASH_SEV_ID AS current_severity, count(*) AS crashes
+FROM (SELECT DISTINCT CRASH_ID, CRASH_SEV_ID FROM crashes WHERE RPT_VERSION_NBR = 1) f
+JOIN {_CURRENT_SQL} c ON c.CRASH_ID = f.CRASH_ID
+GROUP BY 1, 2
+"""
+
+PEDESTRIAN_DEATHS_BY_COUNTY_SQL = f"""
+SELECT c.CNTY_NAME, count(*) AS pedestrians,
+       count(*) FILTER (WHERE upper(trim(p.PRSN_INJRY_SEV_ID)) = 'KILLED') AS pedestrians_killed
+FROM persons p JOIN {_CURRENT_SQL} c ON c.CRASH_ID = p.CRASH_ID
+WHERE upper(trim(p.PRSN_TYPE_ID)) = 'PEDESTRIAN'
+GROUP BY c.CNTY_NAME
+"""

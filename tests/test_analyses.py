@@ -50,6 +50,8 @@ CASES = [
     (jobs.killed_share_by_age_band, people.KILLED_SHARE_BY_AGE_BAND_SQL),
     (jobs.contributing_factor_by_severity, timeline.CONTRIBUTING_FACTOR_BY_SEVERITY_SQL),
     (jobs.unlicensed_drivers_by_county, timeline.UNLICENSED_DRIVERS_BY_COUNTY_SQL),
+    (jobs.severity_amendments, timeline.SEVERITY_AMENDMENTS_SQL),
+    (jobs.pedestrian_deaths_by_county, timeline.PEDESTRIAN_DEATHS_BY_COUNTY_SQL),
 ]
 
 
