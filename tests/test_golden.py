@@ -208,8 +208,12 @@ def test_copies_and_row_order_do_not_change_reports(spark, sf0001):
     units = spark.read.parquet(f"{sf0001}/units.parquet")
     persons = spark.read.parquet(f"{sf0001}/persons.parquet")
     charges = spark.read.parquet(f"{sf0001}/charges.parquet")
+    damages = spark.read.parquet(f"{sf0001}/damages.parquet")
     doubled_units = units.unionAll(units).orderBy(F.rand(1)).repartition(5)
     doubled_charges = charges.unionAll(charges.sample(0.5, seed=2)).repartition(3)
+    doubled_damages = damages.unionAll(damages).repartition(4)
+    assert rows_of_spark(reports.severe_insured_crashes(charges, damages, units)) == rows_of_spark(
+        reports.severe_insured_crashes(doubled_charges, doubled_damages, doubled_units))
     for report in (
         lambda u, c: reports.two_wheeler_units(u),
         lambda u, c: reports.casualty_makes_5_to_15(u),
