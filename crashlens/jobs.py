@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators import components
 from crashlens.plans import charges as charge_plans
 from crashlens.plans import estimates, pipeline
-from crashlens.plans import people, quality, reports, timeline, vehicles
+from crashlens.plans import narratives, people, quality, reports, timeline, vehicles
 from crashlens.session import new_work_dir, work_root
 from crashlens.sources import csv
 from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables, saved
@@ -408,3 +408,13 @@ def pedestrian_deaths_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.pedestrian_deaths_by_county(
         read_table(spark, folder, "persons"), read_table(spark, folder, "crashes")
     )
+
+
+def county_severity_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes per county and current severity, with the severity mix per county."""
+    return timeline.county_severity_matrix(read_table(spark, folder, "crashes"))
+
+
+def narrative_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current severity: crashes whose officer narrative names wet road, curve or intersection."""
+    return narratives.narrative_keyword_counts(read_table(spark, folder, "crashes"))

@@ -11,7 +11,7 @@ arithmetic), so results do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import read_count
@@ -382,3 +382,30 @@ FROM persons p JOIN {_CURRENT_SQL} c ON c.CRASH_ID = p.CRASH_ID
 WHERE upper(trim(p.PRSN_TYPE_ID)) = 'PEDESTRIAN'
 GROUP BY c.CNTY_NAME
 """
+
+
+def county_severity_matrix(crashes: DataFrame) -> DataFrame:
+    """Crashes per county and current severity, with each cell's share of its
+    county's crashes, to compare the severity mix between counties.
+
+    One aggregation by (county, severity) over the current reports; the
+    county totals are a window over that result, which holds at most one row
+    per county and severity, so the second shuffle moves only those rows.
+    """
+    current = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CNTY_NAME", "CRASH_SEV_ID"))
+    county = Window.partitionBy("CNTY_NAME")
+    return (
+        current.groupBy("CNTY_NAME", "CRASH_SEV_ID")
+        .agg(F.count(F.lit(1)).alias("crashes"))
+        .withColumn("county_crashes", F.sum("crashes").over(county).cast("bigint"))
+        .withColumn("severity_share", F.col("crashes") / F.col("county_crashes"))
+    )
+
+
+COUNTY_SEVERITY_MATRIX_SQL = f"""
+SELECT CNTY_NAME, CRASH_SEV_ID, count(*) AS crashes,
+       sum(count(*)) OVER (PARTITION BY CNTY_NAME) AS county_crashes,
+       count(*) / sum(count(*)) OVER (PARTITION BY CNTY_NAME) AS severity_share
+FROM {_CURRENT_SQL} c
+GROUP BY CNTY_NAME, CRASH_SEV_ID
+"""

@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_rows, duck
 
 from crashlens import jobs
-from crashlens.plans import charges, people, quality, timeline, vehicles
+from crashlens.plans import charges, narratives, people, quality, timeline, vehicles
 
 CASES = [
     (jobs.dedup_units, vehicles.DEDUP_UNITS_SQL),
@@ -52,6 +52,8 @@ CASES = [
     (jobs.unlicensed_drivers_by_county, timeline.UNLICENSED_DRIVERS_BY_COUNTY_SQL),
     (jobs.severity_amendments, timeline.SEVERITY_AMENDMENTS_SQL),
     (jobs.pedestrian_deaths_by_county, timeline.PEDESTRIAN_DEATHS_BY_COUNTY_SQL),
+    (jobs.county_severity_matrix, timeline.COUNTY_SEVERITY_MATRIX_SQL),
+    (jobs.narrative_keyword_counts, narratives.NARRATIVE_KEYWORD_COUNTS_SQL),
 ]
 
 
