@@ -418,3 +418,11 @@ def county_severity_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def narrative_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per current severity: crashes whose officer narrative names wet road, curve or intersection."""
     return narratives.narrative_keyword_counts(read_table(spark, folder, "crashes"))
+
+
+def speeding_makes_by_plate_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The speeding-makes measure per plate state and make, among the top 10
+    colours, with whether the state is in the top 25 and the make's rank there."""
+    return reports.speeding_makes_by_plate_state(
+        _table(spark, folder, "persons"), _table(spark, folder, "charges"), _table(spark, folder, "units")
+    )

@@ -53,6 +53,16 @@ def keep_listed(df: DataFrame, column: str, listed: DataFrame, bound: int) -> Da
     return df.join(F.broadcast(values), [column], "left_semi")
 
 
+def mark_listed(df: DataFrame, column: str, listed: DataFrame, bound: int, flag: str) -> DataFrame:
+    """All rows of ``df`` with a boolean ``flag``: whether ``column`` appears
+    in ``listed`` (false for null).  Like :func:`keep_listed`, ``listed`` must
+    hold at most ``bound`` rows, which bounds the broadcast."""
+    values = listed.select(F.col(column)).limit(bound).distinct().withColumn(flag, F.lit(True))
+    return df.join(F.broadcast(values), [column], "left").withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False))
+    )
+
+
 def absent_from(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs nowhere in ``other`` (null keys are kept).
 

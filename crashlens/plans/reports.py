@@ -26,7 +26,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import (
@@ -38,7 +38,7 @@ from crashlens.functions.text import (
     upper_contains,
 )
 from crashlens.operators.dedup import distinct_rows
-from crashlens.operators.joins import UNIT_KEY, absent_from, keep_listed, keys_of
+from crashlens.operators.joins import UNIT_KEY, absent_from, keep_listed, keys_of, mark_listed
 from crashlens.operators.ranking import (
     count_by,
     leaders,
@@ -213,6 +213,26 @@ def top_plate_states(units: DataFrame, k: int = 25, deduplicated: bool = False)
     ).select("VEH_LIC_STATE_ID", "metric", "pos")
 
 
+def _speed_measure(shape: DataFrame, distinct_charges: DataFrame, persons: DataFrame, by: list[str]) -> DataFrame:
+    """Report 8's measure per ``by`` group of unit rows: summed over unit keys,
+    unit rows (``_nu`` counts per unit key) times speed charges times licensed
+    persons on that key.  Each side is reduced to one row per unit key (and
+    group) before the joins, so no key multiplies raw rows."""
+    speed = distinct_charges.where(F.coalesce(F.col("CHARGE").contains(SPEED_TERM), F.lit(False)))
+    licensed = persons.where(
+        F.col("DRVR_LIC_CLS_ID").isNotNull() & (F.col("DRVR_LIC_CLS_ID") != UNLICENSED)
+    )
+    unit_side = shape.groupBy(*UNIT_KEY, *by).agg(F.sum("_nu").alias("_nu"))
+    charge_side = speed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_nc"))
+    person_side = licensed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_np"))
+    joined = unit_side.join(charge_side, list(UNIT_KEY), "inner").join(
+        person_side, list(UNIT_KEY), "inner"
+    )
+    return joined.groupBy(*by).agg(
+        F.sum(F.col("_nu") * F.col("_nc") * F.col("_np")).cast("bigint").alias("metric")
+    )
+
+
 def top_speeding_makes(
     persons: DataFrame,
     charges: DataFrame,
@@ -260,24 +280,68 @@ def top_speeding_makes(
     kept = keep_listed(
         keep_listed(shape, "VEH_COLOR_ID", colour_list, colours), "VEH_LIC_STATE_ID", state_list, states
     )
-    speed = distinct_charges.where(F.coalesce(F.col("CHARGE").contains(SPEED_TERM), F.lit(False)))
-    licensed = persons.where(
-        F.col("DRVR_LIC_CLS_ID").isNotNull() & (F.col("DRVR_LIC_CLS_ID") != UNLICENSED)
-    )
-    unit_side = kept.groupBy(*UNIT_KEY, "VEH_MAKE_ID").agg(F.sum("_nu").alias("_nu"))
-    charge_side = speed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_nc"))
-    person_side = licensed.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_np"))
-    joined = unit_side.join(charge_side, list(UNIT_KEY), "inner").join(
-        person_side, list(UNIT_KEY), "inner"
-    )
-    per_make = joined.groupBy("VEH_MAKE_ID").agg(
-        F.sum(F.col("_nu") * F.col("_nc") * F.col("_np")).cast("bigint").alias("metric")
-    )
+    per_make = _speed_measure(kept, distinct_charges, persons, ["VEH_MAKE_ID"])
     return top_k(
         per_make, [F.col("metric").desc(), F.col("VEH_MAKE_ID").asc_nulls_last()], k
     ).select("VEH_MAKE_ID", "metric", "pos")
 
 
+def speeding_makes_by_plate_state(
+    persons: DataFrame,
+    charges: DataFrame,
+    units: DataFrame,
+    deduplicated: bool = False,
+    colours: int = 10,
+    states: int = 25,
+) -> DataFrame:
+    """Report 8's measure for every plate state, to show what its plate-state
+    cut keeps and drops: per (plate state, make) among units of the top
+    colours, the measure, whether the state is among the top ``states`` plate
+    states, and the make's rank within its state (ties share a rank and
+    leave a gap).
+    Markers and null are states of their own here.  Summed over the flagged
+    states, the measure gives report 8's per-make figures.
+
+    The measure has at most one row per plate state and make before it is
+    flagged and ranked; the top-state list is bounded by ``states`` rows and
+    joined by broadcast.
+    """
+    shape = _units(units, deduplicated).groupBy(
+        *UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"
+    ).agg(F.count(F.lit(1)).alias("_nu"))
+    if not deduplicated:
+        work_root(shape.sparkSession)
+        shape = shape.checkpoint()
+    distinct_charges = charges if deduplicated else distinct_rows(charges)
+    colour_list = top_k(
+        shape.where(not_marker("VEH_COLOR_ID", COLOUR_MARKERS))
+        .groupBy("VEH_COLOR_ID")
+        .agg(F.sum("_nu").alias("metric")),
+        [F.col("metric").desc(), F.col("VEH_COLOR_ID").asc()],
+        colours,
+    )
+    state_list = top_k(
+        shape.where(not_marker("VEH_LIC_STATE_ID", PLATE_STATE_MARKERS))
+        .groupBy("VEH_LIC_STATE_ID")
+        .agg(F.sum("_nu").alias("metric")),
+        [F.col("metric").desc(), F.col("VEH_LIC_STATE_ID").asc()],
+        states,
+    )
+    kept = keep_listed(shape, "VEH_COLOR_ID", colour_list, colours)
+    per_state_make = _speed_measure(kept, distinct_charges, persons, ["VEH_LIC_STATE_ID", "VEH_MAKE_ID"])
+    flagged = mark_listed(per_state_make, "VEH_LIC_STATE_ID", state_list, states, "state_in_top")
+    # One row per (state, make) is left, so each state's window holds at most
+    # one row per make.
+    in_state = Window.partitionBy("VEH_LIC_STATE_ID").orderBy(F.col("metric").desc())
+    return flagged.select(
+        "VEH_LIC_STATE_ID",
+        "VEH_MAKE_ID",
+        "metric",
+        "state_in_top",
+        F.rank().over(in_state).cast("bigint").alias("rank_in_state"),
+    )
+
+
 # SQL of the expected results (DuckDB dialect, tables as views under their own names) that
 # states what each report returns; the test suite compares the reports with it.
 MALE_FATALITY_CRASHES_SQL = """
@@ -378,3 +442,25 @@ SELECT VEH_MAKE_ID, metric,
        CAST(row_number() OVER (ORDER BY metric DESC, VEH_MAKE_ID NULLS LAST) AS BIGINT) AS pos
 FROM g ORDER BY metric DESC, VEH_MAKE_ID NULLS LAST LIMIT 5
 """
+
+SPEEDING_MAKES_BY_PLATE_STATE_SQL = """
+WITH du AS (SELECT DISTINCT * FROM units),
+dc AS (SELECT DISTINCT * FROM charges),
+colours AS (SELECT VEH_COLOR_ID FROM du WHERE VEH_COLOR_ID <> 'NA'
+            GROUP BY VEH_COLOR_ID ORDER BY count(*) DESC, VEH_COLOR_ID LIMIT 10),
+states AS (SELECT VEH_LIC_STATE_ID FROM du WHERE VEH_LIC_STATE_ID NOT IN ('NA', 'UN')
+           GROUP BY VEH_LIC_STATE_ID ORDER BY count(*) DESC, VEH_LIC_STATE_ID LIMIT 25),
+g AS (
+  SELECT u.VEH_LIC_STATE_ID, u.VEH_MAKE_ID, count(*) AS metric
+  FROM du u
+  JOIN dc c ON c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR
+  JOIN persons p ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+  WHERE u.VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM colours)
+    AND contains(c.CHARGE, 'SPEED')
+    AND p.DRVR_LIC_CLS_ID <> 'UNLICENSED'
+  GROUP BY u.VEH_LIC_STATE_ID, u.VEH_MAKE_ID)
+SELECT VEH_LIC_STATE_ID, VEH_MAKE_ID, metric,
+       coalesce(VEH_LIC_STATE_ID IN (SELECT VEH_LIC_STATE_ID FROM states), false) AS state_in_top,
+       CAST(rank() OVER (PARTITION BY VEH_LIC_STATE_ID ORDER BY metric DESC) AS BIGINT) AS rank_in_state
+FROM g
+"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.top_speeding_makes, reports.TOP_SPEEDING_MAKES_SQL),
     (jobs.top_colours, reports.TOP_COLOURS_SQL),
     (jobs.top_plate_states, reports.TOP_PLATE_STATES_SQL),
+    (jobs.speeding_makes_by_plate_state, reports.SPEEDING_MAKES_BY_PLATE_STATE_SQL),
 ]
 
 
@@ -28,3 +29,22 @@ CASES = [
 def test_report_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_flagged_plate_states_add_up_to_report_8(spark, request, which):
+    """Summed over the top plate states, the per-state measure equals report
+    8's measure for every make (not only its top five)."""
+    from pyspark.sql import functions as F
+
+    from crashlens.sources.tables import read_table
+
+    folder = request.getfixturevalue(which)
+    persons, charges, units = (read_table(spark, folder, t) for t in ("persons", "charges", "units"))
+    per_state = reports.speeding_makes_by_plate_state(persons, charges, units)
+    summed = per_state.where("state_in_top").groupBy("VEH_MAKE_ID").agg(F.sum("metric").alias("metric"))
+    every_make = reports.top_speeding_makes(persons, charges, units, k=100_000)
+    assert sorted(map(tuple, summed.collect()), key=repr) == sorted(
+        ((r.VEH_MAKE_ID, r.metric) for r in every_make.collect()), key=repr
+    )
+    assert per_state.where("NOT state_in_top").count() > 0
