@@ -17,8 +17,12 @@ written as DataFrame joins and aggregations:
 
 Minimums are mergeable, so every grouping is combined map-side and a link or
 member with a huge number of pairs never gathers its raw pairs in one task.
-The pairs are checkpointed twice, hash-partitioned by member and by link, so
-rounds need not move them again.  Labels only decrease and stay inside their
+The pairs are checkpointed once, and once more split by hot member and by
+hot link, so rounds read them instead of recomputing them.  The pairs of the
+few heaviest members and links (a catch-all crash id, a placeholder VIN)
+meet their labels by a bounded broadcast where they lie, and only the other
+pairs are shuffled by key, so no task holds a hot key's pairs.  Pointer jumps go through the same hot-key join, since in
+a giant component most members share one label.  Labels only decrease and stay inside their
 component, so the loop stops when a propagation changes no label; that needs
 a number of rounds logarithmic in the component's diameter.  Each round's
 labels are checkpointed to the shared checkpoint folder, which cuts the
@@ -30,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.skew import join_to_keyed
+from crashlens.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_keys, join_to_keyed
 
 
 def member_numbers(pairs: DataFrame, member: str) -> DataFrame:
@@ -44,37 +48,66 @@ def member_numbers(pairs: DataFrame, member: str) -> DataFrame:
     return members.orderBy(member).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
 
 
+class _SplitEdges:
+    """Edges split once on one key column: edges of hot keys (the heaviest,
+    at most a bounded number) join their keyed rows by broadcast where they
+    lie, spread over all tasks; all other edges take the ordinary shuffle
+    join.  Both parts are checkpointed, so rounds read them instead of
+    recomputing the split."""
+
+    def __init__(self, edges: DataFrame, key: str, max_hot_keys: int, min_hot_rows: int):
+        self.key = key
+        self.hot = hot_keys(edges, [key], max_hot_keys, min_hot_rows).checkpoint()
+        marked = F.broadcast(self.hot)
+        self.cold_edges = edges.join(marked, [key], "left_anti").checkpoint()
+        self.hot_edges = edges.join(marked, [key], "left_semi").checkpoint()
+
+    def join(self, keyed: DataFrame) -> DataFrame:
+        """Every edge joined to ``keyed``, which holds at most one row per key.
+        Hot edges meet their keyed rows by broadcast; the broadcast holds at
+        most one row per hot key."""
+        hot_keyed = keyed.join(F.broadcast(self.hot), [self.key], "left_semi")
+        cold = self.cold_edges.join(keyed, [self.key])
+        return cold.unionByName(self.hot_edges.join(F.broadcast(hot_keyed), [self.key]))
+
+
 def component_labels(
     pairs: DataFrame,
     member: str,
     link: str,
     max_rounds: int = 200,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """(member, label, _label_id) for every member of ``pairs``: the label is
     the smallest member of its connected component and ``_label_id`` its
     number.
 
     Null members and links are ignored.  Raises ``RuntimeError`` if labels
-    still change after ``max_rounds`` rounds.
+    still change after ``max_rounds`` rounds.  A member or link with more
+    than ``min_hot_rows`` pairs (among the ``max_hot_keys`` heaviest) is
+    joined by bounded broadcast rather than in one task; so is a label shared
+    by very many members, as in one giant component.
     """
     numbers = member_numbers(pairs, member)
+    linked = pairs.where(F.col(link).isNotNull()).select(member, link)
     edges = (
-        pairs.where(F.col(link).isNotNull())
-        .join(numbers, member)
+        join_to_keyed(linked, numbers, [member], "inner", None, max_hot_keys, min_hot_rows)
         .select(F.col("_id").alias("m"), F.col(link).alias("k"))
         .distinct()
+        .checkpoint()
     )
-    by_member = edges.repartition("m").checkpoint()
-    by_link = edges.repartition("k").checkpoint()
+    by_member = _SplitEdges(edges, "m", max_hot_keys, min_hot_rows)
+    by_link = _SplitEdges(edges, "k", max_hot_keys, min_hot_rows)
     labels = None
     for _ in range(max_rounds):
         if labels is None:
             # First round: every member is its own label, so a link's label is
             # simply its smallest member.
-            link_label = by_link.groupBy("k").agg(F.min("m").alias("label"))
+            link_label = edges.groupBy("k").agg(F.min("m").alias("label"))
         else:
-            link_label = by_member.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
-        propagated = by_link.join(link_label, "k").groupBy("m").agg(F.min("label").alias("label"))
+            link_label = by_member.join(labels).groupBy("k").agg(F.min("label").alias("label"))
+        propagated = by_link.join(link_label).groupBy("m").agg(F.min("label").alias("label"))
         if labels is None:
             flagged = propagated.withColumn("changed", F.col("label") < F.col("m"))
         else:
@@ -82,31 +115,38 @@ def component_labels(
             flagged = propagated.join(old, "m").withColumn("changed", F.col("label") < F.col("_old"))
         # A propagation that changes no label is the fixpoint: every member
         # then carries its component's smallest number.
-        parent = propagated.select(F.col("m").alias("_pm"), F.col("label").alias("_pl"))
+        parent = propagated.select(F.col("m").alias("label"), F.col("label").alias("_pl"))
         jumped = (
-            flagged.join(parent, F.col("label") == F.col("_pm"), "left")
+            join_to_keyed(flagged, parent, ["label"], "left", None, max_hot_keys, min_hot_rows)
             .select("m", F.least("label", F.coalesce("_pl", "label")).alias("label"), "changed")
             .checkpoint()
         )
         labels = jumped.select("m", "label")
         if jumped.where("changed").limit(1).count() == 0:
-            return _named(labels, numbers, member)
+            return _named(labels, numbers, member, max_hot_keys, min_hot_rows)
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
-def _named(labels: DataFrame, numbers: DataFrame, member: str) -> DataFrame:
+def _named(
+    labels: DataFrame, numbers: DataFrame, member: str, max_hot_keys: int, min_hot_rows: int
+) -> DataFrame:
     """Replace member and label numbers by the members themselves.  Every
     member of a large component shares one label, so the label lookup goes
     through the hot-key join."""
     names = numbers.select(F.col("_id").alias("m"), F.col(member))
     label_names = numbers.select(F.col("_id").alias("label"), F.col(member).alias("_label_name"))
     with_member = labels.join(names, "m")
-    return join_to_keyed(with_member, label_names, ["label"], "inner").select(
+    return join_to_keyed(with_member, label_names, ["label"], "inner", None, max_hot_keys, min_hot_rows).select(
         member, F.col("_label_name").alias("label"), F.col("label").alias("_label_id")
     )
 
 
-def vin_linked_crash_groups(units: DataFrame, min_size: int = 2) -> DataFrame:
+def vin_linked_crash_groups(
+    units: DataFrame,
+    min_size: int = 2,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+) -> DataFrame:
     """Crashes linked, directly or through other crashes, by sharing a VIN.
 
     One row per crash id in a group of at least ``min_size`` crash ids, with
@@ -116,8 +156,11 @@ def vin_linked_crash_groups(units: DataFrame, min_size: int = 2) -> DataFrame:
     the hot-key join, since one group may hold a large share of all crashes.
     """
     pairs = units.where(F.col("VIN").isNotNull()).select("CRASH_ID", "VIN")
-    labels = component_labels(pairs, "CRASH_ID", "VIN")
+    labels = component_labels(
+        pairs, "CRASH_ID", "VIN", max_hot_keys=max_hot_keys, min_hot_rows=min_hot_rows
+    )
     sizes = labels.groupBy("_label_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return join_to_keyed(labels, sizes.where(F.col("group_size") >= min_size), ["_label_id"], "inner").select(
+    big = sizes.where(F.col("group_size") >= min_size)
+    return join_to_keyed(labels, big, ["_label_id"], "inner", None, max_hot_keys, min_hot_rows).select(
         "CRASH_ID", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
     )

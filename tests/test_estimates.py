@@ -10,6 +10,7 @@ from conftest import duck
 
 from crashlens import jobs
 from crashlens.operators.components import vin_linked_crash_groups
+from crashlens.sources.tables import read_table
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -107,3 +108,31 @@ def test_vin_groups_chain_through_crashes(spark):
     got = {r.CRASH_ID: (r.group_id, r.group_size) for r in vin_linked_crash_groups(units).collect()}
     assert got == {c: ("1", 4) for c in "1234"}
     assert Counter(v[1] for v in got.values()) == {4: 4}
+
+
+@pytest.mark.parametrize("min_hot_rows", [0, 3])
+def test_vin_groups_same_when_keys_count_as_hot(spark, sf0001, min_hot_rows):
+    """With a low hot-key threshold, members, links and labels take the
+    broadcast path for hot keys; the groups must not change."""
+    pairs = duck(sf0001).sql("SELECT DISTINCT CRASH_ID, VIN FROM units WHERE VIN IS NOT NULL").fetchall()
+    units = read_table(spark, sf0001, "units")
+    got = {
+        r.CRASH_ID: (r.group_id, r.group_size)
+        for r in vin_linked_crash_groups(units, max_hot_keys=50, min_hot_rows=min_hot_rows).collect()
+    }
+    assert got == brute_force_groups(pairs)
+
+
+def test_vin_groups_with_one_hot_vin_and_hot_crash(spark):
+    # Made-up units: VIN H links crashes 1-6, crash 7 holds VINs P..T and
+    # links to 8 through T; 20-21 share VIN Q2.  H and 7 are the hot keys.
+    rows = [(str(c), "H") for c in range(1, 7)] * 3
+    rows += [("7", v) for v in "PQRST"] * 2 + [("8", "T"), ("20", "Q2"), ("21", "Q2"), ("30", "Z")]
+    units = spark.createDataFrame(rows, "CRASH_ID string, VIN string")
+    want = brute_force_groups(set(rows))
+    for threshold in (0, 4, 100_000):
+        got = {
+            r.CRASH_ID: (r.group_id, r.group_size)
+            for r in vin_linked_crash_groups(units, max_hot_keys=2, min_hot_rows=threshold).collect()
+        }
+        assert got == want
