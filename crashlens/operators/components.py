@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_keys, join_to_keyed
+from crashlens.session import work_root
 
 
 def member_numbers(pairs: DataFrame, member: str) -> DataFrame:
@@ -89,6 +90,7 @@ def component_labels(
     joined by bounded broadcast rather than in one task; so is a label shared
     by very many members, as in one giant component.
     """
+    work_root(pairs.sparkSession)
     numbers = member_numbers(pairs, member)
     linked = pairs.where(F.col(link).isNotNull()).select(member, link)
     edges = (
