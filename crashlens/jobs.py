@@ -426,3 +426,13 @@ def speeding_makes_by_plate_state(spark: SparkSession, folder: str) -> DataFrame
     return reports.speeding_makes_by_plate_state(
         _table(spark, folder, "persons"), _table(spark, folder, "charges"), _table(spark, folder, "units")
     )
+
+
+def speeding_persons_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Per age band: person rows, those with a speed charge on their person key, and the share."""
+    return people.speeding_persons_by_age_band(_table(spark, folder, "persons"), _table(spark, folder, "charges"))
+
+
+def geocoded_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county of the current report: reports with coordinates and their share."""
+    return timeline.geocoded_share_by_county(read_table(spark, folder, "crashes"))

@@ -15,6 +15,8 @@ from crashlens.functions.text import read_count, upper_contains
 from crashlens.operators.dedup import distinct_rows
 from crashlens.operators.joins import UNIT_KEY
 from crashlens.operators.ranking import competition_rank, count_by
+from crashlens.operators.skew import join_to_keyed
+from crashlens.plans.reports import SPEED_TERM
 
 # Age bands: (label, lowest age, highest age); null or unreadable ages are 'unknown'.
 AGE_BANDS = (
@@ -162,3 +164,49 @@ FROM (SELECT *,
       FROM (SELECT *, CAST(trunc(TRY_CAST(trim(PRSN_AGE) AS DECIMAL(38,9))) AS BIGINT) AS a FROM persons) p) t
 GROUP BY age_band
 """
+
+
+PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
+
+
+def speeding_persons_by_age_band(persons: DataFrame, charges: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per age band: person rows, those with at least one speed charge on
+    their person key (crash, unit, person number; charge text containing
+    'SPEED' in any case), the distinct speed charge rows on those keys, and
+    the charged share.  Exact copies of a person row count as persons, as in
+    the other per-person counts.
+
+    Speed charges are reduced to one row per person key before the join.  The
+    join goes through the hot-key split: person rows with a null key part
+    skip it (they match nothing) instead of meeting in one task, and a key
+    holding very many person rows is joined by bounded broadcast.
+    """
+    dc = charges if deduplicated else distinct_rows(charges)
+    per_person = dc.where(upper_contains("CHARGE", SPEED_TERM)).groupBy(*PERSON_KEY).agg(
+        F.count(F.lit(1)).alias("_nc")
+    )
+    banded = persons.select(*PERSON_KEY, age_band().alias("age_band"))
+    joined = join_to_keyed(banded, per_person, list(PERSON_KEY), "left")
+    return (
+        joined.groupBy("age_band")
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count("_nc").alias("charged_persons"),
+            F.coalesce(F.sum("_nc"), F.lit(0)).cast("bigint").alias("speed_charges"),
+        )
+        .withColumn("charged_share", F.col("charged_persons") / F.col("persons"))
+    )
+
+
+SPEEDING_PERSONS_BY_AGE_BAND_SQL = """
+SELECT age_band, count(*) AS persons, count(s.n) AS charged_persons, coalesce(sum(s.n), 0) AS speed_charges,
+       count(s.n) / count(*) AS charged_share
+FROM (SELECT *,
+        CASE WHEN a IS NULL THEN 'unknown' WHEN a <= 20 THEN 'under 21' WHEN a <= 34 THEN '21-34'
+             WHEN a <= 49 THEN '35-49' WHEN a <= 64 THEN '50-64' ELSE '65 and over' END AS age_band
+      FROM (SELECT *, CAST(trunc(TRY_CAST(trim(PRSN_AGE) AS DECIMAL(38,9))) AS BIGINT) AS a FROM persons) p) t
+LEFT JOIN (SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, count(*) AS n FROM (SELECT DISTINCT * FROM charges) c
+           WHERE contains(upper(CHARGE), 'SPEED') GROUP BY CRASH_ID, UNIT_NBR, PRSN_NBR) s
+  ON s.CRASH_ID = t.CRASH_ID AND s.UNIT_NBR = t.UNIT_NBR AND s.PRSN_NBR = t.PRSN_NBR
+GROUP BY age_band
+"""

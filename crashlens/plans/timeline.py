@@ -409,3 +409,25 @@ SELECT CNTY_NAME, CRASH_SEV_ID, count(*) AS crashes,
 FROM {_CURRENT_SQL} c
 GROUP BY CNTY_NAME, CRASH_SEV_ID
 """
+
+
+def geocoded_share_by_county(crashes: DataFrame) -> DataFrame:
+    """Per county of the current report: current reports, those geocoded
+    (both latitude and longitude present) and the geocoded share, to see
+    where location data is missing."""
+    current = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CNTY_NAME", "LATITUDE", "LONGITUDE"))
+    geocoded = F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
+    return (
+        current.groupBy("CNTY_NAME")
+        .agg(F.count(F.lit(1)).alias("crashes"), F.count(F.when(geocoded, 1)).alias("geocoded"))
+        .withColumn("geocoded_share", F.col("geocoded") / F.col("crashes"))
+    )
+
+
+GEOCODED_SHARE_BY_COUNTY_SQL = f"""
+SELECT CNTY_NAME, count(*) AS crashes,
+       count(*) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS geocoded,
+       count(*) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) / count(*) AS geocoded_share
+FROM {_CURRENT_SQL} c
+GROUP BY CNTY_NAME
+"""

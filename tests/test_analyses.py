@@ -54,6 +54,8 @@ CASES = [
     (jobs.pedestrian_deaths_by_county, timeline.PEDESTRIAN_DEATHS_BY_COUNTY_SQL),
     (jobs.county_severity_matrix, timeline.COUNTY_SEVERITY_MATRIX_SQL),
     (jobs.narrative_keyword_counts, narratives.NARRATIVE_KEYWORD_COUNTS_SQL),
+    (jobs.speeding_persons_by_age_band, people.SPEEDING_PERSONS_BY_AGE_BAND_SQL),
+    (jobs.geocoded_share_by_county, timeline.GEOCODED_SHARE_BY_COUNTY_SQL),
 ]
 
 
@@ -68,3 +70,35 @@ def test_required_columns_all_present(spark, sf001):
     rows = jobs.validate_required_columns(spark, sf001).collect()
     assert len(rows) == 23
     assert all(r.present for r in rows)
+
+
+def test_speeding_persons_by_age_band_on_odd_rows(spark):
+    """Made-up persons and charges: copies of a person count twice, copies of
+    a charge once, null key parts match nothing, and 'speeding' matches in
+    any case."""
+    persons = spark.createDataFrame(
+        [
+            ("1", "1", "1", "30"),
+            ("1", "1", "1", "30"),
+            ("1", "2", "1", "70"),
+            ("2", None, "1", "19"),
+            ("3", "1", None, "abc"),
+        ],
+        "CRASH_ID string, UNIT_NBR string, PRSN_NBR string, PRSN_AGE string",
+    )
+    charges = spark.createDataFrame(
+        [
+            ("1", "1", "1", "Speeding", "A"),
+            ("1", "1", "1", "Speeding", "A"),
+            ("1", "1", "1", "UNSAFE SPEED", None),
+            ("1", "2", "1", "NO INSURANCE", "B"),
+            ("2", None, "1", "SPEEDING", "C"),
+            ("3", "1", None, "SPEEDING", "D"),
+        ],
+        "CRASH_ID string, UNIT_NBR string, PRSN_NBR string, CHARGE string, CITATION_NBR string",
+    )
+    got = {
+        r.age_band: (r.persons, r.charged_persons, r.speed_charges)
+        for r in people.speeding_persons_by_age_band(persons, charges).collect()
+    }
+    assert got == {"21-34": (2, 2, 4), "65 and over": (1, 0, 0), "under 21": (1, 0, 0), "unknown": (1, 0, 0)}
