@@ -10,8 +10,9 @@ shuffle (partial aggregation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -19,6 +20,32 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 (as hex) of an unambiguous text form of the whole row: rows
+    equal in every column (null equal to null) share a digest, and any other
+    two rows differ in it but for a SHA-256 collision.
+
+    The text form is the JSON object of the row's columns.  JSON leaves out
+    null fields, so null and '' give different text; timestamps enter as
+    microseconds since the epoch, since their JSON form keeps milliseconds
+    only.  A state store keyed by the digest holds 64 characters per row
+    instead of the whole row.
+    """
+    fields = []
+    for f in df.schema.fields:
+        c = df[f.name]
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = F.unix_micros(c.cast("timestamp"))
+        fields.append(c.alias(f.name))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
+def distinct_rows_by_digest(df: DataFrame) -> DataFrame:
+    """The rows of :func:`distinct_rows`, found by :func:`row_digest`: for
+    streaming deduplication, whose state then keeps digests, not rows."""
+    return df.withColumn("_row_digest", row_digest(df)).dropDuplicates(["_row_digest"]).drop("_row_digest")
+
+
 def copy_counts(df: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row with the number of times it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))

@@ -127,3 +127,27 @@ def test_leaders_keep_all_ties(spark, pairs, parts):
     got = Counter(r.k for r in leaders(df).collect())
     best = max(groups.values(), default=None)
     assert got == Counter(k for k, v in groups.items() if v == best)
+
+
+def test_row_digest_separates_null_empty_and_microseconds(spark):
+    import datetime as dt
+
+    from crashlens.operators.dedup import distinct_rows, distinct_rows_by_digest, row_digest
+
+    t = dt.datetime(2025, 3, 1, 8, 0, 0, 1)
+    rows = [
+        ("a", None, t),
+        ("a", None, t),
+        ("a", "", t),
+        ("a", None, t.replace(microsecond=2)),
+        ('a","b', None, t),
+        ("a", '","b', t),
+        (None, None, None),
+        (None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "x string, y string, ts timestamp")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert len(set(digests)) == 6
+    assert sorted(map(tuple, distinct_rows_by_digest(df).collect()), key=repr) == sorted(
+        map(tuple, distinct_rows(df).collect()), key=repr
+    )
