@@ -213,6 +213,35 @@ def top_plate_states(units: DataFrame, k: int = 25, deduplicated: bool = False)
     ).select("VEH_LIC_STATE_ID", "metric", "pos")
 
 
+def _speeding_shape(units: DataFrame, deduplicated: bool, colours: int, states: int):
+    """Distinct units reduced to counts per (unit key, make, colour, plate
+    state), with report 8's top colour and top plate-state lists read from
+    that much narrower table.  Unless the units are already staged and
+    deduplicated, the table is checkpointed to the shared checkpoint folder
+    so the whole-row deduplication runs once instead of once per use."""
+    shape = _units(units, deduplicated).groupBy(
+        *UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"
+    ).agg(F.count(F.lit(1)).alias("_nu"))
+    if not deduplicated:
+        work_root(shape.sparkSession)
+        shape = shape.checkpoint()
+    colour_list = top_k(
+        shape.where(not_marker("VEH_COLOR_ID", COLOUR_MARKERS))
+        .groupBy("VEH_COLOR_ID")
+        .agg(F.sum("_nu").alias("metric")),
+        [F.col("metric").desc(), F.col("VEH_COLOR_ID").asc()],
+        colours,
+    )
+    state_list = top_k(
+        shape.where(not_marker("VEH_LIC_STATE_ID", PLATE_STATE_MARKERS))
+        .groupBy("VEH_LIC_STATE_ID")
+        .agg(F.sum("_nu").alias("metric")),
+        [F.col("metric").desc(), F.col("VEH_LIC_STATE_ID").asc()],
+        states,
+    )
+    return shape, colour_list, state_list
+
+
 def _speed_measure(shape: DataFrame, distinct_charges: DataFrame, persons: DataFrame, by: list[str]) -> DataFrame:
     """Report 8's measure per ``by`` group of unit rows: summed over unit keys,
     unit rows (``_nu`` counts per unit key) times speed charges times licensed
@@ -256,27 +285,8 @@ def top_speeding_makes(
     units, the table is checkpointed to the shared checkpoint folder so the
     whole-row deduplication runs once instead of once per use.
     """
-    shape = _units(units, deduplicated).groupBy(
-        *UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"
-    ).agg(F.count(F.lit(1)).alias("_nu"))
-    if not deduplicated:
-        work_root(shape.sparkSession)
-        shape = shape.checkpoint()
+    shape, colour_list, state_list = _speeding_shape(units, deduplicated, colours, states)
     distinct_charges = charges if deduplicated else distinct_rows(charges)
-    colour_list = top_k(
-        shape.where(not_marker("VEH_COLOR_ID", COLOUR_MARKERS))
-        .groupBy("VEH_COLOR_ID")
-        .agg(F.sum("_nu").alias("metric")),
-        [F.col("metric").desc(), F.col("VEH_COLOR_ID").asc()],
-        colours,
-    )
-    state_list = top_k(
-        shape.where(not_marker("VEH_LIC_STATE_ID", PLATE_STATE_MARKERS))
-        .groupBy("VEH_LIC_STATE_ID")
-        .agg(F.sum("_nu").alias("metric")),
-        [F.col("metric").desc(), F.col("VEH_LIC_STATE_ID").asc()],
-        states,
-    )
     kept = keep_listed(
         keep_listed(shape, "VEH_COLOR_ID", colour_list, colours), "VEH_LIC_STATE_ID", state_list, states
     )
@@ -306,27 +316,8 @@ def speeding_makes_by_plate_state(
     flagged and ranked; the top-state list is bounded by ``states`` rows and
     joined by broadcast.
     """
-    shape = _units(units, deduplicated).groupBy(
-        *UNIT_KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"
-    ).agg(F.count(F.lit(1)).alias("_nu"))
-    if not deduplicated:
-        work_root(shape.sparkSession)
-        shape = shape.checkpoint()
+    shape, colour_list, state_list = _speeding_shape(units, deduplicated, colours, states)
     distinct_charges = charges if deduplicated else distinct_rows(charges)
-    colour_list = top_k(
-        shape.where(not_marker("VEH_COLOR_ID", COLOUR_MARKERS))
-        .groupBy("VEH_COLOR_ID")
-        .agg(F.sum("_nu").alias("metric")),
-        [F.col("metric").desc(), F.col("VEH_COLOR_ID").asc()],
-        colours,
-    )
-    state_list = top_k(
-        shape.where(not_marker("VEH_LIC_STATE_ID", PLATE_STATE_MARKERS))
-        .groupBy("VEH_LIC_STATE_ID")
-        .agg(F.sum("_nu").alias("metric")),
-        [F.col("metric").desc(), F.col("VEH_LIC_STATE_ID").asc()],
-        states,
-    )
     kept = keep_listed(shape, "VEH_COLOR_ID", colour_list, colours)
     per_state_make = _speed_measure(kept, distinct_charges, persons, ["VEH_LIC_STATE_ID", "VEH_MAKE_ID"])
     flagged = mark_listed(per_state_make, "VEH_LIC_STATE_ID", state_list, states, "state_in_top")
