@@ -436,3 +436,8 @@ def speeding_persons_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
 def geocoded_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Per county of the current report: reports with coordinates and their share."""
     return timeline.geocoded_share_by_county(read_table(spark, folder, "crashes"))
+
+
+def narrative_term_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of occurrence: crashes whose officer narrative names wet road, curve or intersection."""
+    return narratives.narrative_term_monthly_trend(read_table(spark, folder, "crashes"))

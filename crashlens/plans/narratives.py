@@ -19,7 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.plans.timeline import latest_crash_reports
+from crashlens.plans.timeline import latest_crash_reports, utc_date
 
 # Road and junction conditions counted when no terms are given.
 DEFAULT_TERMS = ("wet road", "curve", "intersection")
@@ -57,35 +57,44 @@ def mentions(text: Column, term: str) -> Column:
     return names_term(fold_case(text), term)
 
 
-def narrative_keyword_counts(crashes: DataFrame, terms=DEFAULT_TERMS) -> DataFrame:
-    """Per current severity and term: current reports, those whose narrative
-    names the term, and the share.  Every severity present lists every term,
-    with zero where no narrative names it."""
+def _term_names(terms) -> list[str]:
     names = list(dict.fromkeys(normalize_term(t) for t in terms))
     if not names:
         raise ValueError("at least one term is needed")
+    return names
+
+
+def _flagged_current(crashes: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """The current report of each crash: the ``keep`` columns and one flag
+    ``_m<i>`` per term.  The flags are computed on every row before the
+    current report is chosen, so only flags are shuffled, never the text."""
     flags = [f"_m{i}" for i in range(len(names))]
     # The text is folded once and kept in its own projection, then tested
     # once per term.
     folded = crashes.select(
-        "CRASH_ID", "RPT_VERSION_NBR", "CRASH_SEV_ID", fold_case(F.col("NARRATIVE")).alias("_text")
+        "CRASH_ID", "RPT_VERSION_NBR", *keep, fold_case(F.col("NARRATIVE")).alias("_text")
     )
     flagged = folded.select(
         "CRASH_ID",
         "RPT_VERSION_NBR",
-        "CRASH_SEV_ID",
+        *keep,
         *[names_term(F.col("_text"), t).alias(f) for t, f in zip(names, flags)],
     )
-    current = latest_crash_reports(flagged, with_versions=False)
-    per_severity = current.groupBy("CRASH_SEV_ID").agg(
+    return latest_crash_reports(flagged, with_versions=False)
+
+
+def _counts_per_term(current: DataFrame, group: Column, group_name: str, names: list[str]) -> DataFrame:
+    """Per group and term: current reports, those naming the term, and the share."""
+    flags = [f"_m{i}" for i in range(len(names))]
+    per_group = current.groupBy(group.alias(group_name)).agg(
         F.count(F.lit(1)).alias("crashes"),
         *[F.count(F.when(F.col(f), 1)).alias(f) for f in flags],
     )
     per_term = F.array(
         *[F.struct(F.lit(t).alias("term"), F.col(f).alias("mentioning")) for t, f in zip(names, flags)]
     )
-    return per_severity.select("CRASH_SEV_ID", "crashes", F.inline(per_term)).select(
-        "CRASH_SEV_ID",
+    return per_group.select(group_name, "crashes", F.inline(per_term)).select(
+        group_name,
         "term",
         "crashes",
         "mentioning",
@@ -93,6 +102,25 @@ def narrative_keyword_counts(crashes: DataFrame, terms=DEFAULT_TERMS) -> DataFra
     )
 
 
+def narrative_keyword_counts(crashes: DataFrame, terms=DEFAULT_TERMS) -> DataFrame:
+    """Per current severity and term: current reports, those whose narrative
+    names the term, and the share.  Every severity present lists every term,
+    with zero where no narrative names it."""
+    names = _term_names(terms)
+    current = _flagged_current(crashes, names, ["CRASH_SEV_ID"])
+    return _counts_per_term(current, F.col("CRASH_SEV_ID"), "CRASH_SEV_ID", names)
+
+
+def narrative_term_monthly_trend(crashes: DataFrame, terms=DEFAULT_TERMS) -> DataFrame:
+    """Per UTC month of occurrence ('yyyy-MM', from the current report) and
+    term: current reports, those whose narrative names the term, and the
+    share, to follow seasonal conditions such as wet roads over time."""
+    names = _term_names(terms)
+    current = _flagged_current(crashes, names, ["CRASH_TS"])
+    month = F.date_format(utc_date("CRASH_TS"), "yyyy-MM")
+    return _counts_per_term(current, month, "month", names)
+
+
 _CURRENT_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_VERSION_NBR DESC) AS rn
                   FROM crashes) x WHERE rn = 1)"""
 
@@ -114,3 +142,22 @@ NARRATIVE_KEYWORD_COUNTS_SQL = " UNION ALL ".join(
         _term_counts_sql("intersection", r"(^|[^a-z0-9_])intersection([^a-z0-9_]|$)"),
     ]
 )
+
+
+def _term_monthly_sql(term: str, pattern: str) -> str:
+    return f"""
+SELECT strftime(timezone('UTC', CRASH_TS), '%Y-%m') AS month, '{term}' AS term, count(*) AS crashes,
+       count(*) FILTER (WHERE regexp_matches(
+           translate(NARRATIVE, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{pattern}')) AS mentioning,
+       mentioning / count(*) AS mention_share
+FROM {_CURRENT_SQL} c
+GROUP BY 1"""
+
+
+NARRATIVE_TERM_MONTHLY_TREND_SQL = " UNION ALL ".join(
+    [
+        _term_monthly_sql("wet road", r"(^|[^a-z0-9_])wet[ \t\r\n]+road([^a-z0-9_]|$)"),
+        _term_monthly_sql("curve", r"(^|[^a-z0-9_])curve([^a-z0-9_]|$)"),
+        _term_monthly_sql("intersection", r"(^|[^a-z0-9_])intersection([^a-z0-9_]|$)"),
+    ]
+)

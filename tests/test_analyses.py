@@ -56,6 +56,7 @@ CASES = [
     (jobs.narrative_keyword_counts, narratives.NARRATIVE_KEYWORD_COUNTS_SQL),
     (jobs.speeding_persons_by_age_band, people.SPEEDING_PERSONS_BY_AGE_BAND_SQL),
     (jobs.geocoded_share_by_county, timeline.GEOCODED_SHARE_BY_COUNTY_SQL),
+    (jobs.narrative_term_monthly_trend, narratives.NARRATIVE_TERM_MONTHLY_TREND_SQL),
 ]
 
 
