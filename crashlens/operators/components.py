@@ -17,11 +17,12 @@ written as DataFrame joins and aggregations:
 
 Minimums are mergeable, so every grouping is combined map-side and a link or
 member with a huge number of pairs never gathers its raw pairs in one task.
-The pairs are checkpointed once, and once more split by hot member and by
-hot link, so rounds read them instead of recomputing them.  The pairs of the
-few heaviest members and links (a catch-all crash id, a placeholder VIN)
-meet their labels by a bounded broadcast where they lie, and only the other
-pairs are shuffled by key, so no task holds a hot key's pairs.  Pointer jumps go through the same hot-key join, since in
+The pairs are checkpointed once, then split by hot member and by hot link.
+The pairs of the few heaviest members and links (a catch-all crash id, a
+placeholder VIN) are checkpointed and meet their labels by a bounded
+broadcast where they lie, so no task holds a hot key's pairs.  All other
+pairs are written twice as tables bucketed by member and by link, so each
+round's joins read them bucket by bucket and only the labels are shuffled.  Pointer jumps go through the same hot-key join, since in
 a giant component most members share one label.  Labels only decrease and stay inside their
 component, so the loop stops when a propagation changes no label; that needs
 a number of rounds logarithmic in the component's diameter.  Each round's
@@ -31,11 +32,14 @@ lineage and lets a lost executor recompute only the current round.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_keys, join_to_keyed
-from crashlens.session import work_root
+from crashlens.session import new_work_dir, work_root
 
 
 def member_numbers(pairs: DataFrame, member: str) -> DataFrame:
@@ -50,17 +54,32 @@ def member_numbers(pairs: DataFrame, member: str) -> DataFrame:
 
 
 class _SplitEdges:
-    """Edges split once on one key column: edges of hot keys (the heaviest,
-    at most a bounded number) join their keyed rows by broadcast where they
-    lie, spread over all tasks; all other edges take the ordinary shuffle
-    join.  Both parts are checkpointed, so rounds read them instead of
-    recomputing the split."""
+    """Edges split once on one key column.  Edges of hot keys (the heaviest,
+    at most a bounded number) are checkpointed and join their keyed rows by
+    broadcast where they lie, spread over all tasks.  All other edges are
+    written once as a table bucketed by the key, with as many buckets as
+    shuffle partitions: a join on the key then reads each bucket in place and
+    shuffles only the keyed side (labels, one row per key), so the edges are
+    not moved again in any round.  The table's files lie under the shared
+    work folder; :meth:`close` drops its catalog entry."""
 
     def __init__(self, edges: DataFrame, key: str, max_hot_keys: int, min_hot_rows: int):
+        spark = edges.sparkSession
         self.key = key
         self.hot = hot_keys(edges, [key], max_hot_keys, min_hot_rows).checkpoint()
         marked = F.broadcast(self.hot)
-        self.cold_edges = edges.join(marked, [key], "left_anti").checkpoint()
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.table = f"crashlens_edges_{uuid.uuid4().hex}"
+        # Repartitioning by the bucket key first makes every task write one
+        # file per bucket, not one per bucket and input split.
+        (
+            edges.join(marked, [key], "left_anti")
+            .repartition(buckets, key)
+            .write.bucketBy(buckets, key)
+            .option("path", new_work_dir(spark, "edges-by-" + key))
+            .saveAsTable(self.table)
+        )
+        self.cold_edges = spark.table(self.table)
         self.hot_edges = edges.join(marked, [key], "left_semi").checkpoint()
 
     def join(self, keyed: DataFrame) -> DataFrame:
@@ -71,6 +90,9 @@ class _SplitEdges:
         cold = self.cold_edges.join(keyed, [self.key])
         return cold.unionByName(self.hot_edges.join(F.broadcast(hot_keyed), [self.key]))
 
+    def close(self) -> None:
+        self.cold_edges.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table}")
+
 
 def component_labels(
     pairs: DataFrame,
@@ -101,6 +123,24 @@ def component_labels(
     )
     by_member = _SplitEdges(edges, "m", max_hot_keys, min_hot_rows)
     by_link = _SplitEdges(edges, "k", max_hot_keys, min_hot_rows)
+    try:
+        labels = _propagate(edges, by_member, by_link, max_rounds, max_hot_keys, min_hot_rows)
+    finally:
+        by_member.close()
+        by_link.close()
+    return _named(labels, numbers, member, max_hot_keys, min_hot_rows)
+
+
+def _propagate(
+    edges: DataFrame,
+    by_member: _SplitEdges,
+    by_link: _SplitEdges,
+    max_rounds: int,
+    max_hot_keys: int,
+    min_hot_rows: int,
+) -> DataFrame:
+    """(m, label) at the fixpoint, checkpointed, so it no longer reads the
+    edge tables."""
     labels = None
     for _ in range(max_rounds):
         if labels is None:
@@ -109,6 +149,10 @@ def component_labels(
             link_label = edges.groupBy("k").agg(F.min("m").alias("label"))
         else:
             link_label = by_member.join(labels).groupBy("k").agg(F.min("label").alias("label"))
+        # Hot and other edges both read the link labels; kept for the round,
+        # they are computed once.  Only these labels (one row per link) move
+        # to meet the bucketed edges; the edges stay where they are.
+        link_label = link_label.persist(StorageLevel.MEMORY_AND_DISK)
         propagated = by_link.join(link_label).groupBy("m").agg(F.min("label").alias("label"))
         if labels is None:
             flagged = propagated.withColumn("changed", F.col("label") < F.col("m"))
@@ -123,9 +167,10 @@ def component_labels(
             .select("m", F.least("label", F.coalesce("_pl", "label")).alias("label"), "changed")
             .checkpoint()
         )
+        link_label.unpersist()
         labels = jumped.select("m", "label")
         if jumped.where("changed").limit(1).count() == 0:
-            return _named(labels, numbers, member, max_hot_keys, min_hot_rows)
+            return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
