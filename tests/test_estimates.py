@@ -136,3 +136,14 @@ def test_vin_groups_with_one_hot_vin_and_hot_crash(spark):
             for r in vin_linked_crash_groups(units, max_hot_keys=2, min_hot_rows=threshold).collect()
         }
         assert got == want
+
+
+def test_vin_groups_leave_no_tables_in_the_catalog(spark):
+    """Labelling drops the bucketed pair tables it created from the catalog;
+    the result no longer reads them."""
+    # Made-up units: crashes 1 and 2 share VIN A.
+    units = spark.createDataFrame([("1", "A"), ("2", "A"), ("3", "B")], "CRASH_ID string, VIN string")
+    before = {t.name for t in spark.catalog.listTables()}
+    groups = vin_linked_crash_groups(units)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert sorted(map(tuple, groups.collect())) == [("1", "1", 2), ("2", "1", 2)]
