@@ -151,3 +151,16 @@ def test_row_digest_separates_null_empty_and_microseconds(spark):
     assert sorted(map(tuple, distinct_rows_by_digest(df).collect()), key=repr) == sorted(
         map(tuple, distinct_rows(df).collect()), key=repr
     )
+
+
+def test_mark_listed_flags_every_row_and_respects_the_bound(spark):
+    from crashlens.operators.joins import keep_listed, mark_listed
+
+    rows = spark.createDataFrame([("TX", 1), ("TX", 2), ("CA", 3), (None, 4), ("NM", 5)], "state string, n int")
+    # The list holds three values but only the first two (its bound) count.
+    listed = spark.createDataFrame([("TX", 9), ("CA", 8), ("NM", 7)], "state string, metric int").orderBy(
+        F.desc("metric")
+    )
+    flagged = {r.n: r.in_top for r in mark_listed(rows, "state", listed, 2, "in_top").collect()}
+    assert flagged == {1: True, 2: True, 3: True, 4: False, 5: False}
+    assert sorted(r.n for r in keep_listed(rows, "state", listed, 2).collect()) == [1, 2, 3]
