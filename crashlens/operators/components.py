@@ -121,13 +121,14 @@ def component_labels(
         .distinct()
         .checkpoint()
     )
-    by_member = _SplitEdges(edges, "m", max_hot_keys, min_hot_rows)
-    by_link = _SplitEdges(edges, "k", max_hot_keys, min_hot_rows)
+    splits: list[_SplitEdges] = []
     try:
-        labels = _propagate(edges, by_member, by_link, max_rounds, max_hot_keys, min_hot_rows)
+        splits.append(_SplitEdges(edges, "m", max_hot_keys, min_hot_rows))
+        splits.append(_SplitEdges(edges, "k", max_hot_keys, min_hot_rows))
+        labels = _propagate(edges, *splits, max_rounds, max_hot_keys, min_hot_rows)
     finally:
-        by_member.close()
-        by_link.close()
+        for split in splits:
+            split.close()
     return _named(labels, numbers, member, max_hot_keys, min_hot_rows)
 
 
