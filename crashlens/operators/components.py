@@ -70,17 +70,22 @@ class _SplitEdges:
         marked = F.broadcast(self.hot)
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.table = f"crashlens_edges_{uuid.uuid4().hex}"
-        # Repartitioning by the bucket key first makes every task write one
-        # file per bucket, not one per bucket and input split.
-        (
-            edges.join(marked, [key], "left_anti")
-            .repartition(buckets, key)
-            .write.bucketBy(buckets, key)
-            .option("path", new_work_dir(spark, "edges-by-" + key))
-            .saveAsTable(self.table)
-        )
-        self.cold_edges = spark.table(self.table)
-        self.hot_edges = edges.join(marked, [key], "left_semi").checkpoint()
+        self._spark = spark
+        try:
+            # Repartitioning by the bucket key first makes every task write
+            # one file per bucket, not one per bucket and input split.
+            (
+                edges.join(marked, [key], "left_anti")
+                .repartition(buckets, key)
+                .write.bucketBy(buckets, key)
+                .option("path", new_work_dir(spark, "edges-by-" + key))
+                .saveAsTable(self.table)
+            )
+            self.cold_edges = spark.table(self.table)
+            self.hot_edges = edges.join(marked, [key], "left_semi").checkpoint()
+        except Exception:
+            self.close()
+            raise
 
     def join(self, keyed: DataFrame) -> DataFrame:
         """Every edge joined to ``keyed``, which holds at most one row per key.
@@ -91,7 +96,7 @@ class _SplitEdges:
         return cold.unionByName(self.hot_edges.join(F.broadcast(hot_keyed), [self.key]))
 
     def close(self) -> None:
-        self.cold_edges.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table}")
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
 def component_labels(
