@@ -30,7 +30,7 @@ _EDGE = "[^a-z0-9_]"
 
 def normalize_term(term: str) -> str:
     """The term in lower case with single spaces; words are ASCII letters and digits."""
-    words = term.lower().split()
+    words = term.lower().split() if term.isascii() else []
     if not words or not all(_WORD.fullmatch(w) for w in words):
         raise ValueError(f"a term is one or more words of ASCII letters and digits: {term!r}")
     return " ".join(words)

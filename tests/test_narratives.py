@@ -66,6 +66,6 @@ def test_term_counts_equal_brute_force(spark):
 def test_terms_are_plain_words():
     assert normalize_term("  Wet   ROAD ") == "wet road"
     assert term_pattern("wet road") == "(^|[^a-z0-9_])wet[ \t\r\n]+road([^a-z0-9_]|$)"
-    for bad in ("", "   ", "wet.road", "a|b", "c++"):
+    for bad in ("", "   ", "wet.road", "a|b", "c++", "\u212aerb", "curvé"):
         with pytest.raises(ValueError):
             normalize_term(bad)
