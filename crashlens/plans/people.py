@@ -15,7 +15,6 @@ from crashlens.functions.text import read_count, upper_contains
 from crashlens.operators.dedup import distinct_rows
 from crashlens.operators.joins import UNIT_KEY
 from crashlens.operators.ranking import competition_rank, count_by
-from crashlens.operators.skew import join_to_keyed
 from crashlens.plans.reports import SPEED_TERM
 
 # Age bands: (label, lowest age, highest age); null or unreadable ages are 'unknown'.
@@ -176,23 +175,25 @@ def speeding_persons_by_age_band(persons: DataFrame, charges: DataFrame, dedupli
     the charged share.  Exact copies of a person row count as persons, as in
     the other per-person counts.
 
-    Speed charges are reduced to one row per person key before the join.  The
-    join goes through the hot-key split: person rows with a null key part
-    skip it (they match nothing) instead of meeting in one task, and a key
-    holding very many person rows is joined by bounded broadcast.
+    Both sides are counted per person key before the join (persons also per
+    age band), so each side holds about one row per key: a key holding very
+    many person rows, or the rows with a null key part, become a few counted
+    rows and cannot skew the join.
     """
     dc = charges if deduplicated else distinct_rows(charges)
     per_person = dc.where(upper_contains("CHARGE", SPEED_TERM)).groupBy(*PERSON_KEY).agg(
         F.count(F.lit(1)).alias("_nc")
     )
-    banded = persons.select(*PERSON_KEY, age_band().alias("age_band"))
-    joined = join_to_keyed(banded, per_person, list(PERSON_KEY), "left")
+    banded = persons.groupBy(*PERSON_KEY, age_band().alias("age_band")).agg(F.count(F.lit(1)).alias("_np"))
+    joined = banded.join(per_person, list(PERSON_KEY), "left")
     return (
         joined.groupBy("age_band")
         .agg(
-            F.count(F.lit(1)).alias("persons"),
-            F.count("_nc").alias("charged_persons"),
-            F.coalesce(F.sum("_nc"), F.lit(0)).cast("bigint").alias("speed_charges"),
+            F.sum("_np").cast("bigint").alias("persons"),
+            F.coalesce(F.sum(F.when(F.col("_nc").isNotNull(), F.col("_np"))), F.lit(0))
+            .cast("bigint")
+            .alias("charged_persons"),
+            F.coalesce(F.sum(F.col("_np") * F.col("_nc")), F.lit(0)).cast("bigint").alias("speed_charges"),
         )
         .withColumn("charged_share", F.col("charged_persons") / F.col("persons"))
     )
