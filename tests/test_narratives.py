@@ -69,3 +69,17 @@ def test_terms_are_plain_words():
     for bad in ("", "   ", "wet.road", "a|b", "c++", "\u212aerb", "curvé"):
         with pytest.raises(ValueError):
             normalize_term(bad)
+
+
+@pytest.mark.parametrize("name", ["narrative_keyword_counts", "narrative_term_monthly_trend"])
+def test_narrative_text_never_reaches_a_shuffle(spark, sf0001, name):
+    """Only flags enter the aggregations (and so the shuffles) that pick
+    current reports and count them; the text is read and folded once."""
+    from crashlens import jobs
+
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates
+    for line in aggregates:
+        assert "NARRATIVE" not in line and "_text" not in line, line
+    assert plan.count("translate(NARRATIVE") == 1
