@@ -2,7 +2,7 @@
 
 One classifier sees a document's words and signs, the other only where it
 comes from: source, language and length.  Over several rounds each labels the
-unlabelled documents it is surest of for the other to learn from.  A last
+unlabelled documents it is sure of for the other to learn from.  A last
 regression weighs both on labelled documents that neither has learned from.
 
 Fitting uses samples of about ``max_rows`` labelled and as many unlabelled
@@ -24,7 +24,8 @@ from crashlens.llm.tables import stored
 
 MAX_ROWS = 10_000
 ROUNDS = 3
-CONFIDENT_SHARE = 0.1
+#: How likely a label must be before the other view learns from it.
+CONFIDENT = 0.97
 VIEWS = ("text", "metadata")
 
 
@@ -59,7 +60,7 @@ def _featurizer() -> Pipeline:
 def _view(name: str) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=f"{name}_features", labelCol="label", predictionCol=f"{name}_label",
-        rawPredictionCol=f"{name}_raw", probabilityCol=f"{name}_probability", regParam=1e-4, maxIter=30,
+        rawPredictionCol=f"{name}_raw", probabilityCol=f"{name}_probability", regParam=0.01, maxIter=12,
     )
 
 
@@ -71,12 +72,10 @@ def _good(name: str) -> Column:
     return vector_to_array(f"{name}_probability")[1]
 
 
-def _surest(pool: DataFrame, name: str, share: float) -> DataFrame:
-    """The documents that a view is surest are good, and those it is surest are not, with these labels."""
-    low, high = pool.agg(F.percentile_approx(_good(name), [share, 1 - share], 1000)).first()[0] or (0.0, 1.0)
-    return pool.where((_good(name) <= min(low, 0.5)) | (_good(name) >= max(high, 0.5))).withColumn(
-        "label", (_good(name) >= 0.5).cast("double")
-    )
+def _surest(pool: DataFrame, name: str) -> DataFrame:
+    """The documents that a view is sure of, labelled as it sees them."""
+    sure = F.abs(_good(name) - 0.5) >= CONFIDENT - 0.5
+    return pool.where(sure).withColumn("label", (_good(name) >= 0.5).cast("double"))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds: int = ROUNDS) -> QualityModel:
@@ -91,7 +90,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
     sampled = sampled.where(F.col("label").isNotNull() | (_chance("pool") < share))
     features = _featurizer().fit(docs.sparkSession.createDataFrame([], _prepared(docs).schema))
     columns = ["doc_id", "label", *[f"{name}_features" for name in VIEWS]]
-    sampled = stored(features.transform(sampled).select(*columns), "quality-samples").cache()
+    # The samples are small and read in every step of every fit, so few tasks hold them.
+    sampled = stored(features.transform(sampled).select(*columns), "quality-samples").coalesce(4).cache()
     labelled, pool = sampled.where("label IS NOT NULL"), sampled.where("label IS NULL").drop("label")
     learned, held_back = labelled.where(_chance("weigh") >= 0.25), labelled.where(_chance("weigh") < 0.25)
 
@@ -100,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
         views = {name: _view(name).fit(lessons[name]) for name in VIEWS}
         if turn < rounds - 1:
             for name, other in (VIEWS, VIEWS[::-1]):
-                sure = _surest(views[name].transform(pool), name, CONFIDENT_SHARE * (turn + 1))
+                sure = _surest(views[name].transform(pool), name)
                 lessons[other] = learned.unionByName(sure.select(*columns))
     weigh = Pipeline(stages=[
         VectorAssembler(inputCols=[f"{name}_logit" for name in VIEWS], outputCol="logits"),
@@ -114,7 +114,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
 def _logits(views: dict[str, LogisticRegressionModel], docs: DataFrame) -> DataFrame:
     for name in VIEWS:
         docs = views[name].transform(docs)
-    return docs.withColumns({f"{name}_logit": vector_to_array(f"{name}_raw")[1] for name in VIEWS})
+    return docs.withColumns({
+        f"{name}_logit": F.greatest(F.least(vector_to_array(f"{name}_raw")[1], F.lit(6.0)), F.lit(-6.0)) for name in VIEWS
+    })
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
