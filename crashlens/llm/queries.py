@@ -115,11 +115,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_likeness(docs: DataFrame) -> DataFrame:
-    """Fingerprints ``docs`` (doc_id, text, edited, next_id) before and after
-    the edit, and compares each with its edited text and its next document."""
-    found = orderhash.fingerprint(docs, {"text": "fingerprint", "edited": "edited_fingerprint"})
-    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
-    return found.join(following, "next_id").withColumns({
+    """Fingerprints ``docs`` (series, place, doc_id, text, edited and any other
+    columns) before and after the edit, and compares each text with its edited
+    form and with the next text of its series.  Rows without an edited text
+    only serve as the next one."""
+    found = orderhash.fingerprint(docs.withColumn("_last", F.isnull("edited")), {
+        "text": "fingerprint", "edited": "edited_fingerprint",
+    })
+    # A series is a bounded range of documents, so no window grows with the table.
+    following = F.lead("fingerprint").over(Window.partitionBy("series").orderBy("place"))
+    return found.withColumn("_next", following).where("NOT _last").withColumns({
         "near_edited": orderhash.likeness("fingerprint", "edited_fingerprint"),
         "near_next": orderhash.likeness("fingerprint", "_next"),
-    }).drop("next_id", "_next")
+    }).drop("series", "place", "_next", "_last")
