@@ -61,7 +61,7 @@ class _SplitEdges:
     shuffle partitions: a join on the key then reads each bucket in place and
     shuffles only the keyed side (labels, one row per key), so the edges are
     not moved again in any round.  The table's files lie under the shared
-    work folder; :meth:`close` drops its catalog entry."""
+    work folder; :meth:`close` removes them with the catalog entry."""
 
     def __init__(self, edges: DataFrame, key: str, max_hot_keys: int, min_hot_rows: int):
         spark = edges.sparkSession
@@ -70,6 +70,7 @@ class _SplitEdges:
         marked = F.broadcast(self.hot)
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.table = f"crashlens_edges_{uuid.uuid4().hex}"
+        self.path = new_work_dir(spark, "edges-by-" + key)
         self._spark = spark
         try:
             # Repartitioning by the bucket key first makes every task write
@@ -78,7 +79,7 @@ class _SplitEdges:
                 edges.join(marked, [key], "left_anti")
                 .repartition(buckets, key)
                 .write.bucketBy(buckets, key)
-                .option("path", new_work_dir(spark, "edges-by-" + key))
+                .option("path", self.path)
                 .saveAsTable(self.table)
             )
             self.cold_edges = spark.table(self.table)
@@ -97,6 +98,8 @@ class _SplitEdges:
 
     def close(self) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        files = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(files, True)
 
 
 def component_labels(
@@ -209,6 +212,10 @@ def vin_linked_crash_groups(
     the hot-key join, since one group may hold a large share of all crashes.
     """
     pairs = units.where(F.col("VIN").isNotNull()).select("CRASH_ID", "VIN")
+    if min_size > 1:
+        # Most VINs occur in one crash only and link nothing.
+        crashes = pairs.groupBy("VIN").agg(F.min("CRASH_ID").alias("_first"), F.max("CRASH_ID").alias("_last"))
+        pairs = pairs.join(crashes.where("_first < _last").select("VIN"), "VIN", "left_semi")
     labels = component_labels(
         pairs, "CRASH_ID", "VIN", max_hot_keys=max_hot_keys, min_hot_rows=min_hot_rows
     )
