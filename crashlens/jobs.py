@@ -17,58 +17,76 @@ from crashlens.sources import csv
 from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables, saved
 
 
-def _table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
-    df = read_table(spark, folder, name)
+def _table(spark: SparkSession, folder: str, name: str, check: bool = True, fmt: str = "parquet") -> DataFrame:
+    df = read_table(spark, folder, name, fmt)
     return check_columns(df, name) if check and name != "crashes" else df
 
 
 # The eight reports ---------------------------------------------------------
+#
+# Each writes its result as one CSV file to the folder ANALYTICS<number> and
+# returns its rows.  ``fmt="csv"`` reads the CSV export instead of Parquet.
+
+def _written(
+    number: int, result: DataFrame, output_folder: str | None = None, write_mode: str | None = "overwrite"
+) -> DataFrame:
+    """Write a report's output columns under ``output_folder`` (a new work
+    folder by default) in the given mode.  The few result rows are computed
+    once and serve both the file and the returned table."""
+    spark = result.sparkSession
+    work_root(spark)
+    output_folder = output_folder or new_work_dir(spark, "reports")
+    result = result.checkpoint()
+    columns = result.select(*reports.OUTPUT_COLUMNS[number])
+    csv.write_single_csv(columns, f"{output_folder.rstrip('/')}/ANALYTICS{number}", write_mode)
+    return result
+
 
-def male_fatality_crashes(spark: SparkSession, folder: str) -> DataFrame:
+def male_fatality_crashes(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Crashes in which a male person has a death count of exactly one."""
-    return reports.male_fatality_crashes(_table(spark, folder, "persons"))
+    return _written(1, reports.male_fatality_crashes(_table(spark, folder, "persons", fmt=fmt)), **output)
 
 
-def two_wheeler_units(spark: SparkSession, folder: str) -> DataFrame:
+def two_wheeler_units(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Distinct unit rows whose body style names a motorcycle of any kind."""
-    return reports.two_wheeler_units(_table(spark, folder, "units"))
+    return _written(2, reports.two_wheeler_units(_table(spark, folder, "units", fmt=fmt)), **output)
 
 
-def top_female_licence_state(spark: SparkSession, folder: str) -> DataFrame:
+def top_female_licence_state(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Licence state(s) with most female person rows, ties kept."""
-    return reports.top_female_licence_state(_table(spark, folder, "persons"))
+    return _written(3, reports.top_female_licence_state(_table(spark, folder, "persons", fmt=fmt)), **output)
 
 
-def casualty_makes_5_to_15(spark: SparkSession, folder: str) -> DataFrame:
+def casualty_makes_5_to_15(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Makes ranked 5th to 15th by deaths plus injuries over distinct units."""
-    return reports.casualty_makes_5_to_15(_table(spark, folder, "units"))
+    return _written(4, reports.casualty_makes_5_to_15(_table(spark, folder, "units", fmt=fmt)), **output)
 
 
-def top_ethnicity_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+def top_ethnicity_by_body_style(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Most frequent ethnic group(s) of primary persons per body style."""
-    return reports.top_ethnicity_by_body_style(
-        _table(spark, folder, "units"), _table(spark, folder, "persons")
-    )
+    return _written(5, reports.top_ethnicity_by_body_style(
+        _table(spark, folder, "units", fmt=fmt), _table(spark, folder, "persons", fmt=fmt)
+    ), **output)
 
 
-def top_alcohol_zips(spark: SparkSession, folder: str) -> DataFrame:
+def top_alcohol_zips(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Five driver ZIPs with most positive alcohol tests."""
-    return reports.top_alcohol_zips(_table(spark, folder, "persons"))
+    return _written(6, reports.top_alcohol_zips(_table(spark, folder, "persons", fmt=fmt)), **output)
 
 
-def severe_insured_crashes(spark: SparkSession, folder: str) -> DataFrame:
+def severe_insured_crashes(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Crashes without property damage having an insured, badly damaged unit."""
-    return reports.severe_insured_crashes(
-        _table(spark, folder, "charges"), _table(spark, folder, "damages"), _table(spark, folder, "units")
-    )
+    return _written(7, reports.severe_insured_crashes(
+        _table(spark, folder, "charges", fmt=fmt), _table(spark, folder, "damages", fmt=fmt), _table(spark, folder, "units", fmt=fmt)
+    ), **output)
 
 
-def top_speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
+def top_speeding_makes(spark: SparkSession, folder: str, fmt: str = "parquet", **output) -> DataFrame:
     """Five makes with most speed charges against licensed drivers, among units
     of the top 10 colours and top 25 plate states."""
-    return reports.top_speeding_makes(
-        _table(spark, folder, "persons"), _table(spark, folder, "charges"), _table(spark, folder, "units")
-    )
+    return _written(8, reports.top_speeding_makes(
+        _table(spark, folder, "persons", fmt=fmt), _table(spark, folder, "charges", fmt=fmt), _table(spark, folder, "units", fmt=fmt)
+    ), **output)
 
 
 def top_colours(spark: SparkSession, folder: str) -> DataFrame:

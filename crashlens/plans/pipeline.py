@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from crashlens.operators.dedup import distinct_rows
 from crashlens.plans import reports
 from crashlens.session import new_work_dir
-from crashlens.sources.csv import normalize_write_mode, write_single_csv
+from crashlens.sources.csv import data_file_sizes, normalize_write_mode, write_single_csv
 from crashlens.sources.tables import CSV_FILE_NAMES, RECORD_TABLES, check_columns, read_table
 
 MARKER_FILE = "_REPORT_FINGERPRINT"
@@ -144,17 +144,6 @@ def stage_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> Dat
     return spark.read.parquet(path)
 
 
-def stage_distinct_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the deduplicated tables once to the shared work folder and read
-    them back, so several reports share one deduplication."""
-    staged = dict(tables)
-    root = new_work_dir(spark, "distinct-inputs")
-    for t in DEDUPLICATED_TABLES:
-        if t in tables:
-            staged[t] = stage_table(spark, tables[t], root, t)
-    return staged
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -207,6 +196,16 @@ def _write_marker(spark: SparkSession, folder: str, fingerprint: str) -> None:
         out.close()
 
 
+def _finished_rows(spark: SparkSession, folder: str, fingerprint: str) -> int | None:
+    """The rows of a finished report folder, or None when it must be written
+    again: another configuration or input, or data files other than those that
+    its marker lists."""
+    marker = (_read_marker(spark, folder) or "").split(" ", 2)
+    if len(marker) < 3 or marker[0] != fingerprint or json.loads(marker[2]) != data_file_sizes(spark, folder):
+        return None
+    return int(marker[1])
+
+
 def run_report(
     spark: SparkSession,
     name: str,
@@ -225,9 +224,9 @@ def run_report(
     fingerprint = input_fingerprint(spark, config, name, spec.tables) if resume else None
     mode = config.get("write_mode")
     if resume:
-        marker = (_read_marker(spark, folder) or "").split()
-        if len(marker) == 2 and marker[0] == fingerprint and marker[1].isdigit():
-            return name, folder, int(marker[1])
+        finished = _finished_rows(spark, folder, fingerprint)
+        if finished is not None:
+            return name, folder, finished
         mode = "overwrite"
     if tables is None:
         tables = load_inputs(spark, config, [name])
@@ -238,7 +237,7 @@ def run_report(
     finally:
         result.unpersist()
     if fingerprint is not None:
-        _write_marker(spark, folder, f"{fingerprint} {rows}")
+        _write_marker(spark, folder, f"{fingerprint} {rows} {json.dumps(data_file_sizes(spark, folder))}")
     return name, folder, rows
 
 
@@ -280,7 +279,15 @@ def run_reports(
     fmt = config.get("source_format", "csv")
     for t in RECORD_TABLES:
         check_columns(read_table(spark, config["source_data_path"], t, fmt, config.get("csv_multiline", False)), t)
-    tables = load_inputs(spark, config, names)
+    # Finished reports are found first, so nothing is staged for them.
+    finished = {}
+    if resume:
+        for n in names:
+            folder = f"{config['output_data_path'].rstrip('/')}/{_spec(n).folder}"
+            rows = _finished_rows(spark, folder, input_fingerprint(spark, config, n, _spec(n).tables))
+            if rows is not None:
+                finished[n] = (n, folder, rows)
+    tables = load_inputs(spark, config, [n for n in names if n not in finished])
     root = new_work_dir(spark, "distinct-inputs")
     # Reports are independent: they are submitted from several threads so
     # their small final stages share the cluster.  Deduplicated inputs are
@@ -295,6 +302,8 @@ def run_reports(
             }
 
             def run(name: str):
+                if name in finished:
+                    return finished[name]
                 inputs = {
                     t: staged[t].result() if t in staged else tables[t] for t in _spec(name).tables
                 }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,17 @@ def duplicate_row_groups(tables: Mapping[str, DataFrame], names=ALL_TABLES) -> D
     )
 
 
+#: Columns of free text, whose values are told apart by digest so that no long text is shuffled.
+FREE_TEXT = ("NARRATIVE", "CHARGE", "DAMAGED_PROPERTY")
+
+
+def _distinguished(df: DataFrame, column: str) -> Column:
+    """A text that is equal for equal values only; instants do not depend on the session's time zone."""
+    if isinstance(df.schema[column].dataType, T.TimestampType):
+        return F.unix_micros(column).cast("string")
+    return F.sha2(column, 256) if column in FREE_TEXT else F.col(column).cast("string")
+
+
 def column_profile(tables: Mapping[str, DataFrame], names=ALL_TABLES) -> DataFrame:
     """Per table and column: rows, nulls, distinct non-null values and the
     longest text (in characters; null for non-text columns).
@@ -84,7 +95,7 @@ def column_profile(tables: Mapping[str, DataFrame], names=ALL_TABLES) -> DataFra
                 *[
                     F.struct(
                         F.lit(c).alias("column_name"),
-                        F.col(c).cast("string").alias("value"),
+                        _distinguished(df, c).alias("value"),
                         (F.length(F.col(c)) if c in text_cols else F.lit(None).cast("int")).alias("len"),
                     )
                     for c in df.columns

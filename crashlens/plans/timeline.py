@@ -54,13 +54,13 @@ def latest_crash_reports(crashes: DataFrame, with_versions: bool = True) -> Data
     """One row per crash id: its row with the highest version number, plus
     (optionally) the number of distinct version numbers seen.
 
-    One aggregation by CRASH_ID; ``max_by`` is mergeable, so partial results
-    are combined before the shuffle.
+    One aggregation by CRASH_ID with one shuffle; partial results are combined
+    before it.
     """
     others = [c for c in crashes.columns if c != "CRASH_ID"]
     aggs = [F.max_by(F.struct(*others), F.col("RPT_VERSION_NBR")).alias("_r")]
     if with_versions:
-        aggs.append(F.count_distinct("RPT_VERSION_NBR").alias("versions"))
+        aggs.append(F.size(F.collect_set("RPT_VERSION_NBR")).cast("bigint").alias("versions"))
     latest = crashes.groupBy("CRASH_ID").agg(*aggs)
     cols = ["CRASH_ID", *[F.col(f"_r.{c}").alias(c) for c in others]]
     if with_versions:

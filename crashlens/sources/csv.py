@@ -10,6 +10,7 @@ a header, under one of Spark's save modes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 _MODE_ALIASES = {"error": "errorifexists", "default": "errorifexists"}
@@ -50,7 +51,12 @@ def write_single_csv(df: DataFrame, path: str, mode: str | None = "overwrite") -
     moved to the single writing task by a shuffle (``repartition(1)``), not
     by ``coalesce(1)``, which would also pull every stage before the write
     into that one task.  Use :func:`write_partitioned_csv` for large tables.
+
+    A null in a one-column result is written as quoted empty text, which reads
+    back as null; the writer would otherwise leave the whole line out.
     """
+    if len(df.columns) == 1:
+        df = df.select(F.coalesce(df[df.columns[0]].cast("string"), F.lit("")).alias(df.columns[0]))
     (
         df.repartition(1)
         .write.mode(normalize_write_mode(mode))
@@ -76,13 +82,18 @@ def write_partitioned_csv(df: DataFrame, path: str, mode: str | None = "overwrit
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files in ``folder`` (names not starting with '_' or '.')."""
+    return sorted(data_file_sizes(spark, folder))
+
+
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each data file in ``folder``, by name."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isFile()]
-    return sorted(n for n in names if not n.startswith(("_", ".")))
+        return {}
+    sizes = {st.getPath().getName(): st.getLen() for st in fs.listStatus(path) if st.isFile()}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
