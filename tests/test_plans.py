@@ -37,6 +37,12 @@ SAVED = {
 }
 
 
+@pytest.fixture(autouse=True)
+def unwritten_reports(monkeypatch):
+    """Report jobs return their computation, not its stored result."""
+    monkeypatch.setattr(jobs, "_written", lambda number, result, **_: result)
+
+
 def _check(name, plan):
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
