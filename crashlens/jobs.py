@@ -459,3 +459,13 @@ def geocoded_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
 def narrative_term_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC month of occurrence: crashes whose officer narrative names wet road, curve or intersection."""
     return narratives.narrative_term_monthly_trend(read_table(spark, folder, "crashes"))
+
+
+def charges_per_charged_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged persons per licence class and number of distinct charges."""
+    return people.charges_per_charged_person(_table(spark, folder, "charges"), _table(spark, folder, "persons"))
+
+
+def county_fatal_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Fatal share of crashes per county and year, with its yearly change."""
+    return timeline.county_fatal_share_by_year(_table(spark, folder, "crashes"))

@@ -211,3 +211,28 @@ LEFT JOIN (SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, count(*) AS n FROM (SELECT DISTI
   ON s.CRASH_ID = t.CRASH_ID AND s.UNIT_NBR = t.UNIT_NBR AND s.PRSN_NBR = t.PRSN_NBR
 GROUP BY age_band
 """
+
+
+def charges_per_charged_person(charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """Charged persons per driver licence class and number of distinct charge
+    rows they carry.  A person with several recorded classes counts in each,
+    one without any under null."""
+    person = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    known = charges.where("UNIT_NBR IS NOT NULL AND PRSN_NBR IS NOT NULL")
+    charged = distinct_rows(known).groupBy(*person).agg(F.count(F.lit(1)).alias("charges"))
+    classes = persons.where("DRVR_LIC_CLS_ID IS NOT NULL").select(*person, "DRVR_LIC_CLS_ID").distinct()
+    return charged.join(classes, person, "left").groupBy("DRVR_LIC_CLS_ID", "charges").agg(
+        F.count(F.lit(1)).alias("charged_persons")
+    )
+
+
+CHARGES_PER_CHARGED_PERSON_SQL = """
+WITH charged AS (
+    SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, count(*) AS charges
+    FROM (SELECT DISTINCT * FROM charges) WHERE UNIT_NBR IS NOT NULL AND PRSN_NBR IS NOT NULL GROUP BY ALL
+), classes AS (
+    SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, DRVR_LIC_CLS_ID FROM persons WHERE DRVR_LIC_CLS_ID IS NOT NULL
+)
+SELECT DRVR_LIC_CLS_ID, charges, count(*) AS charged_persons
+FROM charged LEFT JOIN classes USING (CRASH_ID, UNIT_NBR, PRSN_NBR) GROUP BY ALL
+"""

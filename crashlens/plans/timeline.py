@@ -431,3 +431,38 @@ SELECT CNTY_NAME, count(*) AS crashes,
 FROM {_CURRENT_SQL} c
 GROUP BY CNTY_NAME
 """
+
+
+def county_fatal_share_by_year(crashes: DataFrame) -> DataFrame:
+    """Crashes, fatal crashes and their share per county and UTC year of
+    occurrence, with the change from the year just before (null without
+    crashes in that year)."""
+    current = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CRASH_TS", "CNTY_NAME", "CRASH_SEV_ID"))
+    days = F.floor(F.unix_micros("CRASH_TS") / F.lit(MICROS_PER_DAY)).cast("int")
+    shares = (
+        current.groupBy("CNTY_NAME", F.year(F.date_from_unix_date(days)).alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("crashes"),
+            F.count(F.when(F.col("CRASH_SEV_ID") == FATAL, 1)).alias("fatal_crashes"),
+        )
+        .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes"))
+    )
+    by_year = Window.partitionBy("CNTY_NAME").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    return shares.withColumn(
+        "share_change", F.when(follows, F.col("fatal_share") - F.lag("fatal_share").over(by_year))
+    )
+
+
+COUNTY_FATAL_SHARE_BY_YEAR_SQL = """
+WITH latest AS (
+    SELECT CRASH_ID, max_by({'c': CNTY_NAME, 's': CRASH_SEV_ID, 't': CRASH_TS}, RPT_VERSION_NBR) AS r
+    FROM crashes GROUP BY CRASH_ID
+), shares AS (
+    SELECT r.c AS CNTY_NAME, year(r.t)::INT AS year, count(*) AS crashes,
+           count(*) FILTER (r.s = 'FATAL') AS fatal_crashes, fatal_crashes / crashes AS fatal_share
+    FROM latest GROUP BY ALL
+)
+SELECT a.*, a.fatal_share - b.fatal_share AS share_change
+FROM shares a LEFT JOIN shares b ON a.CNTY_NAME IS NOT DISTINCT FROM b.CNTY_NAME AND b.year = a.year - 1
+"""

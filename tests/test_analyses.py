@@ -11,6 +11,8 @@ from crashlens.plans import charges, narratives, people, quality, timeline, vehi
 
 CASES = [
     (jobs.dedup_units, vehicles.DEDUP_UNITS_SQL),
+    (jobs.charges_per_charged_person, people.CHARGES_PER_CHARGED_PERSON_SQL),
+    (jobs.county_fatal_share_by_year, timeline.COUNTY_FATAL_SHARE_BY_YEAR_SQL),
     (jobs.dedup_charges, charges.DEDUP_CHARGES_SQL),
     (jobs.units_per_make, vehicles.UNITS_PER_MAKE_SQL),
     (jobs.units_per_style_colour, vehicles.UNITS_PER_STYLE_COLOUR_SQL),
