@@ -39,6 +39,7 @@ from crashlens.operators.dedup import distinct_rows
 from crashlens.plans import reports
 from crashlens.session import new_work_dir
 from crashlens.sources.csv import data_file_sizes, normalize_write_mode, write_single_csv
+from crashlens.sources.files import file_system, read_line, write_text
 from crashlens.sources.tables import CSV_FILE_NAMES, RECORD_TABLES, check_columns, read_table
 
 MARKER_FILE = "_REPORT_FINGERPRINT"
@@ -144,12 +145,6 @@ def stage_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> Dat
     return spark.read.parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _table_path(config: dict, table: str) -> str:
     folder = config["source_data_path"].rstrip("/")
     if config.get("source_format", "csv") == "csv":
@@ -162,7 +157,7 @@ def input_fingerprint(spark: SparkSession, config: dict, name: str, tables: Iter
     sizes and modification times, from one recursive listing per table."""
     parts = [str(_spec(name).number), json.dumps({k: config.get(k) for k in sorted(config)}, sort_keys=True)]
     for t in tables:
-        fs, jpath = _hadoop_fs(spark, _table_path(config, t))
+        fs, jpath = file_system(spark, _table_path(config, t))
         files = fs.listFiles(jpath, True)
         listed = []
         while files.hasNext():
@@ -173,27 +168,12 @@ def input_fingerprint(spark: SparkSession, config: dict, name: str, tables: Iter
 
 
 def _read_marker(spark: SparkSession, folder: str) -> str | None:
-    fs, marker = _hadoop_fs(spark, f"{folder}/{MARKER_FILE}")
-    _, success = _hadoop_fs(spark, f"{folder}/{SUCCESS_FILE}")
-    if not (fs.exists(marker) and fs.exists(success)):
-        return None
-    stream = fs.open(marker)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _write_marker(spark: SparkSession, folder: str, fingerprint: str) -> None:
-    fs, marker = _hadoop_fs(spark, f"{folder}/{MARKER_FILE}")
-    out = fs.create(marker, True)
-    try:
-        out.write(bytearray(fingerprint.encode("utf-8")))
-    finally:
-        out.close()
+    marker = f"{folder}/{MARKER_FILE}"
+    for path in (marker, f"{folder}/{SUCCESS_FILE}"):
+        fs, jpath = file_system(spark, path)
+        if not fs.exists(jpath):
+            return None
+    return read_line(spark, marker)
 
 
 def _finished_rows(spark: SparkSession, folder: str, fingerprint: str) -> int | None:
@@ -237,7 +217,8 @@ def run_report(
     finally:
         result.unpersist()
     if fingerprint is not None:
-        _write_marker(spark, folder, f"{fingerprint} {rows} {json.dumps(data_file_sizes(spark, folder))}")
+        marker = f"{fingerprint} {rows} {json.dumps(data_file_sizes(spark, folder))}"
+        write_text(spark, f"{folder}/{MARKER_FILE}", marker, overwrite=True)
     return name, folder, rows
 
 
@@ -312,7 +293,7 @@ def run_reports(
             done = [f.result() for f in [pool.submit(run, n) for n in names]]
     finally:
         # The staged tables were made by this run and are not needed after it.
-        fs, jroot = _hadoop_fs(spark, root)
+        fs, jroot = file_system(spark, root)
         if fs.exists(jroot):
             fs.delete(jroot, True)
     out = [(_spec(n).folder, rows) for n, (_, _, rows) in zip(names, done)]
