@@ -11,9 +11,9 @@ unbounded set of rows into one task:
   (a single row, so broadcasting it is always safe) instead of a global window.
 * dense competition ranks (``1 + number of strictly better groups``) are
   computed from the histogram of metric values, whose size is bounded by the
-  number of *distinct* metric values, not by the number of groups; row
-  numbers add the place within a metric value, from a window partitioned by
-  that value.
+  number of *distinct* metric values, not by the number of groups.
+* row numbers come from a distributed sort: the place within a partition plus
+  the rows of earlier partitions.
 * per-partition leaders use a window partitioned by the partition key, which
   Spark limits per group before the shuffle (``WindowGroupLimit``).
 """
@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import work_root
+
 
 def count_by(df: DataFrame, keys: str | Sequence[str], name: str = "metric") -> DataFrame:
     """Rows per value (or combination) of ``keys``; null forms a group of its own."""
@@ -131,13 +133,22 @@ def row_numbers(df: DataFrame, metric: str = "metric", key: str = "key", pos: st
     """Number all rows 1, 2, 3 ... by ``metric`` descending, then ``key``
     ascending with null last (``key`` must be unique, so the order is total).
 
-    A row's number is its competition rank (1 plus the rows with a higher
-    metric, from the histogram of metric values) plus its place among the
-    rows sharing its metric, found by a window partitioned by the metric
-    value.  No step gathers all rows in one task.
+    The rows are sorted over all tasks.  A row's number is its place within
+    its sorted partition plus the rows of all earlier partitions, so neither
+    all rows nor those tied at one metric ever meet in one task.
     """
-    ranked = competition_rank(df, metric=metric, pos="_rank")
-    within = Window.partitionBy(metric).orderBy(F.col(key).asc_nulls_last())
-    return ranked.withColumn(
-        pos, (F.col("_rank") + F.row_number().over(within) - 1).cast("bigint")
-    ).drop("_rank")
+    work_root(df.sparkSession)
+    order = [F.col(metric).desc(), F.col(key).asc_nulls_last()]
+    # Partition number in the high bits, place within the partition in the low
+    # 33 bits; the checkpoint fixes both.
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort.
+    earlier = placed.groupBy(part.alias("_part")).count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_earlier")
+    )
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(earlier), part == F.col("_part")).withColumn(
+        pos, (F.col("_earlier") + place).cast("bigint")
+    ).drop("_at", "_part", "_earlier")

@@ -146,23 +146,34 @@ def fatal_crashes_by_county(crashes: DataFrame) -> DataFrame:
     )
 
 
+def _current_times(crashes: DataFrame) -> DataFrame:
+    """(CRASH_ID, CRASH_TS, fatal) of each crash's current report.  Copies of
+    a version are equal, so each value can be picked alone; values of fixed
+    width let Spark aggregate by hashing, without a sort."""
+    version = F.col("RPT_VERSION_NBR")
+    return crashes.groupBy("CRASH_ID").agg(
+        F.max_by("CRASH_TS", version).alias("CRASH_TS"),
+        F.max_by(F.col("CRASH_SEV_ID") == FATAL, version).alias("fatal"),
+    )
+
+
 def daily_crash_counts(crashes: DataFrame) -> DataFrame:
     """Per UTC calendar day of occurrence: crashes and fatal crashes."""
-    current = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CRASH_TS", "CRASH_SEV_ID"))
+    current = _current_times(crashes)
     return current.groupBy(utc_date("CRASH_TS").alias("crash_date")).agg(
         F.count(F.lit(1)).alias("crashes"),
-        F.count(F.when(F.col("CRASH_SEV_ID") == FATAL, 1)).alias("fatal_crashes"),
+        F.count(F.when(F.col("fatal"), 1)).alias("fatal_crashes"),
     )
 
 
 def crash_hour_of_week(crashes: DataFrame) -> DataFrame:
     """Crashes and fatal crashes per UTC weekday (1 = Monday) and hour."""
-    current = current_reports(crashes, ("CRASH_ID", "RPT_VERSION_NBR", "CRASH_TS", "CRASH_SEV_ID"))
+    current = _current_times(crashes)
     return current.groupBy(
         utc_weekday("CRASH_TS").alias("weekday"), utc_hour("CRASH_TS").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("crashes"),
-        F.count(F.when(F.col("CRASH_SEV_ID") == FATAL, 1)).alias("fatal_crashes"),
+        F.count(F.when(F.col("fatal"), 1)).alias("fatal_crashes"),
     )
 
 

@@ -141,9 +141,20 @@ def units_per_crash_histogram(units: DataFrame) -> DataFrame:
 def conflicting_unit_keys(units: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Unit keys (crash id, unit number) that carry two or more distinct rows,
     with the sorted names of the columns whose values differ (null counting as
-    a value).  Every test is a mergeable aggregate (min, max, counts), so a
-    key with many variants is combined map-side before the shuffle."""
-    distinct_units = _distinct(units, deduplicated).where(F.col("UNIT_NBR").isNotNull())
+    a value).
+
+    Few keys conflict.  A first pass finds them from row hashes alone, and
+    only their rows are compared column by column.
+    """
+    keyed = units.where(F.col("UNIT_NBR").isNotNull())
+    # xxhash64 passes over nulls, so where they stand is hashed as well; two
+    # hashes with different beginnings make a chance match of rows negligible.
+    row = [*keyed.columns, *[F.isnull(c) for c in keyed.columns]]
+    hashed = keyed.select("CRASH_ID", "UNIT_NBR", F.xxhash64(*row).alias("_a"), F.xxhash64(F.lit(1), *row).alias("_b"))
+    conflicts = hashed.groupBy("CRASH_ID", "UNIT_NBR").agg(
+        *[f(h).alias(f"_{name}{h}") for h in ("_a", "_b") for name, f in (("min", F.min), ("max", F.max))]
+    ).where("_min_a != _max_a OR _min_b != _max_b").select("CRASH_ID", "UNIT_NBR")
+    distinct_units = _distinct(keyed.join(conflicts, ["CRASH_ID", "UNIT_NBR"], "left_semi"), deduplicated)
     others = sorted(c for c in distinct_units.columns if c not in ("CRASH_ID", "UNIT_NBR"))
     aggs = [F.count(F.lit(1)).alias("variants")]
     for c in others:

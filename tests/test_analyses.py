@@ -105,3 +105,19 @@ def test_speeding_persons_by_age_band_on_odd_rows(spark):
         for r in people.speeding_persons_by_age_band(persons, charges).collect()
     }
     assert got == {"21-34": (2, 2, 4), "65 and over": (1, 0, 0), "under 21": (1, 0, 0), "unknown": (1, 0, 0)}
+
+
+def test_conflicting_unit_keys_on_odd_rows(spark):
+    """Made-up units: copies don't conflict, a null beside a value does, and
+    values that swap columns with a null are seen."""
+    units = spark.createDataFrame(
+        [
+            ("1", "1", "RED", None), ("1", "1", "RED", None),
+            ("1", "2", "RED", None), ("1", "2", None, "RED"),
+            ("2", "1", "RED", "FORD"), ("2", "1", "BLU", "FORD"), ("2", "1", "BLU", "FORD"),
+            ("3", None, "RED", None), ("3", None, "BLU", None),
+        ],
+        "CRASH_ID string, UNIT_NBR string, VEH_COLOR_ID string, VEH_MAKE_ID string",
+    )
+    got = {(r[0], r[1]): (r[2], r[3]) for r in vehicles.conflicting_unit_keys(units).collect()}
+    assert got == {("1", "2"): (2, ["VEH_COLOR_ID", "VEH_MAKE_ID"]), ("2", "1"): (2, ["VEH_COLOR_ID"])}

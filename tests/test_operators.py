@@ -164,3 +164,10 @@ def test_mark_listed_flags_every_row_and_respects_the_bound(spark):
     flagged = {r.n: r.in_top for r in mark_listed(rows, "state", listed, 2, "in_top").collect()}
     assert flagged == {1: True, 2: True, 3: True, 4: False, 5: False}
     assert sorted(r.n for r in keep_listed(rows, "state", listed, 2).collect()) == [1, 2, 3]
+
+
+def test_row_numbers_with_most_rows_tied(spark):
+    rows = [(1, f"k{n:04d}") for n in range(2000)] + [(5, "top"), (1, None), (0, "last")]
+    df = spark.createDataFrame(rows, "metric int, k string").repartition(8)
+    got = [r.k for r in row_numbers(df, "metric", "k").orderBy("pos").collect()]
+    assert got == ["top", *[f"k{n:04d}" for n in range(2000)], None, "last"]
