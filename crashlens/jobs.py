@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators import components
 from crashlens.plans import charges as charge_plans
 from crashlens.plans import estimates, pipeline
-from crashlens.plans import narratives, people, quality, reports, timeline, vehicles
+from crashlens.plans import arrival, narratives, people, places, quality, reports, timeline, vehicles
 from crashlens.session import new_work_dir, work_root
 from crashlens.sources import csv
 from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables, saved
@@ -469,3 +469,40 @@ def charges_per_charged_person(spark: SparkSession, folder: str) -> DataFrame:
 def county_fatal_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Fatal share of crashes per county and year, with its yearly change."""
     return timeline.county_fatal_share_by_year(_table(spark, folder, "crashes"))
+
+
+def crash_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report version with the period in which it was the valid one, written as a table."""
+    history = arrival.crash_report_history(read_table(spark, folder, "crashes"))
+    return saved(spark, history, new_work_dir(spark, "report-history"), key="CRASH_ID")
+
+
+def report_lag_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long first reports take to arrive, per agency that filed them."""
+    return arrival.report_lag_by_agency(read_table(spark, folder, "crashes"), read_table(spark, folder, "filings"))
+
+
+def monthly_crash_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes reported per month, and how many to expect once late reports are in."""
+    return arrival.monthly_crash_nowcast(read_table(spark, folder, "crashes"))
+
+
+def crash_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells whose area has more crashes than chance explains."""
+    return places.crash_hotspots(read_table(spark, folder, "crashes"))
+
+
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes that follow another one within 2 hours and 5 km."""
+    return places.secondary_crashes(read_table(spark, folder, "crashes"))
+
+
+def charge_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges that tend to be filed together against the same unit."""
+    return charge_plans.charge_association_rules(_table(spark, folder, "charges"))
+
+
+def person_public_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Person records in which nobody stands out by age, gender, ethnicity and area, written as a table."""
+    released = people.person_public_release(_table(spark, folder, "persons"))
+    return saved(spark, released, new_work_dir(spark, "public-persons"))

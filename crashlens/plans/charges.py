@@ -9,6 +9,7 @@ join ever lands all rows of one crash id in one task.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,33 @@ from crashlens.operators.dedup import distinct_rows
 from crashlens.operators.joins import UNIT_KEY, absent_from
 from crashlens.operators.skew import join_to_keyed
 from crashlens.plans.reports import NO_INSURANCE_TERMS, SPEED_TERM
+from crashlens.session import work_root
+
+
+#: Of a thousand units, how many must have all charges of a set.
+FREQUENT_PER_THOUSAND = 2
+
+
+def charge_association_rules(charges: DataFrame, per_thousand: int = FREQUENT_PER_THOUSAND) -> DataFrame:
+    """Charges often filed together against a unit, as rules: units with all of
+    ``antecedent`` have ``consequent`` too with this confidence, ``lift``
+    times as often as all units do.  Charge texts are compared in upper case
+    with single spaces.  Frequent sets come from Spark's parallel FP-growth.
+    """
+    named = charges.where(F.col("UNIT_NBR").isNotNull() & F.col("CHARGE").isNotNull())
+    per_unit = named.groupBy(*UNIT_KEY).agg(F.collect_set(clean_upper("CHARGE")).alias("items"))
+    work_root(charges.sparkSession)
+    per_unit = per_unit.select("items").checkpoint()
+    units = per_unit.count()
+    # The exact limit is a whole number of units; half a unit less keeps
+    # rounding from lifting it.
+    fewest = max(1, -(-per_thousand * units // 1000))
+    support = (fewest - 0.5) / max(1, units)
+    rules = FPGrowth(minSupport=support, minConfidence=0.0).fit(per_unit).associationRules
+    return rules.select(
+        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * units).cast("bigint").alias("units"), "confidence", "lift",
+    )
 
 
 def dedup_charges(charges: DataFrame) -> DataFrame:

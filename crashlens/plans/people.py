@@ -8,13 +8,14 @@ without materialising the pairs and keeps hot keys to one row per side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import read_count, upper_contains
 from crashlens.operators.dedup import distinct_rows
 from crashlens.operators.joins import UNIT_KEY
 from crashlens.operators.ranking import competition_rank, count_by
+from crashlens.operators.skew import join_to_keyed
 from crashlens.plans.reports import SPEED_TERM
 
 # Age bands: (label, lowest age, highest age); null or unreadable ages are 'unknown'.
@@ -26,6 +27,8 @@ AGE_BANDS = (
     ("65 and over", 65, None),
 )
 UNKNOWN_AGE = "unknown"
+#: Persons who must share age band, gender, ethnicity and area in public data.
+SMALLEST_PUBLIC_GROUP = 5
 
 
 def zip_count_ranks(persons: DataFrame) -> DataFrame:
@@ -48,6 +51,45 @@ def age_band(c: str = "PRSN_AGE") -> F.Column:
     return out
 
 
+def person_public_release(persons: DataFrame, smallest: int = SMALLEST_PUBLIC_GROUP) -> DataFrame:
+    """Persons for open publication: age band, gender, ethnicity, the first
+    three digits of the ZIP, injury and alcohol result.
+
+    Where fewer than ``smallest`` persons share the first four values, their
+    area is left out; persons in groups that are still smaller are withheld.
+    Both rules are settled on the counted groups, so persons are only looked
+    up once, and very large groups are not gathered in one task.
+    """
+    digits = F.col("DRVR_ZIP").rlike(r"\A[0-9]{5}\z")
+    traits = ["age_band", "gender", "ethnicity", "zip_area"]
+    described = persons.select(
+        age_band().alias("age_band"),
+        F.upper(F.trim("PRSN_GNDR_ID")).alias("gender"),
+        F.upper(F.trim("PRSN_ETHNICITY_ID")).alias("ethnicity"),
+        F.when(digits, F.substring("DRVR_ZIP", 1, 3)).alias("zip_area"),
+        "PRSN_INJRY_SEV_ID", "PRSN_ALC_RSLT_ID",
+    ).withColumn("_group", F.to_json(F.struct(*traits)))
+    groups = described.groupBy("_group", *traits).count().withColumn("_area", F.when(F.col("count") >= smallest, F.col("zip_area")))
+    sharing = F.sum("count").over(Window.partitionBy("age_band", "gender", "ethnicity", "_area"))
+    public = groups.withColumn("_sharing", sharing).where(F.col("_sharing") >= smallest).select("_group", "_area")
+    return join_to_keyed(described, public, ["_group"]).select(
+        *traits[:3], F.col("_area").alias("zip_area"), "PRSN_INJRY_SEV_ID", "PRSN_ALC_RSLT_ID"
+    )
+
+
+PERSON_PUBLIC_RELEASE_SQL = """
+WITH a AS (SELECT TRY_CAST(trim(PRSN_AGE) AS DECIMAL(38,9)) AS age, upper(trim(PRSN_GNDR_ID)) AS gender,
+             upper(trim(PRSN_ETHNICITY_ID)) AS ethnicity,
+             CASE WHEN regexp_full_match(DRVR_ZIP, '[0-9]{5}') THEN left(DRVR_ZIP, 3) END AS zip, PRSN_INJRY_SEV_ID, PRSN_ALC_RSLT_ID
+           FROM persons),
+b AS (SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 21 THEN 'under 21' WHEN age < 35 THEN '21-34'
+             WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65 and over' END AS age_band, a.* FROM a),
+c AS (SELECT *, CASE WHEN count(*) OVER (PARTITION BY age_band, gender, ethnicity, zip) >= 5 THEN zip END AS zip_area FROM b)
+SELECT age_band, gender, ethnicity, zip_area, PRSN_INJRY_SEV_ID, PRSN_ALC_RSLT_ID FROM c
+QUALIFY count(*) OVER (PARTITION BY age_band, gender, ethnicity, zip_area) >= 5
+"""
+
+
 def alcohol_positive_by_age_band(persons: DataFrame) -> DataFrame:
     """Per age band: persons, those with a positive or negative alcohol result
     (trimmed, any case), the positives and the positive share of the tested."""

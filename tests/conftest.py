@@ -53,7 +53,7 @@ def odd() -> str:
     return f"{data_root()}/odd"
 
 
-TABLES = ("crashes", "units", "persons", "charges", "damages")
+TABLES = ("crashes", "units", "persons", "charges", "damages", "filings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -3,13 +3,24 @@ on the regular and the odd test tables (nulls, copies, repeated keys)."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from conftest import assert_same_rows, duck
 
 from crashlens import jobs
-from crashlens.plans import charges, narratives, people, quality, timeline, vehicles
+from crashlens.plans import arrival, charges, narratives, people, places, quality, timeline, vehicles
+from crashlens.sources.tables import CRASHES_SCHEMA
 
 CASES = [
+    (jobs.crash_report_history, arrival.CRASH_REPORT_HISTORY_SQL),
+    (jobs.report_lag_by_agency, arrival.REPORT_LAG_BY_AGENCY_SQL),
+    (jobs.monthly_crash_nowcast, arrival.MONTHLY_CRASH_NOWCAST_SQL),
+    (jobs.crash_hotspots, places.CRASH_HOTSPOTS_SQL),
+    (jobs.secondary_crashes, places.SECONDARY_CRASHES_SQL),
+    (jobs.person_public_release, people.PERSON_PUBLIC_RELEASE_SQL),
     (jobs.dedup_units, vehicles.DEDUP_UNITS_SQL),
     (jobs.charges_per_charged_person, people.CHARGES_PER_CHARGED_PERSON_SQL),
     (jobs.county_fatal_share_by_year, timeline.COUNTY_FATAL_SHARE_BY_YEAR_SQL),
@@ -121,3 +132,39 @@ def test_conflicting_unit_keys_on_odd_rows(spark):
     )
     got = {(r[0], r[1]): (r[2], r[3]) for r in vehicles.conflicting_unit_keys(units).collect()}
     assert got == {("1", "2"): (2, ["VEH_COLOR_ID", "VEH_MAKE_ID"]), ("2", "1"): (2, ["VEH_COLOR_ID"])}
+
+
+def test_charge_association_rules_by_counting_sets(spark, sf0001):
+    """Every frequent set, counted one by one, gives one rule per member."""
+    table = spark.read.parquet(f"{sf0001}/charges.parquet")
+    units = {}
+    for crash, unit, charge in table.select("CRASH_ID", "UNIT_NBR", "CHARGE").collect():
+        if unit is not None and charge is not None:
+            units.setdefault((crash, unit), set()).add(" ".join(charge.upper().split()))
+    counts = Counter(
+        subset for found in units.values() for size in range(1, len(found) + 1) for subset in combinations(sorted(found), size)
+    )
+    want = {}
+    for subset, n in counts.items():
+        if len(subset) > 1 and n * 1000 >= 2 * len(units):
+            for consequent in subset:
+                antecedent = tuple(c for c in subset if c != consequent)
+                confidence = n / counts[antecedent]
+                want[antecedent, consequent] = (n, confidence, confidence * len(units) / counts[consequent,])
+    rules = charges.charge_association_rules(table).collect()
+    got = {(tuple(r.antecedent), r.consequent): (r.units, r.confidence, r.lift) for r in rules}
+    assert len(got) == len(rules) and got.keys() == want.keys()
+    assert all(got[rule] == pytest.approx(want[rule]) for rule in want)
+
+
+def test_places_at_poles_and_the_180th_meridian(spark):
+    """Made-up crashes on both sides of the 180th meridian and around a pole are near each other."""
+    spots = [("1", 0, 10.0, 179.99), ("2", 60, 10.0, -179.99), ("3", 120, 10.0, -179.99), ("4", 121, 10.0, -179.99),
+             ("5", 0, 89.99, 0.0), ("6", 30, 89.99, 180.0), ("7", 30, 0.0, None), ("8", 31, float("nan"), 0.0)]
+    noon = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(c, 1, noon + dt.timedelta(minutes=m), noon, None, None, "FATAL", lat, lon, None) for c, m, lat, lon in spots]
+    crashes = spark.createDataFrame(rows, CRASHES_SCHEMA)
+    got = {r[0]: (r[1], r[2], r[4]) for r in places.secondary_crashes(crashes).collect()}
+    assert got == {"2": ("1", 60, 1), "3": ("1", 120, 2), "4": ("2", 61, 2), "6": ("5", 30, 1)}
+    alone = places.crash_hotspots(crashes.limit(1)).collect()
+    assert [(r.crashes, r.area_crashes, r.z_score, r.hot) for r in alone] == [(1, 1, None, False)]
