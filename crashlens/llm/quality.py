@@ -2,7 +2,8 @@
 
 One classifier sees a document's words and signs, the other only where it
 comes from: source, language and length.  Over several rounds each labels the
-unlabelled documents it is sure of for the other to learn from.  A last
+unlabelled documents it is surest of for the other to learn from; such a label
+counts as much as it proved better than a guess on labelled documents.  A last
 regression weighs both on labelled documents that neither has learned from.
 
 Fitting uses samples of about ``max_rows`` labelled and as many unlabelled
@@ -24,8 +25,9 @@ from crashlens.llm.tables import stored
 
 MAX_ROWS = 10_000
 ROUNDS = 3
-#: How likely a label must be before the other view learns from it.
-CONFIDENT = 0.97
+#: The part of the unlabelled documents that a view labels for the other in the
+#: first round; each later round adds as much.
+TAUGHT_SHARE = 0.1
 VIEWS = ("text", "metadata")
 
 
@@ -34,6 +36,8 @@ class QualityModel:
     features: PipelineModel
     views: dict[str, LogisticRegressionModel]
     combined: PipelineModel
+    #: For each round, how many documents each view labelled (bad, good) for the other.
+    taught: list[dict[str, tuple[int, int]]]
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def _featurizer() -> Pipeline:
 def _view(name: str) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=f"{name}_features", labelCol="label", predictionCol=f"{name}_label",
-        rawPredictionCol=f"{name}_raw", probabilityCol=f"{name}_probability", regParam=0.01, maxIter=12,
+        rawPredictionCol=f"{name}_raw", probabilityCol=f"{name}_probability", regParam=0.01, maxIter=12, weightCol="weight",
     )
 
 
@@ -72,10 +76,40 @@ def _good(name: str) -> Column:
     return vector_to_array(f"{name}_probability")[1]
 
 
-def _surest(pool: DataFrame, name: str) -> DataFrame:
-    """The documents that a view is sure of, labelled as it sees them."""
-    sure = F.abs(_good(name) - 0.5) >= CONFIDENT - 0.5
-    return pool.where(sure).withColumn("label", (_good(name) >= 0.5).cast("double"))
+def _surest(judged: DataFrame, known: DataFrame, share: float, prior: float) -> DataFrame:
+    """The part ``share`` of ``judged`` (good and other columns) that is most
+    clearly good or bad, with a ``label`` and its ``weight``.
+
+    Both classes occur as often as among the labels, where ``prior`` is the
+    part of good ones, so a view that never comes near 0 or 1 still teaches
+    both.  Documents as sure as the last one chosen are taken too, but none on
+    the wrong side of the mean: a view that sees no difference teaches nothing.
+    A label weighs from 0, right no more often than a guess, to 1, always
+    right, by the same choice among ``known`` (good, label).
+    """
+    limits = judged.approxQuantile("good", [share * (1 - prior), 1 - share * prior], 1e-4)
+    if not limits:
+        return judged.withColumns({"label": F.lit(0.0), "weight": F.lit(0.0)}).limit(0)
+    mean = judged.agg(F.avg("good")).first()[0]
+    bad = (F.col("good") <= limits[0]) & (F.col("good") < mean - 1e-9)
+    good = (F.col("good") >= limits[1]) & (F.col("good") > mean + 1e-9)
+    found = known.agg(*[
+        F.struct(F.count_if(side).alias("chosen"), F.count_if(side & (F.col("label") == label)).alias("right"))
+        for label, side in ((0, bad), (1, good))
+    ]).first()
+    weights = []
+    for (chosen, right), guess in zip(found, (1 - prior, prior)):
+        # One more document, right as often as a guess, steadies small numbers.
+        rate = (right + guess) / (chosen + 1)
+        weights.append(max(0.0, (rate - guess) / max(1 - guess, 1e-9)))
+    return judged.where(bad | good).withColumns({
+        "label": good.cast("double"), "weight": F.when(good, weights[1]).otherwise(weights[0]),
+    })
+
+
+def _class_sizes(taught: DataFrame) -> tuple[int, int]:
+    sizes = {row["label"]: row["count"] for row in taught.groupBy("label").count().collect()}
+    return sizes.get(0.0, 0), sizes.get(1.0, 0)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds: int = ROUNDS) -> QualityModel:
@@ -95,20 +129,24 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
     labelled, pool = sampled.where("label IS NOT NULL"), sampled.where("label IS NULL").drop("label")
     learned, held_back = labelled.where(_chance("weigh") >= 0.25), labelled.where(_chance("weigh") < 0.25)
 
-    lessons = {name: learned for name in VIEWS}
+    prior = learned.agg(F.avg("label")).first()[0]
+    lessons, taught = {name: learned.withColumn("weight", F.lit(1.0)) for name in VIEWS}, []
     for turn in range(rounds):
         views = {name: _view(name).fit(lessons[name]) for name in VIEWS}
         if turn < rounds - 1:
+            taught.append({})
             for name, other in (VIEWS, VIEWS[::-1]):
-                sure = _surest(views[name].transform(pool), name)
-                lessons[other] = learned.unionByName(sure.select(*columns))
+                judged, known = (views[name].transform(part).withColumn("good", _good(name)) for part in (pool, held_back))
+                sure = _surest(judged, known, TAUGHT_SHARE * (turn + 1), prior).select(*columns, "weight")
+                taught[turn][name] = _class_sizes(sure)
+                lessons[other] = learned.withColumn("weight", F.lit(1.0)).unionByName(sure)
     weigh = Pipeline(stages=[
         VectorAssembler(inputCols=[f"{name}_logit" for name in VIEWS], outputCol="logits"),
         LogisticRegression(featuresCol="logits", labelCol="label", regParam=1e-3),
     ])
     combined = weigh.fit(_logits(views, held_back))
     sampled.unpersist()
-    return QualityModel(features, views, combined)
+    return QualityModel(features, views, combined, taught)
 
 
 def _logits(views: dict[str, LogisticRegressionModel], docs: DataFrame) -> DataFrame:
