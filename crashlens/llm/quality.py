@@ -6,8 +6,8 @@ unlabelled documents it is surest of for the other to learn from; such a label
 counts as much as it proved better than a guess on labelled documents.  A last
 regression weighs both on labelled documents that neither has learned from.
 
-Fitting uses samples of about ``max_rows`` labelled and as many unlabelled
-documents; every document is scored.
+About ``max_rows`` labelled documents are used at most.  All others are judged
+in every round and may teach; every document is scored.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ ROUNDS = 3
 #: first round; each later round adds as much.
 TAUGHT_SHARE = 0.1
 VIEWS = ("text", "metadata")
+#: What the metadata view sees of a document.
+PLACE = ("source", "lang", "length_class")
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,15 @@ def _prepared(docs: DataFrame) -> DataFrame:
     )
 
 
-def _featurizer() -> Pipeline:
-    return Pipeline(stages=[
+def _featurizer() -> PipelineModel:
+    """Counts words first; the last two steps make each view's features."""
+    return PipelineModel(stages=[
         # Runs of letters, of digits and of signs.
         RegexTokenizer(inputCol="text", outputCol="words", gaps=False, toLowercase=False,
                        pattern=r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 15),
         Normalizer(inputCol="counts", outputCol="text_features"),
-        FeatureHasher(inputCols=["source", "lang", "length_class"], outputCol="metadata_features", numFeatures=1 << 12),
+        FeatureHasher(inputCols=list(PLACE), outputCol="metadata_features", numFeatures=1 << 12),
     ])
 
 
@@ -119,33 +122,46 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
         F.max("quality").cast("double").alias("label")
     )
     known = labels.where(_chance("labelled") < max_rows / max(labels.count(), max_rows))
-    share = max_rows / max(docs.count(), max_rows)
-    sampled = _prepared(docs).join(F.broadcast(known), "doc_id", "left")
-    sampled = sampled.where(F.col("label").isNotNull() | (_chance("pool") < share))
-    features = _featurizer().fit(docs.sparkSession.createDataFrame([], _prepared(docs).schema))
-    columns = ["doc_id", "label", *[f"{name}_features" for name in VIEWS]]
-    # The samples are small and read in every step of every fit, so few tasks hold them.
-    sampled = stored(features.transform(sampled).select(*columns), "quality-samples").coalesce(4).cache()
-    labelled, pool = sampled.where("label IS NOT NULL"), sampled.where("label IS NULL").drop("label")
+    features = _featurizer()
+    count_words, make_features = PipelineModel(features.stages[:-2]), PipelineModel(features.stages[-2:])
+    counted = count_words.transform(_prepared(docs).join(F.broadcast(known), "doc_id", "left"))
+    counted = stored(counted.select("doc_id", "label", *PLACE, "counts"), "quality-words")
+    pool = make_features.transform(counted.where("label IS NULL").drop("label"))
+    # The labelled documents are few and read in every step of every fit, so few tasks hold them.
+    labelled = stored(counted.where("label IS NOT NULL"), "quality-labelled").coalesce(4)
+    labelled = make_features.transform(labelled).withColumn("weight", F.lit(1.0)).cache()
     learned, held_back = labelled.where(_chance("weigh") >= 0.25), labelled.where(_chance("weigh") < 0.25)
 
-    prior = learned.agg(F.avg("label")).first()[0]
-    lessons, taught = {name: learned.withColumn("weight", F.lit(1.0)) for name in VIEWS}, []
+    known_size, prior = learned.agg(F.count("*"), F.avg("label")).first()
+    lesson = lambda name, rows: rows.select(f"{name}_features", "label", "weight")
+    lessons, taught = {name: lesson(name, learned) for name in VIEWS}, []
     for turn in range(rounds):
         views = {name: _view(name).fit(lessons[name]) for name in VIEWS}
         if turn < rounds - 1:
             taught.append({})
             for name, other in (VIEWS, VIEWS[::-1]):
-                judged, known = (views[name].transform(part).withColumn("good", _good(name)) for part in (pool, held_back))
-                sure = _surest(judged, known, TAUGHT_SHARE * (turn + 1), prior).select(*columns, "weight")
+                judged, known = (
+                    views[name].transform(part).withColumn("good", _good(name)) for part in (pool, held_back.drop("weight"))
+                )
+                if name == "text":
+                    judged = stored(judged.select(*PLACE, "good"), "quality-judged")
+                sure = _surest(judged, known, TAUGHT_SHARE * (turn + 1), prior)
                 taught[turn][name] = _class_sizes(sure)
-                lessons[other] = learned.withColumn("weight", F.lit(1.0)).unionByName(sure)
+                # However many they are, taught labels together weigh no more than the given ones.
+                each = F.col("weight") * min(1.0, known_size / max(sum(taught[turn][name]), 1))
+                if other == "metadata":
+                    # Documents that look the same to the view enter its fit as one row.
+                    alike = sure.groupBy(*PLACE, "label").agg(F.sum(each).alias("weight"))
+                    sure = make_features.stages[-1].transform(alike)
+                else:
+                    sure = sure.withColumn("weight", each)
+                lessons[other] = lesson(other, learned).unionByName(lesson(other, sure))
     weigh = Pipeline(stages=[
         VectorAssembler(inputCols=[f"{name}_logit" for name in VIEWS], outputCol="logits"),
         LogisticRegression(featuresCol="logits", labelCol="label", regParam=1e-3),
     ])
     combined = weigh.fit(_logits(views, held_back))
-    sampled.unpersist()
+    labelled.unpersist()
     return QualityModel(features, views, combined, taught)
 
 

@@ -26,3 +26,10 @@ def test_both_views_teach_both_classes_in_every_round(made):
     model = quality.train(*made)
     assert len(model.taught) == quality.ROUNDS - 1
     assert all(min(sizes) > 0 for taught in model.taught for sizes in taught.values())
+
+
+def test_unlabelled_documents_teach_however_few_labels_are_used(made):
+    docs, labels = made
+    model = quality.train(docs, labels, max_rows=150, rounds=2)
+    # A tenth of more than 1,000 documents without a label in use, not of 150.
+    assert all(sum(sizes) >= 90 for sizes in model.taught[0].values())
