@@ -1,18 +1,24 @@
 """Token ids from a byte-level BPE tokenizer file.
 
-The ids are those of the tokenizers library, which the file is made for; the
-merging itself is left to tiktoken, which is several times faster.
+The ids are those of the tokenizers library, which the file is made for.  Most
+texts are left to tiktoken, which is several times faster; the library itself
+encodes those that tiktoken can't or would encode differently.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space.
 _CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken fails at about a million blanks in a row.
+LONG_BLANK = 100_000
 
 
 def _ranks(definition: str) -> dict[bytes, int]:
@@ -29,12 +35,25 @@ def _ranks(definition: str) -> dict[bytes, int]:
 
 class Encoder:
     """Encodes texts to unsigned 32-bit ids.  ``definition`` is
-    the content of a byte-level tokenizer's JSON file.  Control strings of the
-    tokenizer inside a text are ordinary text."""
+    the content of a byte-level tokenizer's JSON file.  Tokens added to its
+    vocabulary, such as control strings, get their own ids inside a text."""
 
     def __init__(self, definition: str):
+        self._definition = definition
+        self._added = [token["content"] for token in json.loads(definition)["added_tokens"]]
         self._merge = tiktoken.Encoding("file", pat_str=_CUT, mergeable_ranks=_ranks(definition), special_tokens={})
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text; null counts as empty."""
-        return self._merge.encode_to_numpy(text or "")
+        text = text or ""
+        if any(token in text for token in self._added) or self._has_long_blank(text):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._merge.encode_to_numpy(text)
+
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @staticmethod
+    def _has_long_blank(text: str) -> bool:
+        return len(text) >= LONG_BLANK and any(len(m[0]) >= LONG_BLANK for m in re.finditer(r"\s+", text))

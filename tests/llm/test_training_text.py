@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crashlens.llm import chat, packing
+from crashlens.llm.tokens import Encoder
 
 TEXTS = ["", None, "a", " two  spaces ", "<|endoftext|> is text", "it's\n\n\tété 12x", "word " * 3000, "word " * 3000, "b" * 999]
 
@@ -28,7 +29,6 @@ def tokenizer_file():
 def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark, tokenizer_file):
     capacity, end = 64, 2
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [end] for text in TEXTS]
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -50,6 +50,13 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark, tokenizer_file):
         assert end_of_last <= capacity
 
 
+@pytest.mark.parametrize("text", ["a<|endoftext|>b", "a" + " " * 1_000_001 + "b", "\n" * 1_000_001], ids=["added", "spaces", "breaks"])
+def test_added_tokens_and_endless_blanks_get_the_ids_of_the_tokenizer(tokenizer_file, text):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        found = Encoder(file.read()).encode(text)
+    assert found.tolist() == Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(0, 99), min_size=1, max_size=80), st.integers(0, 5))
 def test_crossover_keeps_every_piece_once(lengths, seed):
     packed = packing.evolve(lengths, 100, seed, [])
