@@ -8,12 +8,19 @@ order and writes each stage's result before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.llm import lines, mixing, packing, queries, simhash, toxicity
 from crashlens.llm.tables import stored
 from crashlens.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, since ids can
+    be null or repeated.  Written once, so that the numbers stay."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic."""
     labels = read_table(spark, sf_dir, "labels").where(~queries.held_out())
@@ -27,14 +34,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """From each group of near copies the document with the smallest id."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """From each group of near copies one row: that with the smallest id, or
+    one without an id if none has any."""
+    rows = _numbered(docs)
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    found = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"))
+    kept = found.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their source's share of the mix asks for."""
-    return mixing.repeated(docs, queries.mixed_items(docs))
+    """Documents as often as their source's share of the mix asks for.  Rows
+    that share an id are documents of their own."""
+    rows = _numbered(docs)
+    # Rows without an id are drawn by their number, so they don't all fall on one place.
+    drawn = rows.withColumn("doc_id", F.coalesce("doc_id", -1 - F.col("_row")))
+    mixed = queries.mixed_items(drawn, "_row").select(F.col("_row").alias("key"), "copies")
+    return mixing.repeated(rows, mixed, "_row").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,8 +107,8 @@ def repeating_weights(sources: DataFrame, pattern: list[float]) -> DataFrame:
     )
 
 
-def repeated(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def repeated(docs: DataFrame, mixed: DataFrame, by: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as ``mixed`` (key, copies) says for
-    its ``doc_id``.  ``mixed`` has one row per key; columns stay as they are."""
+    its value in ``by``.  ``mixed`` has one row per key; columns stay as they are."""
     chosen = mixed.where("copies > 0").select("key", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["key"])).select(*[docs[c] for c in docs.columns])
+    return docs.join(chosen, docs[by].eqNullSafe(chosen["key"])).select(*[docs[c] for c in docs.columns])

@@ -85,9 +85,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return shortened.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
-def mixed_items(docs: DataFrame) -> DataFrame:
-    """Documents as items of a mix whose sources weigh 5, 2 and 1 in turn."""
-    items = docs.select("source", mixing.words_in("text").alias("size"), F.col("doc_id").alias("key"))
+def mixed_items(docs: DataFrame, *carried: str) -> DataFrame:
+    """Documents as items of a mix whose sources weigh 5, 2 and 1 in turn, with
+    their columns ``carried``."""
+    items = docs.select("source", mixing.words_in("text").alias("size"), F.col("doc_id").alias("key"), *carried)
     return mixing.mix(items, mixing.repeating_weights(docs, WEIGHTS), MIX_SHARE, MAX_EPOCHS)
 
 
