@@ -2,9 +2,11 @@
 
 A word is a run of ASCII letters and digits and of bytes outside ASCII, so
 accented letters and other scripts belong to words while punctuation and
-white space separate them.  ASCII capitals count as small letters.  A run
-longer than ``LONGEST`` bytes is taken as several words, so one endless run
-without spaces costs no more than prose of the same size.
+white space separate them.  ASCII capitals count as small letters.  In scripts
+written without spaces, such as Chinese, Japanese and Thai, each character is
+a word.  Any other run longer than ``LONGEST`` bytes is taken as several words,
+so one endless run costs no more than prose of the same size; it is cut where
+its own bytes say so, and an edit changes only the words around it.
 """
 
 from __future__ import annotations
@@ -23,6 +25,12 @@ _IN_WORD = (
     | (_BYTES >= 128)
 )
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+#: The first two UTF-8 bytes of characters of scripts written without spaces, from and to:
+#: Thai and Lao, Burmese, Khmer, Chinese and Japanese with their signs and wide forms.
+_UNSPACED = [
+    (0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE),
+    (0xF0A0, 0xF0B3),
+]
 _STEP = np.uint64(0x100000001B3)
 _FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -45,6 +53,37 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts
 
 
+def _lengths(inside: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and how long they are: each ends before the next byte
+    outside words or the next beginning."""
+    begin = np.flatnonzero(begins)
+    breaks = np.flatnonzero(~inside | begins)
+    return begin, np.append(breaks, len(inside))[np.searchsorted(breaks, begin, "right")] - begin
+
+
+def _part_characters(text: np.ndarray, inside: np.ndarray, begins: np.ndarray) -> None:
+    """Let a word begin at and after each character of a script without spaces."""
+    at = np.flatnonzero(text >= 0xE0)
+    if len(at):
+        code = text[at].astype(np.int64) << 8 | text[at + 1]
+        at = at[np.any([(code >= low) & (code <= high) for low, high in _UNSPACED], axis=0)]
+        after = at + np.where(text[at] >= 0xF0, 4, 3)
+        after = after[after < len(text)]
+        begins[at] = True
+        begins[after] |= inside[after]
+
+
+def _part_long_runs(eights: np.ndarray, begin: np.ndarray, length: np.ndarray, begins: np.ndarray) -> None:
+    """Let words begin inside long runs where a hash of the next four bytes says so."""
+    begin, length = begin[length > LONGEST], length[length > LONGEST]
+    nth = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    place = np.repeat(begin, length) + nth
+    chosen = mixed(eights[place] & _FIRST[4]) % np.uint64(16) == 0
+    # Not at each of many equal bytes, and by no byte after the run.
+    chosen[1:] &= ~chosen[:-1]
+    begins[place[chosen & (nth > 0) & (nth + 4 <= np.repeat(length, length))]] = True
+
+
 def _words_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the rows at ``starts``, and words per row."""
     low = starts[0]
@@ -57,19 +96,18 @@ def _words_of(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     firsts = starts[:-1] - low
     firsts = firsts[firsts < len(text)]
     begins[firsts] = inside[firsts]
-    begin = np.flatnonzero(begins)
-    # A word ends before the next byte outside words or the next row.
-    breaks = np.flatnonzero(~inside | begins)
-    following = np.searchsorted(breaks, begin, "right")
-    length = np.append(breaks, len(text))[following] - begin
+    _part_characters(text, inside, begins)
+    begin, length = _lengths(inside, begins)
+    # Eight bytes of every word at a time: a 64-bit integer starts at each byte.
+    lowered = np.concatenate([_LOWER[text], np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(text), "<u8", lowered, strides=(1,))
     if len(length) and length.max() > LONGEST:
+        _part_long_runs(eights, begin, length, begins)
+        begin, length = _lengths(inside, begins)
         parts = (length + LONGEST - 1) // LONGEST
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         begin = np.repeat(begin, parts) + nth * LONGEST
         length = np.minimum(np.repeat(length, parts) - nth * LONGEST, LONGEST)
-    # Eight bytes of every word at a time: a 64-bit integer starts at each byte.
-    lowered = np.concatenate([_LOWER[text], np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(text), "<u8", lowered, strides=(1,))
     hashes = length.astype(np.uint64)
     rows = np.arange(len(begin))
     for place in range(0, int(length.max()) if len(length) else 0, 8):

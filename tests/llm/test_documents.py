@@ -34,6 +34,17 @@ def test_words_split_at_signs_and_ignore_ascii_case():
     assert hashes[0] == hashes[2] != hashes[1] and hashes[3] == hashes[4]
 
 
+@pytest.mark.parametrize("letters", ["".join(map(chr, range(0x4E00, 0x5200))) + "、。", "abcdefghijklmnopqrstuvwxyz0123456789"])
+def test_an_edit_in_text_without_spaces_changes_only_words_near_it(letters):
+    """The texts are random characters, made up for the test."""
+    text = "".join(np.random.default_rng(1).choice(list(letters), 2000))
+    edited = text[:5] + letters[7] + text[5:]
+    (one, two), (n, _) = (lambda h, c: (np.split(h, [c[0]]), c))(*word_hashes(pa.array([text, edited])))
+    assert n > 60 and len(np.setdiff1d(one, two)) <= 4
+    found = orderhash.signatures(pa.array([text, edited]))
+    assert np.mean([found[0][i : i + 4] == found[1][i : i + 4] for i in range(0, len(found[0]), 4)]) > 0.7
+
+
 def test_shared_lines_stay_only_in_the_last_document(spark):
     docs = made_docs(spark)
     found = lines.without_repeated_lines(docs, lines.keep_bitmaps(docs))
