@@ -4,11 +4,13 @@ digest per document, conversation or vector of what the operator made."""
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm import chat, hnsw, lines, mixing, orderhash, packing, quality, sharding, simhash, toxicity
+from crashlens.llm import centroids, chat, hnsw, lines, mixing, orderhash, packing, quality, runs, sharding, simhash, toxicity
+from crashlens.llm.tables import stored
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_table
 
@@ -17,6 +19,7 @@ END_ID = 2
 SHARDS = 8
 MIX_SHARE, MAX_EPOCHS, WEIGHTS = 1.5, 2.0, [5.0, 2.0, 1.0]
 NEIGHBOURS = 20
+CENTROIDS, ROUNDS, DIMENSIONS, GRID = 16, 3, 64, 64.0
 
 
 def held_out() -> Column:
@@ -129,3 +132,35 @@ def fingerprint_likeness(docs: DataFrame) -> DataFrame:
         "near_edited": orderhash.likeness("fingerprint", "edited_fingerprint"),
         "near_next": orderhash.likeness("fingerprint", "_next"),
     }).drop("series", "place", "_next", "_last")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Counts and digests of the word runs of every text, and the run that repeats most often."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    more_often = lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+    most = F.reduce("runs", F.get("runs", F.lit(0)), more_often)
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, how far it is from the centroid, and how far all are."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    grids = centroids.grid_vectors(vectors, DIMENSIONS, GRID)
+    by_chance = F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")).cast("binary"), 256)
+    found, last = centroids.cluster(grids, centroids.first_centroids(grids, CENTROIDS, by_chance), ROUNDS)
+    found = stored(found, "clusters")
+    digests = [(n, sha256(",".join(map(str, centroid)).encode()).hexdigest()) for n, centroid in enumerate(last.tolist())]
+    named = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    # One row per cluster, of which there are no more than centroids.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy())
+    )
+    return found.join(F.broadcast(sums.join(named, "cluster")), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
