@@ -9,7 +9,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm import centroids, chat, hnsw, lines, mixing, orderhash, packing, quality, runs, sharding, simhash, toxicity
+from crashlens.llm import article, centroids, chat, hnsw, lines, mixing, orderhash, packing, quality, runs, sharding, simhash, toxicity
 from crashlens.llm.tables import stored
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_table
@@ -164,3 +164,9 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(F.broadcast(sums.join(named, "cluster")), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, and its length."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return article.extract_articles(pages, article.train()).withColumn("n_chars", F.char_length("text").cast("long"))
