@@ -3,10 +3,14 @@
 Each shard's vectors form a hierarchical navigable small-world graph.  Its
 levels are flat arrays of neighbour places, and both building and searching
 move many vectors through the graph at once, so the work is array arithmetic.
-Every query visits every shard and the shards' results are merged.
+
+In large tables, vectors that point the same way share a shard.  A query visits
+the shards around the centres nearest to it, and their results are merged.  A sample
+tells how many centres that takes: few where vectors gather in groups, however many
+shards there are, but most of them where vectors point anywhere.
 
 Inner products become distances by one more component that brings all vectors
-of a shard to the same length; queries have zero there.
+to the same length; queries have zero there.
 """
 
 from __future__ import annotations
@@ -19,11 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.tables import stored, wider_schema
+
 SHARD_ROWS = 16_384
 LINKS = 16
 BUILD_BREADTH = 64
 SEARCH_BREADTH = 128
 BLOCK = 512
+#: Up to so many shards, every query visits all of them.
+FEW_SHARDS = 8
+#: Centres at most, and vectors sampled to place them.
+MOST_CENTRES, SAMPLE = 4096, 65_536
+#: The share of near neighbours that should lie around the centres visited.
+WITHIN_REACH = 0.97
 
 
 @dataclass
@@ -92,7 +104,9 @@ def _diverse(vectors: np.ndarray, places: np.ndarray, nearness: np.ndarray, most
         closer = (taken & (between[:, column] > nearness[:, column, None])).any(1)
         taken[:, column] = valid[:, column] & ~closer & (taken.sum(1) < most)
     order = np.argsort(np.where(taken, 0, np.where(valid, 1, 2)), axis=1, kind="stable")[:, :most]
-    return np.where(np.take_along_axis(valid, order, 1), np.take_along_axis(places, order, 1), -1)
+    links = np.full((len(places), most), -1)
+    links[:, : order.shape[1]] = np.where(np.take_along_axis(valid, order, 1), np.take_along_axis(places, order, 1), -1)
+    return links
 
 
 def _link_back(graph: Graph, level: int, new: np.ndarray) -> None:
@@ -224,6 +238,83 @@ class _Shard:
         return pa.record_batch({"query_id": query_ids[:0], "vec_id": query_ids[:0], "score": found[:, 0]})
 
 
+def _level(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors with one more component, which brings them all to length 1."""
+    vectors = vectors.astype(np.float64) / longest
+    return np.column_stack([vectors, np.sqrt(np.maximum(0, 1 - (vectors**2).sum(1)))]).astype(np.float32)
+
+
+def _centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """``count`` directions in which the sampled vectors gather."""
+    centres = sample[np.random.default_rng(1).permutation(len(sample))[:count]]
+    for _ in range(8):
+        nearest = np.concatenate([(sample[at : at + 4096] @ centres.T).argmax(1) for at in range(0, len(sample), 4096)])
+        order = np.argsort(nearest, kind="stable")
+        number, first = np.unique(nearest[order], return_index=True)
+        centres[number] = np.add.reduceat(sample[order], first, axis=0)
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    return centres
+
+
+def _visits(sample: np.ndarray, level: np.ndarray, centres: np.ndarray) -> int:
+    """How many of its nearest centres a query must visit, judged by where the five
+    nearest neighbours of some sampled vectors lie.  Neighbours in the whole table
+    are nearer still."""
+    asked = np.column_stack([sample[:512], np.zeros(len(sample[:512]))]).astype(np.float32)
+    near = asked @ level.T
+    np.fill_diagonal(near, -np.inf)
+    found = np.argpartition(-near, 4, axis=1)[:, :5]
+    home = (level[found] @ centres.T).argmax(2)
+    to_centres = asked @ centres.T
+    nearer = (to_centres[:, None, :] > np.take_along_axis(to_centres, home, 1)[:, :, None]).sum(2)
+    return int(np.quantile(nearer, WITHIN_REACH)) + 1
+
+
+def _with_centres(vectors: DataFrame, centres: np.ndarray, longest: float | None, visits: int) -> DataFrame:
+    """``vectors`` with the numbers of their ``visits`` nearest centres; without ``longest`` they are queries."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 4096):
+                batch = whole.slice(start, 4096)
+                rows = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                level = _level(rows, longest) if longest else np.column_stack([rows, np.zeros(len(rows), np.float32)])
+                near = level @ centres.T
+                found = np.argpartition(-near, visits - 1, axis=1)[:, :visits].astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * visits, pa.int32()), found.ravel())
+                yield pa.record_batch([batch["id"], batch["vector"], lists], ["id", "vector", "centres"])
+
+    return vectors.mapInArrow(find, wider_schema(vectors, centres="array<int>"))
+
+
+def _in_shards(vectors: DataFrame, queries: DataFrame, count: int, longest: float, shard_rows: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both tables with the ``shard`` where each vector is, or where each query
+    looks, and the number of shards.  Around crowded centres there are several."""
+    wanted = min(MOST_CENTRES, -(-count // shard_rows))
+    if wanted <= FEW_SHARDS:
+        # Every query would visit them all, so chance may spread the vectors evenly.
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(wanted - 1)))
+        anywhere = F.pmod(F.xxhash64("id"), F.lit(wanted)).cast("int")
+        return vectors.withColumn("shard", anywhere), queries.withColumn("shard", everywhere), wanted
+    drawn = vectors.orderBy(F.xxhash64("id", F.lit(1))).limit(min(SAMPLE, 256 * wanted)).select("vector").collect()
+    sample = np.array([row.vector for row in drawn])
+    level = _level(sample, longest)
+    centres = _centres(level, wanted)
+    visits = _visits(sample, level, centres)
+    placed = stored(_with_centres(vectors, centres, longest, 1).withColumn("centre", F.col("centres")[0]).drop("centres"), "placed-vectors")
+    held = dict(placed.groupBy("centre").count().collect())
+    parts = np.array([-(-held.get(centre, 0) // shard_rows) for centre in range(wanted)])
+    firsts = np.cumsum(parts) - parts
+    # A row per centre.
+    table = F.broadcast(vectors.sparkSession.createDataFrame(
+        [(centre, int(first), int(n)) for centre, (first, n) in enumerate(zip(firsts, parts)) if n], "centre int, first int, parts int"
+    ))
+    own = placed.join(table, "centre").withColumn("shard", F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    asked = _with_centres(queries, centres, None, visits).select("id", "vector", F.explode("centres").alias("centre")).join(table, "centre")
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("parts") - 1)))
+    return own.select("id", "vector", "shard"), asked.select("id", "vector", "shard"), int(parts.sum())
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS, breadth: int = SEARCH_BREADTH
 ) -> DataFrame:
@@ -231,16 +322,22 @@ def nearest(
     rows of ``vectors`` with the largest inner product that the graphs find.
 
     Both tables have an integer ``id``, no two alike, and a ``vector`` of
-    floats, all of one length.  A query never finds its own id.  Equal scores
-    go to the smaller id.  Vectors that are null, zero or not finite take no
-    part.  Scores are computed in double precision from the given vectors.
+    floats.  A query never finds its own id.  Equal scores go to the smaller id.
+    Vectors that are null, zero or not finite take no part, nor do those whose
+    length is not the most common one.  Scores are computed in double precision
+    from the given vectors.  Shards hold about ``shard_rows`` vectors.
     """
     columns = [F.col("id").cast("long").alias("id"), "vector"]
     vectors, queries = (t.where(usable("vector")).select(*columns) for t in (vectors, queries))
-    shards = max(1, -(-vectors.count() // shard_rows))
-    own = vectors.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"), "is_query": F.lit(False)})
-    asked = queries.withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "is_query": F.lit(True)})
-    together = own.unionByName(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("is_query", "id")
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    common = vectors.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("vectors"), F.max(square).alias("square"))
+    common = common.orderBy(F.col("vectors").desc(), "length").first()
+    if common is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    vectors, queries = (t.where(F.size("vector") == common.length) for t in (vectors, queries))
+    own, asked, shards = _in_shards(vectors, queries, common.vectors, common.square**0.5, shard_rows)
+    together = own.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
+    together = together.repartitionById(shards, F.col("shard")).sortWithinPartitions("is_query", "id")
     found = together.mapInArrow(
         lambda batches: _search_shard(batches, k, breadth), "query_id long, vec_id long, score double"
     )

@@ -22,9 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from crashlens.llm.tables import slices
+from crashlens.llm.tables import slices, wider_schema
 
 MIN_LENGTH = 6
 MIN_REPEATS = 4
@@ -249,7 +248,7 @@ def collapse_runs(docs: DataFrame, min_length: int = MIN_LENGTH, min_repeats: in
     one task, several short ones at a time.
     """
     docs = docs.drop("n_words", "runs", "collapsed")
-    schema = StructType(docs.schema.fields + StructType.fromDDL(f"n_words long, runs {RUNS}, collapsed string").fields)
+    schema = wider_schema(docs, n_words="long", runs=RUNS, collapsed="string")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):

@@ -38,7 +38,5 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 def wider_schema(df: DataFrame, **added: str) -> StructType:
     """The schema of ``df`` with more columns at its end, given by name and type."""
-    schema = StructType(list(df.schema.fields))
-    for name, kind in added.items():
-        schema.add(name, kind)
-    return schema
+    new = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
+    return StructType(df.schema.fields + new.fields)
