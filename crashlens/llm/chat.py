@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,6 +72,16 @@ class PartVisitor:
         return f"<|{part['kind']}:{number}|>"
 
 
+def _joined(parts: list[dict]) -> Iterator[dict]:
+    """``parts`` with neighbouring texts as one, so that no control string can
+    hide in the seam between two."""
+    for is_text, run in groupby(parts, lambda part: (part["kind"] or "text") == "text"):
+        if is_text:
+            yield {"kind": "text", "text": "".join(part["text"] or "" for part in run)}
+        else:
+            yield from run
+
+
 def format_turns(turns: list[dict], trained_role: str = "assistant") -> dict:
     """The text of one conversation (turns with ``role`` and ``parts``), the
     spans a model is trained on (what ``trained_role`` says, without marks),
@@ -78,7 +89,7 @@ def format_turns(turns: list[dict], trained_role: str = "assistant") -> dict:
     visitor, written, loss, length = PartVisitor(), [], [], 0
     for turn in turns:
         head = TURN + escape(turn["role"] or "") + TEXT
-        said = "".join(map(visitor.visit, turn["parts"] or []))
+        said = "".join(map(visitor.visit, _joined(turn["parts"] or [])))
         if turn["role"] == trained_role:
             loss.append({"start": length + len(head), "end": length + len(head) + len(said)})
         written.append(head + said + END)

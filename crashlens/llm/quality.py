@@ -36,10 +36,13 @@ PLACE = ("source", "lang", "length_class")
 @dataclass(frozen=True)
 class QualityModel:
     features: PipelineModel
+    #: Empty if there were too few labels to learn from.
     views: dict[str, LogisticRegressionModel]
-    combined: PipelineModel
+    combined: PipelineModel | None
     #: For each round, how many documents each view labelled (bad, good) for the other.
     taught: list[dict[str, tuple[int, int]]]
+    #: The part of good documents among the labelled ones.
+    prior: float
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
@@ -117,7 +120,11 @@ def _class_sizes(taught: DataFrame) -> tuple[int, int]:
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds: int = ROUNDS) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1; nulls are left out) over
-    ``docs`` (doc_id, text, source, lang).  Both labels must occur."""
+    ``docs`` (doc_id, text, source, lang).
+
+    Without labelled documents of both classes nothing can be learned: such a
+    model gives every document the part of good ones among the labels, or 0.5.
+    """
     labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.max("quality").cast("double").alias("label")
     )
@@ -132,7 +139,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
     labelled = make_features.transform(labelled).withColumn("weight", F.lit(1.0)).cache()
     learned, held_back = labelled.where(_chance("weigh") >= 0.25), labelled.where(_chance("weigh") < 0.25)
 
-    known_size, prior = learned.agg(F.count("*"), F.avg("label")).first()
+    known_size, prior, least, most = learned.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
+    if least == most or held_back.isEmpty():
+        share = labelled.agg(F.avg("label")).first()[0]
+        labelled.unpersist()
+        return QualityModel(features, {}, None, [], 0.5 if share is None else share)
     lesson = lambda name, rows: rows.select(f"{name}_features", "label", "weight")
     lessons, taught = {name: lesson(name, learned) for name in VIEWS}, []
     for turn in range(rounds):
@@ -162,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
     ])
     combined = weigh.fit(_logits(views, held_back))
     labelled.unpersist()
-    return QualityModel(features, views, combined, taught)
+    return QualityModel(features, views, combined, taught, prior)
 
 
 def _logits(views: dict[str, LogisticRegressionModel], docs: DataFrame) -> DataFrame:
@@ -176,6 +187,9 @@ def _logits(views: dict[str, LogisticRegressionModel], docs: DataFrame) -> DataF
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score, text_score, metadata_score) for every row of ``docs``:
     how likely it is of good quality, by both views together and by each."""
+    if model.combined is None:
+        names = ("score", *(f"{name}_score" for name in VIEWS))
+        return docs.select("doc_id", *[F.lit(float(model.prior)).alias(name) for name in names])
     judged = model.combined.transform(_logits(model.views, model.features.transform(_prepared(docs))))
     return judged.select(
         "doc_id", vector_to_array("probability")[1].alias("score"), *[_good(name).alias(f"{name}_score") for name in VIEWS]

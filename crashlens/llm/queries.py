@@ -58,16 +58,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents to eight shuffled shards and lists where each one
     stands, and where it would be with a ninth shard."""
-    path = new_work_dir(spark, "shards")
-    sharding.write_shards(read_table(spark, folder, "documents"), path, SHARDS)
+    shards = sharding.write_shards(read_table(spark, folder, "documents"), new_work_dir(spark, "shards"), SHARDS)
     text = F.coalesce("text", F.lit(""))
-    written = spark.read.parquet(path).select(
+    written = shards.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), F.col("shard").cast("int").alias("shard"), "bucket", "place",
         sharding.shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
     )
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = spark.read.parquet(path).groupBy("shard", "bucket").count()
+    buckets = shards.groupBy("shard", "bucket").count()
     buckets = buckets.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
     return written.join(buckets, "bucket").withColumn("slot", F.col("earlier") + F.col("place")).drop(
         "bucket", "place", "earlier"

@@ -66,21 +66,26 @@ def _shuffled(batches: Iterator[pa.RecordBatch], seed: int, bytes_out: int) -> I
         yield from slices(run.combine_chunks().to_batches(), "text", bytes_out)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> None:
+def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write every row of ``docs`` (doc_id, text and any other columns) to
-    ``path`` as Parquet files in folders ``shard=0``, ``shard=1`` and so on.
+    ``path`` as Parquet files in folders ``shard=0``, ``shard=1`` and so on,
+    and return what was written.
 
     Each file is one shuffled bucket; ``bucket`` and ``place`` say where a
     record stands, and reading a shard's buckets in order gives its shuffled
     sequence.  Input columns of these three names are replaced.  Repeated rows
-    are all written; an empty table writes no file.
+    are all written; an empty table writes no file.  A shard with more text,
+    such as that of all rows without an id, has more buckets.
     """
-    held = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    per_shard = max(1, -(-held // (shards * bucket_bytes)))
-    within = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(per_shard))
-    scattered = docs.drop("shard", "bucket", "place").withColumn("shard", shard_of("doc_id", shards))
-    scattered = scattered.withColumn("bucket", (F.col("shard") * per_shard + within).cast("int"))
+    placed = docs.drop("shard", "bucket", "place").withColumn("shard", shard_of("doc_id", shards))
+    held = dict(placed.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).collect())
+    buckets = np.array([-(-held.get(shard, 0) // bucket_bytes) for shard in range(shards)])
+    # One entry per shard: its first bucket and how many it has.
+    first, count = (F.array(*map(F.lit, map(int, per_shard)))[F.col("shard")] for per_shard in (np.cumsum(buckets) - buckets, buckets))
+    within = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), count)
+    scattered = placed.withColumn("bucket", (first + within).cast("int"))
     schema = wider_schema(scattered, place="long")
-    scattered = scattered.repartitionById(shards * per_shard, F.col("bucket"))
+    scattered = scattered.repartitionById(max(1, int(buckets.sum())), F.col("bucket"))
     shuffled = scattered.mapInArrow(partial(_shuffled, seed=seed, bytes_out=8 << 20), schema)
     shuffled.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)

@@ -193,6 +193,47 @@ def test_graphs_find_the_nearest_vectors(spark):
     assert hnsw.nearest(table.limit(0), table.limit(0), 10).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [range(1, 300), (1040, 2000, 4095)], ids=["small", "several levels"])
+def test_graphs_of_any_size_link_all_their_vectors(sizes):
+    vectors = np.random.default_rng(4).normal(size=(max(sizes), 8)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = []
+    for size in sizes:
+        own = vectors[:size]
+        asked = own[:20]
+        found = hnsw.search(hnsw.build(own), asked, 16)[:, 0]
+        hits.append(np.mean(found == (asked @ own.T).argmax(1)))
+    assert np.mean(hits) > 0.97
+
+
+def test_queries_visit_only_shards_near_them(spark):
+    """Vectors gather around 40 directions, in 30 shards."""
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(40, 16))[chance.integers(0, 40, 3000)] + 0.2 * chance.normal(size=(3000, 16))
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "id long, vector array<float>")
+    queries = table.where("id % 50 = 0")
+    longest = float(np.linalg.norm(vectors.astype(float), axis=1).max())
+    own, asked, shards = hnsw._in_shards(table, queries, 3000, longest, 100)
+    assert own.count() == 3000 and shards >= 30 and asked.count() < 60 * shards / 2
+    hits = 0
+    found = hnsw.nearest(table, queries, 10, shard_rows=100).collect()
+    for query in range(0, 3000, 50):
+        scores = vectors.astype(float) @ vectors[query].astype(float)
+        scores[query] = -np.inf
+        hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.9 * 600
+
+
+def test_shards_of_an_empty_table_and_of_rows_without_an_id(spark, tmp_path):
+    docs = made_docs(spark)
+    assert sharding.write_shards(docs.limit(0), f"{tmp_path}/none", 4).count() == 0
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    found = sharding.write_shards(unnamed, f"{tmp_path}/unnamed", 4, bucket_bytes=2000)
+    assert found.count() == docs.count() and found.select("shard").distinct().count() == 1
+    assert found.select("bucket").distinct().count() > 3
+
+
 def test_bitmaps_are_compressed_and_keep_lines_past_their_end():
     keep = lines._bitmap(np.array([1, 9]))
     assert len(zlib.decompress(keep)) == 2
