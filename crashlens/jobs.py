@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators import components
 from crashlens.plans import charges as charge_plans
 from crashlens.plans import estimates, pipeline
-from crashlens.plans import arrival, narratives, people, places, quality, reports, timeline, vehicles
+from crashlens.plans import arrival, narratives, patterns, people, places, quality, reports, risk, timeline, vehicles
 from crashlens.session import new_work_dir, work_root
-from crashlens.sources import csv
+from crashlens.sources import csv, exchange
 from crashlens.sources.tables import ALL_TABLES, RECORD_TABLES, check_columns, read_table, read_tables, saved
 
 
@@ -377,6 +377,11 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return csv.csv_round_trip(spark, read_table(spark, folder, "units"), new_work_dir(spark, "units-csv"))
 
 
+def load_csv_export(spark: SparkSession, export: str, folder: str) -> DataFrame:
+    """The agency's four CSV files in ``export`` loaded into tables in ``folder``, with a receipt."""
+    return exchange.load_export(spark, export, folder)
+
+
 def sink_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Damages written twice to one folder per save mode; rows held afterwards."""
     return csv.write_mode_outcomes(spark, read_table(spark, folder, "damages"), new_work_dir(spark, "write-modes"))
@@ -506,3 +511,28 @@ def person_public_release(spark: SparkSession, folder: str) -> DataFrame:
     """Person records in which nobody stands out by age, gender, ethnicity and area, written as a table."""
     released = people.person_public_release(_table(spark, folder, "persons"))
     return saved(spark, released, new_work_dir(spark, "public-persons"))
+
+
+def unit_death_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk of a death in each unit of later crashes, learned from earlier ones."""
+    return risk.unit_death_risk(_table(spark, folder, "units"), _table(spark, folder, "persons"), read_table(spark, folder, "crashes"))
+
+
+def city_previous_crash(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crash with the one before it in the same city."""
+    return patterns.city_previous_crash(read_table(spark, folder, "crashes"))
+
+
+def peak_outstanding_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest backlog of unreported crashes per county, and when it was reached."""
+    return patterns.peak_outstanding_reports(read_table(spark, folder, "crashes"))
+
+
+def crash_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes by county, year and severity with every subtotal and the grand total."""
+    return patterns.crash_subtotals(read_table(spark, folder, "crashes"))
+
+
+def county_report_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady numbers of crash reports per county."""
+    return patterns.county_report_level_shifts(read_table(spark, folder, "crashes"))
