@@ -78,6 +78,8 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Join a key's events into runs before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Remove checkpoint files of iterative jobs once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
