@@ -1,137 +1,62 @@
 """A table holding the current report of every crash, updated batch by batch.
 
-The rows lie in buckets, chosen by a hash of CRASH_ID.  An upsert merges the
-buckets that its batch touches (see
-:func:`crashlens.plans.timeline.merge_current`) and writes them to a new
-folder under ``<table>/rows``.  Then it adds a numbered list to
-``<table>/lists`` that names the folder of every bucket.  Readers follow the
-newest list, so they see all of an upsert or nothing of it, and an upsert
+Each upsert merges its batch with the table in one aggregation and writes the result
+as a new, complete folder of Parquet files.  Readers take the newest folder that
+Spark has marked as finished, so they see all of an upsert or nothing of it, and one
 that stops halfway changes nothing and can be run again.
 
-Merging the same batch twice leaves every row as it was: a crash's row is
-replaced only by a strictly higher version number.
-
-The list also holds the rows of each bucket.  Once buckets are fuller than
-:data:`ROWS_PER_BUCKET` on average, the next upsert spreads the whole table
-over twice as many as it needs, so a bucket stays small enough for one task
-however far the table grows.  One upsert may run at a time.  Folders that no
-list names any more stay until their owner deletes them
-(:func:`superseded_folders`).
+Merging the same batch twice leaves every row as it was: a crash's row is replaced
+only by a strictly higher version number.  One upsert may run at a time.  Earlier
+folders stay for readers that still use them, until their owner deletes them.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crashlens.plans.timeline import CRASH_COLUMNS, latest_crash_reports, merge_current
-from crashlens.sources.files import file_system, read_line, write_text
+from crashlens.plans.timeline import CRASH_COLUMNS, current_reports, merge_current
+from crashlens.sources.files import file_system
 from crashlens.sources.tables import CRASHES_SCHEMA
 
-BUCKET_COLUMN = "key_bucket"
-ROWS_PER_BUCKET = 250_000
-
-
-def key_bucket(buckets: int, column: str = "CRASH_ID") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    fs, path = file_system(spark, folder)
-    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
-
-
-def _newest_list(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """The number and content of the table's newest list: ``buckets``, and
-    ``held``, the folder and row count of each bucket that has rows."""
-    numbers = [int(name[:-5]) for name in _names(spark, f"{path}/lists") if name.endswith(".json")]
-    if not numbers:
-        raise FileNotFoundError(f"no table of current reports at {path}")
-    return max(numbers), json.loads(read_line(spark, f"{path}/lists/{max(numbers)}.json"))
-
-
-def _switch(spark: SparkSession, path: str, number: int, content: dict) -> None:
-    """Make ``content`` the table's newest list.  It gets its name only once it is whole."""
-    draft, final = f"{path}/lists/{uuid.uuid4().hex}.draft", f"{path}/lists/{number}.json"
-    write_text(spark, draft, json.dumps(content))
-    fs, source = file_system(spark, draft)
-    target = file_system(spark, final)[1]
-    if fs.exists(target) or not fs.rename(source, target):
-        raise RuntimeError(f"another upsert has changed {path}; run this one again")
-
-
-def _write_buckets(rows: DataFrame, path: str, buckets: int) -> dict:
-    """Write ``rows`` to a new folder, one task and file per bucket; returns what each bucket holds."""
-    spark, version = rows.sparkSession, uuid.uuid4().hex
-    folder = f"{path}/rows/{version}"
-    placed = rows.withColumn(BUCKET_COLUMN, key_bucket(buckets)).repartitionById(buckets, F.col(BUCKET_COLUMN))
-    placed.write.partitionBy(BUCKET_COLUMN).parquet(folder)
-    if not any(name.startswith(BUCKET_COLUMN) for name in _names(spark, folder)):
-        return {}
-    counts = spark.read.parquet(folder).groupBy(BUCKET_COLUMN).count().collect()
-    return {str(bucket): [version, count] for bucket, count in counts}
 
+def _snapshots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(number, folder) of the table's finished versions, oldest first."""
+    fs, root = file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    folders = [(int(name.split("-")[1]), f"{path.rstrip('/')}/{name}") for name in names if name.startswith("version-")]
+    return sorted((number, folder) for number, folder in folders if fs.exists(file_system(spark, f"{folder}/_SUCCESS")[1]))
 
-def _read_buckets(spark: SparkSession, path: str, held: dict) -> DataFrame:
-    folders = [f"{path}/rows/{version}/{BUCKET_COLUMN}={bucket}" for bucket, (version, _) in held.items()]
-    if not folders:
-        return spark.createDataFrame([], CRASHES_SCHEMA)
-    return spark.read.schema(CRASHES_SCHEMA).parquet(*folders)
 
-
-def _buckets_for(rows: int) -> int:
-    return max(1, -(-2 * rows // ROWS_PER_BUCKET))
+def _write_snapshot(rows: DataFrame, path: str, number: int) -> None:
+    # A name of its own, so that what a stopped upsert left behind is never touched.
+    rows.select(*CRASH_COLUMNS).write.parquet(f"{path.rstrip('/')}/version-{number}-{uuid.uuid4().hex[:12]}")
 
 
 def create_current_table(crashes: DataFrame, path: str) -> None:
     """Write the current report of every crash in ``crashes`` as a new table."""
-    spark, path = crashes.sparkSession, path.rstrip("/")
-    if _names(spark, f"{path}/lists"):
+    if _snapshots(crashes.sparkSession, path):
         raise FileExistsError(f"{path} already holds a table")
-    current = latest_crash_reports(crashes.select(*CRASH_COLUMNS), with_versions=False)
-    buckets = _buckets_for(crashes.count())
-    _switch(spark, path, 0, {"buckets": buckets, "held": _write_buckets(current, path, buckets)})
+    _write_snapshot(current_reports(crashes), path, 0)
 
 
 def ensure_current_table(spark: SparkSession, path: str) -> None:
     """Create an empty table at ``path`` unless one exists."""
-    path = path.rstrip("/")
-    if not any(name.endswith(".json") for name in _names(spark, f"{path}/lists")):
-        _switch(spark, path, 0, {"buckets": 1, "held": {}})
+    if not _snapshots(spark, path):
+        _write_snapshot(spark.createDataFrame([], CRASHES_SCHEMA), path, 0)
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows, as of its newest list."""
-    path = path.rstrip("/")
-    return _read_buckets(spark, path, _newest_list(spark, path)[1]["held"]).select(*CRASH_COLUMNS)
-
-
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """Row folders that the newest list no longer names.  They may be deleted
-    once no reader that started earlier needs them and no upsert is running."""
-    path = path.rstrip("/")
-    used = {version for version, _ in _newest_list(spark, path)[1]["held"].values()}
-    return sorted(f"{path}/rows/{name}" for name in _names(spark, f"{path}/rows") if name not in used)
+    """The table's rows, as of the newest finished upsert."""
+    snapshots = _snapshots(spark, path)
+    if not snapshots:
+        raise FileNotFoundError(f"no table of current reports at {path}")
+    return spark.read.schema(CRASHES_SCHEMA).parquet(snapshots[-1][1]).select(*CRASH_COLUMNS)
 
 
 def upsert_current_table(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge a batch of received report versions into the table at ``path``."""
-    path = path.rstrip("/")
-    number, table = _newest_list(spark, path)
-    buckets, held = table["buckets"], table["held"]
-    batch = batch.select(*CRASH_COLUMNS)
-    # One small row per bucket that the batch touches.
-    arriving = {str(b): n for b, n in batch.groupBy(key_bucket(buckets)).count().collect()}
-    if not arriving:
-        return
-    rows = sum(count for _, count in held.values()) + sum(arriving.values())
-    if rows > buckets * ROWS_PER_BUCKET:
-        buckets, merging, kept = _buckets_for(rows), held, {}
-    else:
-        merging = {b: entry for b, entry in held.items() if b in arriving}
-        kept = {b: entry for b, entry in held.items() if b not in arriving}
-    merged = merge_current(_read_buckets(spark, path, merging).select(*CRASH_COLUMNS), batch)
-    _switch(spark, path, number + 1, {"buckets": buckets, "held": kept | _write_buckets(merged, path, buckets)})
+    if not batch.isEmpty():
+        merged = merge_current(read_current_table(spark, path), batch)
+        _write_snapshot(merged, path, _snapshots(spark, path)[-1][0] + 1)

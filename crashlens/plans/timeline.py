@@ -73,21 +73,14 @@ def merge_current(target: DataFrame, batch: DataFrame) -> DataFrame:
 
     A crash missing from ``target`` is inserted; a present crash is replaced
     only by a strictly higher version, so equal or lower versions (and a
-    repeated batch) leave it unchanged.  Only crash ids present in the batch
-    are regrouped: the rest of the target passes through untouched.
+    repeated batch) leave it unchanged.  Both tables meet in one aggregation.
     """
-    cols = list(target.columns)
-    batch = batch.select(*cols)
-    batch_ids = batch.select("CRASH_ID").distinct()
-    untouched = target.join(batch_ids, ["CRASH_ID"], "left_anti")
-    touched = target.join(batch_ids, ["CRASH_ID"], "left_semi").withColumn("_keep", F.lit(1))
-    candidates = touched.unionByName(batch.withColumn("_keep", F.lit(0)))
-    others = [c for c in cols if c != "CRASH_ID"]
-    winner = candidates.groupBy("CRASH_ID").agg(
-        F.max_by(F.struct(*others), F.struct(F.col("RPT_VERSION_NBR"), F.col("_keep"))).alias("_r")
+    others = [c for c in target.columns if c != "CRASH_ID"]
+    held, arriving = (rows.select("CRASH_ID", *others, F.lit(kept).alias("_kept")) for rows, kept in ((target, 1), (batch, 0)))
+    winner = held.unionByName(arriving).groupBy("CRASH_ID").agg(
+        F.max_by(F.struct(*others), F.struct("RPT_VERSION_NBR", "_kept")).alias("_r")
     )
-    merged = winner.select("CRASH_ID", *[F.col(f"_r.{c}").alias(c) for c in others])
-    return untouched.unionByName(merged)
+    return winner.select("CRASH_ID", "_r.*").select(*target.columns)
 
 
 def current_reports(crashes: DataFrame, columns=CRASH_COLUMNS) -> DataFrame:

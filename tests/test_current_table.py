@@ -1,4 +1,4 @@
-"""The table of current reports: stopped and repeated upserts, and growth."""
+"""The table of current reports: stopped and repeated upserts, and an empty start."""
 
 from __future__ import annotations
 
@@ -22,37 +22,31 @@ def _versions(spark, path):
     return sorted((r.CRASH_ID, r.RPT_VERSION_NBR) for r in current_table.read_current_table(spark, path).collect())
 
 
-def test_upsert_that_stops_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
+def test_upsert_that_stops_before_its_end_loses_nothing(spark, tmp_path):
     table = str(tmp_path / "current")
     current_table.create_current_table(_reports(spark, ("1", 1), ("2", 3), ("2", 2)), table)
     batch = _reports(spark, ("1", 2), ("2", 1), ("3", 1), ("3", 1))
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched:
-        patched.setattr(current_table, "_switch", stop)
-        with pytest.raises(KeyboardInterrupt):
-            current_table.upsert_current_table(spark, batch, table)
+    # What a stopped upsert leaves: files, but no mark that they are all there.
+    current_table._write_snapshot(_reports(spark, ("1", 9)), table, 1)
+    next(tmp_path.glob("current/version-1-*/_SUCCESS")).unlink()
     assert _versions(spark, table) == [("1", 1), ("2", 3)]
     for _ in range(2):
         current_table.upsert_current_table(spark, batch, table)
         assert _versions(spark, table) == [("1", 2), ("2", 3), ("3", 1)]
-    # The first table, the stopped upsert and the first of two equal ones.
-    assert len(current_table.superseded_folders(spark, table)) == 3
 
 
-def test_table_spreads_over_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(current_table, "ROWS_PER_BUCKET", 10)
+def test_table_grows_from_nothing(spark, tmp_path):
     table = str(tmp_path / "current")
+    with pytest.raises(FileNotFoundError):
+        current_table.read_current_table(spark, table)
     current_table.ensure_current_table(spark, table)
     current_table.ensure_current_table(spark, table)
     assert _versions(spark, table) == []
     current_table.upsert_current_table(spark, _reports(spark), table)
-    for start in (0, 8, 50):
-        current_table.upsert_current_table(spark, _reports(spark, *[(str(n), 1) for n in range(start, start + 50)]), table)
-    assert _versions(spark, table) == sorted((str(n), 1) for n in range(100))
-    assert current_table._newest_list(spark, table)[1]["buckets"] >= 10
+    # More than ten upserts: versions are ordered as numbers.
+    for start in range(12):
+        current_table.upsert_current_table(spark, _reports(spark, (str(start), 1), (str(start + 1), 2)), table)
+    assert _versions(spark, table) == [("0", 1), *sorted((str(n), 2) for n in range(1, 13))]
 
 
 def test_second_table_in_one_folder_is_refused(spark, tmp_path):
