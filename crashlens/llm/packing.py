@@ -6,6 +6,7 @@ task can take, evolve packings of the same group: a child takes whole
 well-filled sequences from one parent, the sequences of the other parent that
 share a piece with them are dissolved, and their remaining pieces go where
 they fit best.  Between epochs each island hands its best packing to the next.
+Where plain best fit already reaches the fewest sequences possible, nothing evolves.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from crashlens.llm.tokens import Encoder
 GROUP_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
-POPULATION = 3
-GENERATIONS = 4
+POPULATION = 4
+#: Children in a row without progress that end a search.
+PATIENCE = 5
+#: The part of a sequence that must be full for it to be handed on whole.
+WELL_FILLED = 0.99
 TOKENIZE_BYTES = 2 << 20
 
 Packing = list[list[int]]
@@ -100,6 +104,60 @@ def best_fit(pieces: list[int], lengths: list[int], capacity: int, members: Pack
     return filling.members
 
 
+class _Supply:
+    """Pieces waiting for a place, by length."""
+
+    def __init__(self, pieces: list[int], lengths: list[int], capacity: int):
+        self.by_length: list[list[int]] = [[] for _ in range(capacity + 1)]
+        for piece in pieces:
+            self.by_length[lengths[piece]].append(piece)
+        self.left = np.array([len(own) for own in self.by_length])
+        self._survey()
+
+    def _survey(self) -> None:
+        """Which lengths there are, and the longest one up to each length, 0 for none."""
+        self.there = np.flatnonzero(self.left[1:]) + 1
+        self.up_to = np.zeros(len(self.left), np.int64)
+        self.up_to[self.there] = self.there
+        self.up_to = np.maximum.accumulate(self.up_to)
+
+    def take(self, length: int) -> int:
+        self.left[length] -= 1
+        if not self.left[length]:
+            self._survey()
+        return self.by_length[length].pop()
+
+    def fill(self, sequence: list[int], room: int) -> None:
+        """Add the piece or the two that leave the least room, until none fits."""
+        while self.up_to[room]:
+            one = self.there[: np.searchsorted(self.there, room, "right")]
+            two = self.up_to[room - one]
+            two = np.where((two == one) & (self.left[one] == 1), self.up_to[one - 1], two)
+            best = int(np.argmax(one + two))
+            for length in (int(one[best]), int(two[best])):
+                if length:
+                    sequence.append(self.take(length))
+                    room -= length
+
+
+def tight_fit(pieces: list[int], lengths: list[int], capacity: int, members: Packing) -> Packing:
+    """Add ``pieces`` to the sequences in ``members``, and to new ones that start with the
+    longest piece left, by what fits each sequence best.  Slower than :func:`best_fit`,
+    and better where few pieces fill a sequence."""
+    supply = _Supply(pieces, lengths, capacity)
+    for sequence in members:
+        supply.fill(sequence, capacity - sum(lengths[p] for p in sequence))
+    while supply.up_to[capacity]:
+        longest = int(supply.up_to[capacity])
+        members.append([supply.take(longest)])
+        supply.fill(members[-1], capacity - longest)
+    # Pieces without length fit anywhere.
+    if supply.by_length[0]:
+        members = members or [[]]
+        members[0] += supply.by_length[0]
+    return members
+
+
 def fitness(packing: Packing, lengths: list[int], capacity: int) -> tuple[int, float]:
     """Fewer sequences are better; among equals, fuller ones beside emptier ones."""
     return -len(packing), sum((sum(lengths[p] for p in s) / capacity) ** 2 for s in packing)
@@ -108,38 +166,47 @@ def fitness(packing: Packing, lengths: list[int], capacity: int) -> tuple[int, f
 def crossover(one: Packing, other: Packing, lengths: list[int], capacity: int, chance: random.Random) -> Packing:
     """A child of two packings: about half of the well-filled sequences of
     ``other`` enter ``one`` whole, sequences that repeat one of their pieces
-    are dissolved, and the displaced pieces are packed by best fit."""
-    filled = [s for s in other if sum(lengths[p] for p in s) >= 0.98 * capacity and chance.random() < 0.5]
+    are dissolved, and the displaced pieces go where they fit best."""
+    held = lambda sequence: sum(lengths[p] for p in sequence)
+    filled = [s for s in other if held(s) >= WELL_FILLED * capacity and chance.random() < 0.5]
     brought = {p for s in filled for p in s}
     kept, displaced = [], []
     for sequence in one:
-        if brought.isdisjoint(sequence):
+        # Half of the others that leave room are dissolved too, so that their pieces can close gaps.
+        if brought.isdisjoint(sequence) and (held(sequence) >= WELL_FILLED * capacity or chance.random() < 0.5):
             kept.append(list(sequence))
         else:
             displaced += [p for p in sequence if p not in brought]
-    # The emptiest sequences are dissolved too, so that their pieces can close gaps.
-    kept.sort(key=lambda s: sum(lengths[p] for p in s))
-    for sequence in kept[: 1 + len(kept) // 50]:
-        displaced += sequence
-    return best_fit(displaced, lengths, capacity, kept[1 + len(kept) // 50 :] + [list(s) for s in filled])
+    return tight_fit(displaced, lengths, capacity, kept + [list(s) for s in filled])
 
 
 def evolve(lengths: list[int], capacity: int, seed: int, elites: list[Packing]) -> Packing:
-    """The best packing after ``GENERATIONS`` steps from ``elites`` and fresh
-    ones; equal arguments give equal packings."""
+    """The best packing found from ``elites`` and fresh ones; equal arguments give
+    equal packings.
+
+    The search ends when no packing can have fewer sequences, or when ``PATIENCE``
+    children in a row were no better than the best before them.
+    """
     chance = random.Random(seed)
-    population = [list(e) for e in elites]
-    while len(population) < POPULATION:
-        first = chance.sample(range(len(lengths)), len(lengths) // 10 if population else 0)
-        start = best_fit(first, lengths, capacity, [])
-        taken = set(first)
-        population.append(best_fit([p for p in range(len(lengths)) if p not in taken], lengths, capacity, start))
-    rank = lambda packing: fitness(packing, lengths, capacity)
-    for _ in range(GENERATIONS):
-        one, other = chance.sample(population, 2)
-        population.append(crossover(one, other, lengths, capacity, chance))
-        population.remove(min(population, key=rank))
-    return max(population, key=rank)
+    every = list(range(len(lengths)))
+    fewest = max(1, -(-sum(lengths) // capacity))
+    ranked = lambda packing: (fitness(packing, lengths, capacity), packing)
+    population = sorted(map(ranked, elites or [best_fit(every, lengths, capacity, [])]), reverse=True)
+    fit, waited = tight_fit, 0
+    while len(population[0][1]) > fewest and waited < PATIENCE:
+        if len(population) < POPULATION:
+            # A fresh packing: some pieces, drawn by chance, are placed before all others.
+            first = set(chance.sample(every, len(every) // 10 if len(population) > 1 else 0))
+            start = best_fit(sorted(first), lengths, capacity, [])
+            child = ranked(fit([p for p in every if p not in first], lengths, capacity, start))
+            if len(population) == 1 and child < population[0]:
+                fit = best_fit
+        else:
+            (_, one), (_, other) = chance.sample(population, 2)
+            child = ranked(crossover(one, other, lengths, capacity, chance))
+        waited = 0 if child > population[0] else waited + 1
+        population = sorted([*population, child], reverse=True)[:POPULATION]
+    return population[0][1]
 
 
 def _numbered(packing: Packing, size: int) -> list[int]:

@@ -65,6 +65,20 @@ def test_crossover_keeps_every_piece_once(lengths, seed):
     assert len(packed) <= len(packing.best_fit(list(range(len(lengths))), lengths, 100, []))
 
 
+@pytest.mark.parametrize("exact", [False, True], ids=["middle lengths", "exact triplets"])
+def test_search_closes_most_of_the_gap_that_best_fit_leaves(exact):
+    """No packing can have fewer sequences than the total length fills."""
+    chance = np.random.default_rng(1)
+    if exact:
+        pairs = chance.integers(200, 412, (1000, 2))
+        lengths = np.column_stack([pairs, 1024 - pairs.sum(1)]).ravel().tolist()
+    else:
+        lengths = chance.integers(300, 381, 3000).tolist()
+    fewest = -(-sum(lengths) // 1024)
+    plain = len(packing.best_fit(list(range(3000)), lengths, 1024, []))
+    assert len(packing.evolve(lengths, 1024, 1, [])) - fewest < (plain - fewest) / 4
+
+
 def test_packing_accepts_empty_tables_and_other_columns(spark):
     pieces = spark.range(50).select((F.col("id") % 9 + 1).alias("length"), F.lit("x").alias("group"))
     packed = packing.pack(pieces, 10)
