@@ -1,12 +1,14 @@
-"""Near-duplicate texts by SimHash and an index over fingerprint bytes.
-
-A fingerprint has eight bytes.  If two differ in at most d bits, at least
-8 - d bytes at the same positions are equal.  The index lists every distinct
-fingerprint under each choice of 8 - d positions with the bytes found there,
-so two fingerprints meet exactly if enough positional bytes agree, and only
-those are compared bit by bit.  A list holds at most 2 ** (8 d) fingerprints,
-whatever the number of texts; each gives links that join its close members
-rather than all their pairs.
+"""Near-duplicate texts by SimHash and an inverted index over fingerprint bytes.
+
+A fingerprint has eight bytes.  If two differ in at most d bits, at least 8 - d bytes
+at the same positions are equal, and so are 4 - d of the four byte pairs.  The index
+lists every distinct fingerprint under each choice of so many pairs with the bytes
+found there.  Within a list, the equal positional bytes of two fingerprints are
+counted, those with 8 - d or more are kept, and these are compared bit by bit.
+
+Where many fingerprints share a list, it is split by further bytes until 8 - d are
+fixed.  Such a list holds at most 2 ** (8 d) fingerprints, whatever the number of
+texts, and gives links that join its close members rather than all their pairs.
 """
 
 from __future__ import annotations
@@ -65,11 +67,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fingerprint long")
 
 
-def joined_within(values: np.ndarray, free_bytes: tuple[int, ...], max_bits: int) -> np.ndarray:
+def joined_within(values: np.ndarray, free_bytes: tuple[int, ...], max_bits: int, pairwise: int = PAIRWISE) -> np.ndarray:
     """For each of the distinct ``values`` of one index list, the place of the
     first that it reaches in steps of at most ``max_bits`` bits."""
     label = np.arange(len(values))
-    if len(values) <= PAIRWISE:
+    if len(values) <= pairwise:
         near = np.bitwise_count(values[:, None] ^ values[None, :]) <= max_bits
         step = lambda: np.where(near, label[None, :], len(values)).min(1)
     else:
@@ -96,40 +98,95 @@ def joined_within(values: np.ndarray, free_bytes: tuple[int, ...], max_bits: int
         label = found
 
 
-def close_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _counted(values: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each of the distinct ``values`` of a short list, the place of the first that
+    it reaches in steps between values with enough equal positional bytes and few enough
+    different bits."""
+    apart = values[:, None] ^ values[None, :]
+    equal_bytes = (apart.view(np.uint8).reshape(len(values), len(values), 8) == 0).sum(2)
+    one, other = np.nonzero(equal_bytes >= 8 - max_bits)
+    close = np.bitwise_count(apart[one, other]) <= max_bits
+    near = np.zeros(apart.shape, bool)
+    near[one[close], other[close]] = True
+    label = np.arange(len(values))
+    while True:
+        found = np.where(near, label[None, :], len(values)).min(1)
+        found = found[found]
+        if (found == label).all():
+            return label
+        label = found
+
+
+def _lists(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[bool, int, np.ndarray]]:
+    """(whole, choice, values) of the lists in batches sorted by choice and shared bytes.
+    Values of a list with more than ``most`` come in parts, as they are read, so memory
+    doesn't depend on how long it is."""
+    held, own, long = [], None, False
+    for batch in batches:
+        choice, shared, value = (batch[c].to_numpy() for c in ("choice", "shared", "fingerprint"))
+        starts = np.flatnonzero(np.append(True, (np.diff(choice) != 0) | (np.diff(shared) != 0)))[: len(value)]
+        ends = np.append(starts[1:], len(value))[: len(starts)]
+        # One value alone matters only where its list may go on in another batch.
+        matters = ends - starts > 1
+        matters[[0, -1][: len(starts)]] = True
+        for start, end in zip(starts[matters], ends[matters]):
+            key = (choice[start], shared[start])
+            if key != own:
+                if held:
+                    yield not long, own[0], np.concatenate(held)
+                held, own, long = [], key, False
+            held.append(value[start:end])
+            if long or sum(map(len, held)) > most:
+                yield False, own[0], np.concatenate(held)
+                held, long = [], True
+    if held:
+        yield not long, own[0], np.concatenate(held)
+
+
+def _indexed(values: DataFrame, lists: list[tuple[int, ...]], *keys: str) -> DataFrame:
+    """``values`` (fingerprint and ``keys``) under every choice of equal byte positions."""
+    masks = [np.uint64(sum(0xFF << 8 * byte for byte in equal)).astype(np.int64) for equal in lists]
+    entries = F.array(*[
+        F.struct(F.lit(n).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(int(mask))).alias("shared"))
+        for n, mask in enumerate(masks)
+    ])
+    listed = values.select("fingerprint", *keys, F.inline(entries))
+    return listed.repartition("choice", "shared").sortWithinPartitions("choice", "shared", "fingerprint")
+
+
+def close_links(distinct: DataFrame, max_bits: int = MAX_BITS, pairwise: int = PAIRWISE) -> DataFrame:
     """(a, b): links that connect exactly the fingerprints of ``distinct``
     (one column, no repeats) which chains of steps of at most ``max_bits``
-    (0 to 2) bits connect."""
+    (0 to 2) bits connect.  Lists with more than ``pairwise`` members are split."""
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    free = list(combinations(range(8), max_bits))
-    masks = [~sum(0xFF << 8 * byte for byte in bytes_) & (1 << 64) - 1 for bytes_ in free]
-    signed = lambda mask: F.lit(int(np.uint64(mask).astype(np.int64)))
-    lists = F.array(*[
-        F.struct(F.lit(n).alias("choice"), F.col("fingerprint").bitwiseAND(signed(mask)).alias("shared"))
-        for n, mask in enumerate(masks)
-    ])
-    index = distinct.select("fingerprint", F.inline(lists)).repartition("choice", "shared")
+    pairs = [tuple(byte for pair in chosen for byte in (2 * pair, 2 * pair + 1)) for chosen in combinations(range(4), 4 - max_bits)]
+    everywhere = range(8)
+    fixed = list(combinations(everywhere, 8 - max_bits))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole, _, values in _lists(batches, pairwise):
+            if not whole:
+                yield pa.record_batch({"a": values, "b": pa.nulls(len(values), pa.int64())})
+            elif len(values) > 1:
+                first = _counted(values.view(np.uint64), max_bits)
+                linked = first != np.arange(len(values))
+                if linked.any():
+                    yield pa.record_batch({"a": values[linked], "b": values[first[linked]]})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        columns = pa.Table.from_batches(batches)
-        choice, shared, value = (columns[c].to_numpy() for c in ("choice", "shared", "fingerprint"))
-        order = np.lexsort([value, shared, choice])
-        choice, shared, value = choice[order], shared[order], value[order]
-        new = np.concatenate([[True], (choice[1:] != choice[:-1]) | (shared[1:] != shared[:-1])])
-        starts = np.flatnonzero(new[: len(value)])
-        ends = np.append(starts[1:], len(value))
-        for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-            own = value[start:end]
-            first = joined_within(own.view(np.uint64), free[choice[start]], max_bits)
-            linked = first != np.arange(len(own))
-            if linked.any():
-                yield pa.record_batch({"a": own[linked], "b": own[first[linked]]})
-
-    return index.mapInArrow(compare, "a long, b long")
+        for _, choice, values in _lists(batches, 1 << 8 * max_bits):
+            if len(values) > 1:
+                free = tuple(byte for byte in everywhere if byte not in fixed[choice])
+                first = joined_within(values.view(np.uint64), free, max_bits, pairwise)
+                linked = first != np.arange(len(values))
+                if linked.any():
+                    yield pa.record_batch({"a": values[linked], "b": values[first[linked]]})
+
+    found = stored(_indexed(distinct, pairs).mapInArrow(count, "a long, b long"), "fingerprint-links")
+    # Members of long lists have no partner yet.
+    crowded = found.where("b IS NULL").select(F.col("a").alias("fingerprint")).distinct()
+    return found.where("b IS NOT NULL").unionByName(_indexed(crowded, fixed).mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -76,10 +76,9 @@ def test_near_copies_share_a_component(spark):
     assert simhash.near_duplicates(made_docs(spark).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("pairwise", [0, 512])
+@pytest.mark.parametrize("pairwise", [1, 3, 512])
 @pytest.mark.parametrize("max_bits", [0, 1, 2])
-def test_byte_index_links_every_close_fingerprint(spark, monkeypatch, pairwise, max_bits):
-    monkeypatch.setattr(simhash, "PAIRWISE", pairwise)
+def test_byte_index_links_every_close_fingerprint(spark, pairwise, max_bits):
     chance = np.random.default_rng(3)
     values = [int(v) for v in chance.integers(0, 1 << 63, 30)]
     for _ in range(90):
@@ -93,7 +92,7 @@ def test_byte_index_links_every_close_fingerprint(spark, monkeypatch, pairwise,
     while (new := np.where(near, label[None, :], len(values)).min(1)).tolist() != label.tolist():
         label = new
     frame = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
-    found = {r["node"]: r["label"] for r in smallest_reachable(simhash.close_links(frame, max_bits)).collect()}
+    found = {r["node"]: r["label"] for r in smallest_reachable(simhash.close_links(frame, max_bits, pairwise)).collect()}
     groups = {}
     for value, own in zip(values.view(np.int64).tolist(), label.tolist()):
         groups.setdefault(own, set()).add(found.get(value, value))
