@@ -55,26 +55,52 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _later_ones(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """From one sorted partition: the occurrences to drop, and all those of
-    its first and last line (``open``), which other partitions may share."""
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches).combine_chunks()
-    if not table.num_rows:
-        return
+    """From one sorted partition, read once from front to end: the occurrences to
+    drop, and what other partitions may need of its first and last line (``open``).
+
+    Of the line that a batch ends in, only as many rows are held as it takes to know
+    that enough documents have it.  From then on its first occurrence stands for it.
+    """
+
+    def marked(table: pa.Table, is_open: bool, documents: int = 1) -> list[pa.RecordBatch]:
+        constant = lambda value, kind: pa.array(np.full(table.num_rows, value), kind)
+        table = table.append_column("open", constant(is_open, pa.bool_()))
+        return table.append_column("documents", constant(documents, pa.int32())).to_batches()
+
     changes = lambda values: np.concatenate([[True], values[1:] != values[:-1]])
-    document = table["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-    new_line = changes(table["h1"].to_numpy()) | changes(table["h2"].to_numpy())
-    # Rows that repeat a document count once.
-    distinct = new_line | changes(document) | changes(table["text_id"].to_numpy())
-    table, starts = table.filter(pa.array(distinct)), np.flatnonzero(new_line[distinct])
-    documents = np.diff(np.append(starts, table.num_rows))
-    later = np.repeat(documents >= min_documents, documents)
-    later[starts] = False
-    border = np.zeros(table.num_rows, bool)
-    border[: documents[0]] = border[starts[-1] :] = True
-    yield from table.append_column("open", pa.array(border)).filter(pa.array(later | border)).to_batches()
+    line, opening, known, held = None, True, None, None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if not table.num_rows:
+            continue
+        h1, h2 = table["h1"].to_numpy(), table["h2"].to_numpy()
+        line = line or (h1[0], h2[0])
+        if opening or known:
+            other = (h1 != line[0]) | (h2 != line[1])
+            more = int(other.argmax()) if other.any() else len(other)
+            yield from marked(table.slice(0, more), opening)
+            table = table.slice(more)
+            if not table.num_rows:
+                continue
+            opening, known = False, None
+        table = (pa.concat_tables([held, table]) if held else table).combine_chunks()
+        h1, h2 = table["h1"].to_numpy(), table["h2"].to_numpy()
+        document = table["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        new_line = changes(h1) | changes(h2)
+        # Rows that repeat a document count once.
+        distinct = new_line | changes(document) | changes(table["text_id"].to_numpy())
+        line = (h1[-1], h2[-1])
+        table, starts = table.filter(pa.array(distinct)), np.flatnonzero(new_line[distinct])
+        documents = np.diff(np.append(starts, table.num_rows))
+        later = np.repeat(documents >= min_documents, documents)
+        later[starts] = False
+        yield from marked(table.filter(pa.array(later)), False)
+        last = table.slice(starts[-1])
+        known, held = (last.slice(0, 1), None) if len(last) >= min_documents else (None, last)
+    if known:
+        yield from marked(known, True, min_documents)
+    elif held:
+        yield from marked(held, True)
 
 
 def _bitmap(positions: np.ndarray) -> bytes:
@@ -101,12 +127,12 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     line = ["h1", "h2"]
     latest = [F.col("doc_id").desc_nulls_last(), F.col("text_id").desc()]
     ordered = _occurrences(docs, min_chars).repartitionByRange(*line, *latest).sortWithinPartitions(*line, *latest)
-    schema = wider_schema(ordered, open="boolean")
+    schema = wider_schema(ordered, open="boolean", documents="int")
     found = stored(ordered.mapInArrow(lambda b: _later_ones(b, min_documents), schema), "repeated-lines")
-    undecided = found.where("open")
+    undecided = found.where("open").dropDuplicates([*line, "doc_id", "text_id"])
     # At most two lines per partition are open, so their totals are small.
     totals = undecided.groupBy(*line).agg(
-        F.count("*").alias("_documents"), F.max(F.struct("doc_id", "text_id")).alias("_first")
+        F.sum("documents").alias("_documents"), F.max(F.struct("doc_id", "text_id")).alias("_first")
     )
     settled = undecided.join(F.broadcast(totals), line).where(
         (F.col("_documents") >= min_documents) & ~F.struct("doc_id", "text_id").eqNullSafe(F.col("_first"))

@@ -62,6 +62,34 @@ def test_a_line_in_four_documents_stays(spark):
     assert lines.keep_bitmaps(docs).count() == 0
 
 
+@pytest.mark.parametrize("rows_at_once", [1, 2, 7, 1000])
+def test_repeated_lines_are_found_however_the_sorted_rows_are_cut(rows_at_once):
+    """Made-up occurrences of a few lines, with repeated documents, cut into partitions and batches."""
+    chance = np.random.default_rng(7)
+    rows = sorted({(int(line), 0, -int(doc), 0) for line, doc in zip(chance.integers(0, 12, 90) ** 2 // 12, chance.integers(0, 60, 90))})
+    rows = sorted(rows + rows[::9])
+    owners = {}
+    for line, _, doc, _ in rows:
+        owners.setdefault(line, set()).add(-doc)
+    want = {(line, doc) for line, docs in owners.items() if len(docs) >= 5 for doc in docs - {max(docs)}}
+    table = lambda part: pa.table({
+        "h1": [r[0] for r in part], "h2": [r[1] for r in part], "doc_id": [-r[2] for r in part], "text_id": [r[3] for r in part],
+    })
+    for cut in range(0, len(rows), 5):
+        found, opened = set(), {}
+        for part in (rows[:cut], rows[cut:]):
+            for batch in lines._later_ones(iter(table(part).to_batches(rows_at_once)), 5):
+                for row in batch.to_pylist():
+                    if row["open"]:
+                        opened.setdefault(row["h1"], {})[row["doc_id"]] = row["documents"]
+                    else:
+                        found.add((row["h1"], row["doc_id"]))
+        for line, docs in opened.items():
+            if sum(docs.values()) >= 5:
+                found |= {(line, doc) for doc in docs if doc != max(docs)}
+        assert found == want
+
+
 def test_simhash_follows_its_definition():
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in (b"a b c", b"b c d")]
     expected = sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) > 1)
