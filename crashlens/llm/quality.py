@@ -28,6 +28,8 @@ ROUNDS = 3
 #: The part of the unlabelled documents that a view labels for the other in the
 #: first round; each later round adds as much.
 TAUGHT_SHARE = 0.1
+#: What all labels that one view learns from the other weigh, next to the given ones.
+TAUGHT_WEIGHT = 0.03
 VIEWS = ("text", "metadata")
 #: What the metadata view sees of a document.
 PLACE = ("source", "lang", "length_class")
@@ -158,8 +160,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, rounds:
                     judged = stored(judged.select(*PLACE, "good"), "quality-judged")
                 sure = _surest(judged, known, TAUGHT_SHARE * (turn + 1), prior)
                 taught[turn][name] = _class_sizes(sure)
-                # However many they are, taught labels together weigh no more than the given ones.
-                each = F.col("weight") * min(1.0, known_size / max(sum(taught[turn][name]), 1))
+                # However many they are, taught labels together weigh no more than this part of the given ones.
+                each = F.col("weight") * min(1.0, TAUGHT_WEIGHT * known_size / max(sum(taught[turn][name]), 1))
                 if other == "metadata":
                     # Documents that look the same to the view enter its fit as one row.
                     alike = sure.groupBy(*PLACE, "label").agg(F.sum(each).alias("weight"))
