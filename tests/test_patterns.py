@@ -85,6 +85,34 @@ def test_texts_one_edit_apart_by_comparing_all(spark):
     assert len(want) > 100 and found == want
 
 
+def test_longer_texts_one_edit_apart_by_comparing_all(spark):
+    """Edits at every place of texts of many lengths, with repeated characters."""
+    chance = random.Random(7)
+    texts = {""}
+    for length in range(1, 19):
+        for _ in range(3):
+            text = "".join(chance.choices("aé😀", k=length))
+            place = chance.randrange(length)
+            texts |= {text, text[:place] + text[place + 1 :], text[:place] + chance.choice("aé") + text[place:], text[:place] + "b" + text[place + 1 :]}
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        return len(long) == len(short) + 1 and any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
+
+    want = sorted(("g", a, b) for a in texts for b in texts if a < b and near(a, b))
+    table = spark.createDataFrame([("g", text) for text in texts], "g string, text string")
+    assert sorted(map(tuple, one_edit_apart(table, "text", ["g"]).collect())) == want
+
+
+def test_lists_of_near_texts_stay_within_their_task(spark, capsys):
+    """Every text stands in many lists, which would fill the disks if they were moved."""
+    one_edit_apart(spark.createDataFrame([("g", "text")], "g string, text string"), "text", ["g"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("collect_list") < plan.index("Exchange")
+
+
 def _score(counts):
     held = sum(counts)
     return held * np.log(held / len(counts)) - 10 if held else -10.0
