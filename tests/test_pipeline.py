@@ -13,7 +13,7 @@ from conftest import rows_of_spark
 
 from crashlens import jobs
 from crashlens.plans import pipeline, reports
-from crashlens.sources.csv import data_files, read_text_csv, write_single_csv
+from crashlens.sources.csv import data_files, read_text_csv, write_large_csv, write_single_csv
 from crashlens.sources.tables import MissingColumnError, check_columns
 
 
@@ -51,6 +51,24 @@ def test_csv_keeps_padding_commas_and_nulls(spark):
     assert Counter(rows_of_spark(read_text_csv(spark, folder))) == Counter(rows)
 
 
+@pytest.mark.parametrize("columns", [["a", "b, c"], ["a"]])
+def test_one_large_file_is_written_by_many_tasks(spark, tmp_path, columns):
+    # Made-up rows in 7 partitions, some of them empty.
+    rows = spark.range(0, 500, 1, 7).where("id % 100 < 90 AND id > 100")
+    rows = rows.selectExpr("if(id % 9 = 0, NULL, concat('é, \"', id, ' '))", "cast(id AS string)").toDF("a", "b, c").select(*[f"`{c}`" for c in columns])
+    tracker, before = spark.sparkContext.statusTracker(), "large-csv"
+    spark.sparkContext.setJobGroup(before, before)
+    write_large_csv(spark, rows, f"file:{tmp_path}/a folder", slice_bytes=1000)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [tracker.getStageInfo(s).numTasks for job in tracker.getJobIdsForGroup(before) for s in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(s)]
+    assert sum(n >= 7 for n in tasks) >= 2  # writing the rows, and putting them in place
+    assert len(data_files(spark, f"{tmp_path}/a folder")) == 1
+    assert Counter(rows_of_spark(read_text_csv(spark, f"{tmp_path}/a folder"))) == Counter(rows_of_spark(rows))
+    write_large_csv(spark, rows.limit(0), f"{tmp_path}/empty")
+    empty = read_text_csv(spark, f"{tmp_path}/empty")
+    assert (empty.columns, empty.count()) == (columns, 0)
+
+
 def _config(tmp, source, mode="overwrite"):
     folder = tempfile.mkdtemp(dir=tmp)
     config = {
