List each VIN half as often in mistyped_vins

Symptom: mistyped_vins spilled to disk while it sorted its lists of nearly equal VINs (87 MB to disk, 2,585 MB from memory, for ten copies of sf0.1 on local[6] with a 4 GB heap).
Evidence: each VIN was listed twice without each character, once for replaced characters and once for missing ones, and a task holds all its lists for sorting.
Fix: one list entry for each character serves both kinds of error.
Effect: at 1 GB of input CPU 872 -> 800 s, shuffle 3.55 -> 3.55 GB, spill 0.91 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4852 -> 3535 s, shuffle 21.29 -> 21.29 GB, spill 39.21 -> 0.98 GB, read 2.37 -> 2.37 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 860 -> 745 s, shuffle 3.55 -> 3.55 GB, spill 0.91 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,9 +4,9 @@ A typing error lies in one third of a text and leaves the other two as they are.
 each text is grouped three times, by all of it but a third, and only texts that share
 a group are looked at further.  Within a group, texts that differ in one character are
 equal once it is left out of both, and a text with a character too many equals the
-other once it is left out.  So each text is listed under what remains of its third
-without each of its characters.  A list of texts that differ in the same place can't be
-longer than the alphabet.
+other once it is left out.  So each text is listed once under its third, and once under
+what remains of it without each of its characters; both kinds of error are found in the
+same lists.  A list has at most the alphabet for each place of a third, and one text more.
 
 Just the groups are moved between tasks; their lists stay within the task.
 """
@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: How a text came to stand in a list: without a character that others may have
-#: replaced, without one that others may lack, or as it is.
-REPLACED, REMOVED, WHOLE = range(3)
+#: The place of a text that is listed with all its characters.
+WHOLE = 0
 THIRDS = 3
 
 
@@ -49,6 +48,25 @@ def _almost_equal(known: DataFrame, text: str, within: list[str]) -> DataFrame:
     return grouped.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("group"))).where("members > 1")
 
 
+def _listed(known: DataFrame, text: str, within: list[str]) -> DataFrame:
+    """The texts of :func:`_almost_equal`, each under its third (``place`` 0) and under the
+    third without the character at each ``place``; ``list`` is a hash of that."""
+    third = F.substring(text, F.col("start") + 1, F.col("size"))
+    places = F.when(F.col("size") > 0, F.sequence(F.lit(1), "size")).otherwise(F.array().cast("array<int>"))
+    before = lambda place: F.substring(third, F.lit(1), place - 1)
+    after = lambda place: F.substring(third, place + 1, F.col("size"))
+    character = lambda place: F.substring(third, place, F.lit(1))
+
+    def listed(rest: Column, place: Column, first: Column) -> Column:
+        return F.struct(F.xxhash64(rest).alias("list"), place.alias("place"), first.alias("first"))
+
+    # Leaving out any of several equal neighbours gives the same rest, so the first stands for all where others lack one.
+    first = lambda place: (place == 1) | (character(place) != character(place - 1))
+    shortened = F.transform(places, lambda place: listed(F.concat(before(place), after(place)), place, first(place)))
+    itself = F.array(listed(third, F.lit(WHOLE), F.lit(False)))
+    return known.select(*within, text, "group", "end", "last", "longer", F.inline(F.concat(shortened, itself)))
+
+
 def one_edit_apart(texts: DataFrame, text: str, within: list[str]) -> DataFrame:
     """(*within, one, other) for each pair of different ``text`` values with equal
     ``within`` columns where one becomes the other by replacing, adding or removing
@@ -58,29 +76,15 @@ def one_edit_apart(texts: DataFrame, text: str, within: list[str]) -> DataFrame:
     hashes, so every pair is compared in full before it is returned.
     """
     known = _almost_equal(texts.select(*within, text).dropna().distinct(), text, within)
-    third = F.substring(text, F.col("start") + 1, F.col("size"))
-    places = F.when(F.col("size") > 0, F.sequence(F.lit(1), "size")).otherwise(F.array().cast("array<int>"))
-    before = lambda place: F.substring(third, F.lit(1), place - 1)
-    after = lambda place: F.substring(third, place + 1, F.col("size"))
-    character = lambda place: F.substring(third, place, F.lit(1))
-
-    def listed(rest: Column, place: Column, kind: int) -> Column:
-        return F.struct(F.xxhash64(rest, place).alias("list"), F.lit(kind).alias("kind"))
-
-    replaced = F.transform(places, lambda place: listed(F.concat(before(place), after(place)), place, REPLACED))
-    # Leaving out any of several equal neighbours gives the same rest, so the first stands for all.
-    first = F.filter(places, lambda place: (place == 1) | (character(place) != character(place - 1)))
-    removed = F.transform(first, lambda place: listed(F.concat(before(place), after(place)), F.lit(0), REMOVED))
-    itself = F.array(listed(third, F.lit(0), WHOLE))
-    entry = F.struct("kind", F.col(text).alias("text"), "longer")
     # The rows of a group are in one task already, so this aggregation moves none.
-    lists = known.select(*within, text, "group", "end", "last", "longer", F.inline(F.concat(replaced, removed, itself))).groupBy(
+    entry = F.struct("place", "first", F.col(text).alias("text"), "longer")
+    lists = _listed(known, text, within).groupBy(
         "group", "list", "end", "last", *within
     ).agg(F.collect_list(entry).alias("texts")).where(F.size("texts") > 1)
-    # A text meets those that differ from it in the list's place, or those with a character more.
-    one = lists.select(*within, "end", "last", "texts", F.explode("texts").alias("one")).where(F.col("one.kind") != REMOVED)
-    partners = F.filter("texts", lambda other: F.when(F.col("one.kind") == WHOLE, other.kind == REMOVED).otherwise(
-        (other.kind == REPLACED) & (other.text > F.col("one.text"))
+    # A text meets those that differ from it in the same place, or those with a character more.
+    one = lists.select(*within, "end", "last", "texts", F.explode("texts").alias("one"))
+    partners = F.filter("texts", lambda other: F.when(F.col("one.place") == WHOLE, other.first).otherwise(
+        (other.place == F.col("one.place")) & (other.text > F.col("one.text"))
     ))
     pairs = one.select(*within, "end", "last", "one.longer", F.col("one.text").alias("a"), F.explode(partners).alias("b"))
     # A pair may share several groups.  It counts where its first difference is, and not where both are cut as the longer.

@@ -13,7 +13,7 @@ from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from crashlens import jobs
-from crashlens.operators import timed
+from crashlens.operators import near_text, timed
 from crashlens.operators.near_text import one_edit_apart
 from crashlens.plans import patterns
 from crashlens.sources.tables import CRASHES_SCHEMA
@@ -113,6 +113,14 @@ def test_lists_of_near_texts_stay_within_their_task(spark, capsys):
     assert plan.rindex("collect_list") < plan.index("Exchange")
 
 
+def test_texts_are_listed_once_for_each_character_and_once_whole(spark):
+    """All that is listed is held for sorting, so more of it means more memory or spilled data."""
+    texts = spark.createDataFrame([("g", "abcdef123456"), ("g", "abcdef123457")], "g string, text string")
+    known = near_text._almost_equal(texts, "text", ["g"])
+    third = known.agg(F.sum(F.col("size") + 1)).first()[0]
+    assert third > 0 and near_text._listed(known, "text", ["g"]).count() == third
+
+
 def _score(counts):
     held = sum(counts)
     return held * np.log(held / len(counts)) - 10 if held else -10.0
